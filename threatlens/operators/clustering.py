@@ -45,12 +45,29 @@ def cluster_hashed(
     released by the caller through ``DataFrame.unpersist`` on the returned frame's
     source when no longer needed.
     """
-    vectors = hashed_vectors(hashed).persist(StorageLevel.MEMORY_AND_DISK)
+    hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
+    few = few_distinct_vectors(hashed, k)
+    if few is not None:
+        return assign_fixed_centres(hashed, few)
+    vectors = hashed_vectors(hashed)
     model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed)
     labelled = model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
     return labelled.drop("features")
 
 
+def few_distinct_vectors(hashed: DataFrame, k: int) -> list[tuple[int, ...]] | None:
+    """The distinct hash vectors when there are at most ``k`` of them, else None.
+
+    With no more distinct points than clusters, every distinct point as its own
+    centre is an exact k-means solution (cost 0); the iterative fit is skipped.
+    At most k + 1 rows reach the driver.
+    """
+    rows = hashed.select(*FEATURE_ORDER).distinct().limit(k + 1).collect()
+    if len(rows) > k:
+        return None
+    return sorted(tuple(int(r[c]) for c in FEATURE_ORDER) for r in rows)
+
+
 def one_hot_vectors(encoded_index: DataFrame) -> DataFrame:
     """Sparse one-hot features from urlIndex and classificationIndex; a category of one value is left out."""
     sizes = encoded_index.agg(F.max("urlIndex").alias("u"), F.max("classificationIndex").alias("c")).first()
@@ -73,10 +90,16 @@ def cluster_one_hot(
     indexed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit k-means on one-hot URL and classification features; add ``cluster``."""
-    vectors = one_hot_vectors(indexed)
-    if "features" not in vectors.columns or dict(vectors.dtypes)["features"] == "void":
-        return indexed.withColumn("cluster", F.lit(0))
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = indexed.select("urlIndex", "classificationIndex").distinct().limit(k + 1).collect()
+    if len(pairs) <= k:
+        # Each distinct (url, classification) is its own centre: an exact solution.
+        numbering = {(r["urlIndex"], r["classificationIndex"]): i for i, r in enumerate(sorted(pairs, key=tuple))}
+        cluster = F.lit(None).cast("int")
+        for (u, c), i in numbering.items():
+            cluster = F.when((F.col("urlIndex") == u) & (F.col("classificationIndex") == c), F.lit(i)).otherwise(cluster)
+        return indexed.withColumn("cluster", cluster)
+    vectors = one_hot_vectors(indexed).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed)
     return model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int")).drop("features")
 
@@ -161,7 +184,7 @@ def domain_cluster_spread(labelled: DataFrame) -> DataFrame:
     kept as a bit mask (cluster numbers are below 64), merged with ``bit_or``,
     so no group ever holds a list whose length grows with the data.
     """
-    mask = F.shiftleft(F.lit(1).cast("bigint"), F.col("cluster"))
+    mask = F.expr("shiftleft(1L, cluster)")
     per_url = labelled.groupBy("domainname", "url").agg(
         F.count(F.lit(1)).alias("rows"), F.bit_or(mask).alias("mask")
     )

@@ -69,7 +69,7 @@ def _message_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _fixed_centre_rows(spark: SparkSession, base: str) -> tuple[DataFrame, list]:
-    hashed = _hashed_feed(spark, base).persist()
+    hashed = FE.add_hashes(_url_rows(spark, base), _rules(spark, base)).persist()
     centres = C.first_distinct_vectors(hashed, FEED_KEY)
     return C.assign_fixed_centres(hashed, centres), centres
 
