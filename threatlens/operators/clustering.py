@@ -23,6 +23,21 @@ DEFAULT_K = 20
 BATCH_MAX_ITER = 20
 STREAM_MAX_ITER = 25
 DEFAULT_SEED = 20161015
+# k-means rereads its input once per iteration; below this many rows per
+# partition the per-task overhead outweighs the work of a partition.
+ROWS_PER_PARTITION = 200_000
+
+
+def right_size(df: DataFrame, rows: int) -> DataFrame:
+    """Coalesce ``df`` so each partition holds about ROWS_PER_PARTITION rows (never more partitions).
+
+    Large inputs keep their partitioning; small ones (a stream micro-batch, a
+    test table) stop paying scheduling overhead on every iteration.
+    """
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    if wanted < df.rdd.getNumPartitions():
+        return df.coalesce(wanted)
+    return df
 
 
 def fit_kmeans(
@@ -49,7 +64,7 @@ def cluster_hashed(
     few = few_distinct_vectors(hashed, k)
     if few is not None:
         return assign_fixed_centres(hashed, few)
-    vectors = hashed_vectors(hashed)
+    vectors = hashed_vectors(right_size(hashed, hashed.count()))
     model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed)
     labelled = model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
     return labelled.drop("features")
@@ -99,7 +114,7 @@ def cluster_one_hot(
         for (u, c), i in numbering.items():
             cluster = F.when((F.col("urlIndex") == u) & (F.col("classificationIndex") == c), F.lit(i)).otherwise(cluster)
         return indexed.withColumn("cluster", cluster)
-    vectors = one_hot_vectors(indexed).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = right_size(one_hot_vectors(indexed), indexed.count()).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed)
     return model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int")).drop("features")
 
