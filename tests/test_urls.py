@@ -126,7 +126,7 @@ HASH_CASES = {
 
 def test_hash_vectors(spark):
     df = spark.createDataFrame([(s,) for s in HASH_CASES], "s string")
-    got = {r.s: r.h for r in df.select("s", string_hash(F.col("s")).alias("h")).collect()}
+    got = {r.s: r.h for r in df.select("s", string_hash("`s`").alias("h")).collect()}
     assert got == HASH_CASES
     assert all(ref.string_hash(s) == h for s, h in HASH_CASES.items())
 
@@ -138,7 +138,7 @@ def test_hash_matches_scala_library(spark):
     jvm = spark.sparkContext._jvm
     scala = getattr(getattr(jvm.scala.util.hashing, "MurmurHash3$"), "MODULE$")
     df = spark.createDataFrame([(s,) for s in strings], "s string")
-    got = {r.s: r.h for r in df.select("s", string_hash(F.col("s")).alias("h")).collect()}
+    got = {r.s: r.h for r in df.select("s", string_hash("`s`").alias("h")).collect()}
     for s in strings:
         assert got[s] == scala.stringHash(s) == ref.string_hash(s), s
 

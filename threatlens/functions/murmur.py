@@ -6,10 +6,12 @@ MurmurHash3 x86_32 mixing applied to pairs of UTF-16 code units packed as
 ``(first << 16) + second``, with the string seed below.  Spark's own ``hash()``
 is a different Murmur3 variant over UTF-8 bytes, so it cannot be reused.
 
-Everything here is built from ``pyspark.sql.functions`` so it runs in the JVM
-next to the scan.  32-bit words are held in a BIGINT masked to 32 bits; every
-product is split into 16-bit halves so that no intermediate value leaves the
-signed 64-bit range (ANSI mode raises on overflow).
+The expression is written as Spark SQL text and parsed once in the JVM, so
+building it costs one call however large it is.  32-bit words are held in a
+BIGINT masked to 32 bits; every product is split into 16-bit halves so that no
+intermediate value leaves the signed 64-bit range (ANSI mode raises on
+overflow).  Values used twice are bound to lambda variables through a
+one-element ``transform`` so the expression stays linear in size.
 """
 
 from __future__ import annotations
@@ -28,80 +30,54 @@ FMIX2 = 0xC2B2AE35
 _MASK = 0xFFFFFFFF
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+def _mul32(a: str, c: int) -> str:
+    """(a * c) mod 2^32 for a in [0, 2^32); ``a`` must be a variable name."""
+    return f"(((({a} & 65535) * {c}) + shiftleft(((shiftright({a}, 16) * {c}) & 65535), 16)) & {_MASK})"
 
-    Using a value twice in a Column expression copies its whole tree; binding it
-    through a one-element ``transform`` keeps the expression linear in size.
-    """
-    return F.transform(F.array(value), body).getItem(0)
 
+def _rotl(x: str, r: int) -> str:
+    return f"((shiftleft({x}, {r}) & {_MASK}) | shiftright({x}, {32 - r}))"
 
-def _mul32(a: Column, c: int) -> Column:
-    """(a * c) mod 2^32 for a in [0, 2^32) held as BIGINT; ``a`` must be a plain reference."""
-    lo = a.bitwiseAND(F.lit(0xFFFF))
-    hi = F.shiftright(a, 16)
-    return (lo * F.lit(c) + F.shiftleft((hi * F.lit(c)).bitwiseAND(F.lit(0xFFFF)), 16)).bitwiseAND(
-        F.lit(_MASK)
-    )
 
+def _bind(value: str, name: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _rotl(x: Column, r: int) -> Column:
-    return F.shiftleft(x, r).bitwiseAND(F.lit(_MASK)).bitwiseOR(F.shiftright(x, 32 - r))
 
+def _scramble(word: str) -> str:
+    """k * C1, rotate 15, * C2 for the 32-bit value of hex ``word``."""
+    data = f"CAST(conv({word}, 16, 10) AS BIGINT)"
+    return _bind(data, "m_d", _bind(_mul32("m_d", C1), "m_a", _bind(_rotl("m_a", 15), "m_b", _mul32("m_b", C2))))
 
-def _scramble(k: Column) -> Column:
-    """k * C1, rotate 15, * C2."""
-    return _bind(_mul32(k, C1), lambda a: _bind(_rotl(a, 15), lambda b: _mul32(b, C2)))
 
+def _merge() -> str:
+    """Lambda (acc, w): mix one word; a 4-digit word is the odd last code unit, mixed without rotate-and-add."""
+    full = _bind("acc ^ m_k", "m_x", _bind(_rotl("m_x", 13), "m_y", f"(({_mul32('m_y', 5)} + {MIX_ADD}) & {_MASK})"))
+    body = f"CASE WHEN length(w) = 8 THEN {full} ELSE acc ^ m_k END"
+    return f"(acc, w) -> {_bind(_scramble('w'), 'm_k', body)}"
 
-def _fmix(h: Column) -> Column:
-    """Final avalanche of MurmurHash3; ``h`` must be a plain reference."""
-    return _bind(
-        _mul32(h.bitwiseXOR(F.shiftright(h, 16)), FMIX1),
-        lambda a: _bind(
-            _mul32(a.bitwiseXOR(F.shiftright(a, 13)), FMIX2),
-            lambda b: b.bitwiseXOR(F.shiftright(b, 16)),
-        ),
-    )
 
+def _finish() -> str:
+    """Lambda acc: xor the length in code units, avalanche, and make the result signed."""
+    step1 = _bind("m_h0 ^ shiftright(m_h0, 16)", "m_h1", _mul32("m_h1", FMIX1))
+    step2 = _bind("m_h2 ^ shiftright(m_h2, 13)", "m_h3", _mul32("m_h3", FMIX2))
+    signed = f"CASE WHEN m_h5 >= {1 << 31} THEN m_h5 - {1 << 32} ELSE m_h5 END"
+    body = _bind(step1, "m_h2", _bind(step2, "m_h4", _bind("m_h4 ^ shiftright(m_h4, 16)", "m_h5", signed)))
+    return f"acc -> {_bind('acc ^ (length(m_hex) div 4)', 'm_h0', body)}"
 
-def string_hash(s: Column) -> Column:
-    """Signed 32-bit string hash of ``s`` widened to BIGINT; null stays null."""
-    hexed = F.hex(F.encode(s, "UTF-16BE"))
-    # Four hex digits per UTF-16 code unit: pairs give 8 digits, an odd tail 4.
-    words = F.regexp_extract_all(hexed, F.lit(".{8}|.{4}"), F.lit(0))
-    units = F.length(hexed) / F.lit(4)
 
-    def merge(acc: Column, word: Column) -> Column:
-        data = F.conv(word, 16, 10).cast("bigint")
+# Hash of the hex form ``m_hex`` of a string's UTF-16BE bytes: 8 hex digits per
+# pair of code units, 4 for an odd last unit.
+_HASH_OF_HEX = (
+    f"aggregate(regexp_extract_all(m_hex, '.{{8}}|.{{4}}', 0), CAST({STRING_SEED} AS BIGINT), "
+    f"{_merge()}, {_finish()})"
+)
 
-        def mixed(k: Column) -> Column:
-            full = _bind(
-                _rotl_bound(acc.bitwiseXOR(k), 13),
-                lambda r: (_mul32(r, 5) + F.lit(MIX_ADD)).bitwiseAND(F.lit(_MASK)),
-            )
-            return F.when(F.length(word) == 8, full).otherwise(acc.bitwiseXOR(k))
 
-        return _bind(_scramble_bound(data), mixed)
+def string_hash_sql(sql: str) -> str:
+    """SQL text of the signed 32-bit string hash of the SQL expression ``sql``; null stays null."""
+    return _bind(f"hex(encode({sql}, 'UTF-16BE'))", "m_hex", f"CASE WHEN m_hex IS NULL THEN NULL ELSE {_HASH_OF_HEX} END")
 
-    def finish(acc: Column) -> Column:
-        h = _fmix_bound(acc.bitwiseXOR(units.cast("bigint")))
-        return F.when(h >= F.lit(1 << 31), h - F.lit(1 << 32)).otherwise(h)
 
-    return F.when(
-        s.isNotNull(),
-        F.aggregate(words, F.lit(STRING_SEED).cast("bigint"), merge, finish),
-    )
-
-
-def _rotl_bound(x: Column, r: int) -> Column:
-    return _bind(x, lambda v: _rotl(v, r))
-
-
-def _scramble_bound(k: Column) -> Column:
-    return _bind(k, _scramble)
-
-
-def _fmix_bound(h: Column) -> Column:
-    return _bind(h, _fmix)
+def string_hash(sql: str) -> Column:
+    """The string hash of a column or SQL expression given as text, e.g. ``"url"`` or ``"concat(url, messageId)"``."""
+    return F.expr(string_hash_sql(sql))

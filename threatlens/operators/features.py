@@ -80,17 +80,19 @@ def hash_strings(normalized: DataFrame, url_rows: DataFrame) -> DataFrame:
         .where(F.col("s").isNotNull())
         .distinct()
     )
-    return strings.select("s", string_hash(F.col("s")).alias("h"))
+    return strings.select("s", string_hash("`s`").alias("h"))
 
 
 def add_hashes(df: DataFrame, rules: SuffixRules) -> DataFrame:
     """Add the four feature hashes (and the URL parts they come from) to rows with url and classification."""
     parts = split_urls(df, rules)
-    return (
-        parts.withColumn("domainHash", string_hash(F.col("domainname")))
-        .withColumn("hostnameHash", string_hash(F.col("hostname")))
-        .withColumn("pathHash", string_hash(F.col("path")))
-        .withColumn("classificationHash", string_hash(F.col("classification")))
+    return parts.withColumns(
+        {
+            "domainHash": string_hash("`domainname`"),
+            "hostnameHash": string_hash("`hostname`"),
+            "pathHash": string_hash("`path`"),
+            "classificationHash": string_hash("`classification`"),
+        }
     )
 
 
@@ -102,7 +104,7 @@ def hash_url_features(url_rows: DataFrame, rules: SuffixRules, key: tuple[str, .
 
 def build_url_records(url_topic_rows: DataFrame, rules: SuffixRules) -> DataFrame:
     """URL-topic rows keyed by id = hash of the raw URL, with hashed features."""
-    df = add_hashes(url_topic_rows, rules).withColumn("id", string_hash(F.col("url")))
+    df = add_hashes(url_topic_rows, rules).withColumn("id", string_hash("`url`"))
     return df.select(
         "topic", "partition", "offset", "id", "url", "domainHash", "hostnameHash", "pathHash",
         "classification", "classificationHash",
@@ -112,7 +114,7 @@ def build_url_records(url_topic_rows: DataFrame, rules: SuffixRules) -> DataFram
 
 def build_url_message_records(message_rows: DataFrame, rules: SuffixRules) -> DataFrame:
     """Joined URL-and-message rows keyed by id = hash of url followed by messageId."""
-    df = add_hashes(message_rows, rules).withColumn("id", string_hash(F.concat(F.col("url"), F.col("messageId"))))
+    df = add_hashes(message_rows, rules).withColumn("id", string_hash("concat(`url`, `messageId`)"))
     return df.select(
         "topic", "partition", "offset", "id", "url", "domainHash", "hostnameHash", "pathHash",
         "classification", "classificationHash", "messageId",

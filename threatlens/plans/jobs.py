@@ -141,7 +141,7 @@ def backfill_feed_to_store(
 ) -> JobOutput:
     """Cluster the whole feed once and upsert its URLs (id = hash of url, messageId '') into the store."""
     accepted, rejects = stage_feed(feed, out_dir)
-    hashed = FE.hash_url_features(accepted, rules, tuple(FEED_KEY)).withColumn("id", string_hash(F.col("url")))
+    hashed = FE.hash_url_features(accepted, rules, tuple(FEED_KEY)).withColumn("id", string_hash("`url`"))
     labelled = C.cluster_hashed(hashed, k=k, max_iter=max_iter)
     store = open_store(feed.sparkSession, f"{out_dir}/store", initial_store)
     store.upsert(store_documents(labelled, message_col=None), generation, FEED_KEY)

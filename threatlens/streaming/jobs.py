@@ -142,65 +142,87 @@ def mirror_topics(stream: DataFrame, run: StreamRun, topics: tuple[str, ...] = M
 def monitor_topics(stream: DataFrame, run: StreamRun, topics: tuple[str, ...] = MONITORED_TOPICS) -> StreamingQuery:
     """Per batch: report the record count and keep the decoded payloads (``docs``, ``batch_counts``)."""
     spark = stream.sparkSession
+    docs_stream = I.parse_payloads(stream.where(F.col("topic").isin(*topics)))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = batch.count()
-        _write_batch(I.parse_payloads(batch), run, "docs", batch_id)
+    def process(docs: DataFrame, batch_id: int) -> None:
+        docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = docs.count()
+        _write_batch(docs, run, "docs", batch_id)
         _write_batch(spark.createDataFrame([(rows,)], "records bigint"), run, "batch_counts", batch_id)
-        batch.unpersist()
+        docs.unpersist()
         _counted(run, batch_id, rows)
 
-    return _finish(_start(stream.where(F.col("topic").isin(*topics)), process, run, "monitor_topics"), run)
+    return _finish(_start(docs_stream, process, run, "monitor_topics"), run)
 
 
 def append_topic_events(stream: DataFrame, run: StreamRun) -> StreamingQuery:
     """Decode URL-topic records; append typed events (``events``) and rejects (``rejects``)."""
 
+    decoded_stream = _slim(
+        I.decoded_records(stream.where(F.col("topic") == URL_TOPIC)), {c: F.col(f"ev.{c}") for c in I.EVENT_COLUMNS}
+    )
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = I.decoded_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = batch.persist(StorageLevel.MEMORY_AND_DISK)
         good = keep_rows(decoded, F.col("reason").isNull())
-        _write_batch(good.select(*I.RECORD_KEY, *[F.col(f"ev.{c}").alias(c) for c in I.EVENT_COLUMNS]), run, "events", batch_id)
-        bad = keep_rows(decoded, F.col("reason").isNotNull()).select(
-            F.col("topic").alias("source"),
-            F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("ref"),
-            F.make_valid_utf8(F.col("value").cast("string")).alias("raw"),
-            "reason",
-        )
-        _write_batch(bad, run, "rejects", batch_id)
+        _write_batch(good.select(*I.RECORD_KEY, *I.EVENT_COLUMNS), run, "events", batch_id)
+        _write_batch(_rejects(decoded), run, "rejects", batch_id)
         decoded.unpersist()
         _counted(run, batch_id, None)
 
-    return _finish(_start(stream.where(F.col("topic") == URL_TOPIC), process, run, "append_topic_events"), run)
+    return _finish(_start(decoded_stream, process, run, "append_topic_events"), run)
 
 
 # ---------------------------------------------------------------- clustering streams
 
 
-def _url_batch_rows(batch: DataFrame, rules: SuffixRules) -> tuple[DataFrame, DataFrame]:
-    decoded = I.decoded_url_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    good = keep_rows(decoded, F.col("reason").isNull()).select(
-        *I.RECORD_KEY, "timestamp", F.col("u.url").alias("url"), F.col("u.classification").alias("classification")
+def _slim(decoded: DataFrame, fields: dict) -> DataFrame:
+    """Only what a batch needs: the key, the good row's fields, and a reject's raw text.
+
+    The decode is declared once on the stream, so each micro-batch only plans
+    it; jobs cache this projection per batch, which keeps Spark from turning
+    every decoded event body back into JSON text.
+    """
+    bad = F.col("reason").isNotNull()
+    return decoded.select(
+        *I.RECORD_KEY, "timestamp", "reason",
+        *[F.when(~bad, col).alias(name) for name, col in fields.items()],
+        F.when(bad, F.make_valid_utf8(F.col("value").cast("string"))).alias("raw"),
     )
-    bad = keep_rows(decoded, F.col("reason").isNotNull()).select(
+
+
+def _rejects(slim: DataFrame) -> DataFrame:
+    return keep_rows(slim, F.col("reason").isNotNull()).select(
         F.col("topic").alias("source"),
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("ref"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("raw"),
+        "raw",
         "reason",
     )
-    return FE.build_url_records(good, rules), bad
+
+
+def _url_stream(stream: DataFrame) -> DataFrame:
+    """URL-topic records decoded to url and classification, or a reject reason."""
+    decoded = I.decoded_url_records(stream.where(F.col("topic") == URL_TOPIC))
+    return _slim(decoded, {"url": F.col("u.url"), "classification": F.col("u.classification")})
+
+
+def _url_batch_rows(batch: DataFrame, rules: SuffixRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    slim = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    good = keep_rows(slim, F.col("reason").isNull()).select(*I.RECORD_KEY, "timestamp", "url", "classification")
+    return FE.build_url_records(good, rules), _rejects(slim), slim
 
 
 def featurize_url_stream(stream: DataFrame, rules: SuffixRules, run: StreamRun) -> StreamingQuery:
     """Per batch: decode and featurize URL-topic records (``features``), rejects to ``rejects``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        records, bad = _url_batch_rows(batch, rules)
+        records, bad, slim = _url_batch_rows(batch, rules)
         _write_batch(records.drop("timestamp"), run, "features", batch_id)
         _write_batch(bad, run, "rejects", batch_id)
+        slim.unpersist()
         _counted(run, batch_id, None)
 
-    return _finish(_start(stream.where(F.col("topic") == URL_TOPIC), process, run, "featurize_url_stream"), run)
+    return _finish(_start(_url_stream(stream), process, run, "featurize_url_stream"), run)
 
 
 def cluster_url_stream(
@@ -218,7 +240,7 @@ def cluster_url_stream(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        records, bad = _url_batch_rows(batch, rules)
+        records, bad, slim = _url_batch_rows(batch, rules)
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
         rows = records.count()
         _write_batch(bad, run, "rejects", batch_id)
@@ -234,9 +256,10 @@ def cluster_url_stream(
         report = spark.createDataFrame([(rows, rows > 0)], "rows bigint, fitted boolean")
         _write_batch(report, run, "batches", batch_id)
         records.unpersist()
+        slim.unpersist()
         _counted(run, batch_id, rows)
 
-    return _finish(_start(stream.where(F.col("topic") == URL_TOPIC), process, run, "cluster_url_stream"), run)
+    return _finish(_start(_url_stream(stream), process, run, "cluster_url_stream"), run)
 
 
 def cluster_joined_stream(
@@ -253,20 +276,17 @@ def cluster_joined_stream(
     overwrites the documents it wrote before.
     """
 
+    joined_stream = _slim(
+        I.joined_message_records(stream.where(F.col("topic") == JOINED_TOPIC)),
+        {"url": F.col("u.url"), "classification": F.col("u.classification"), "messageId": F.col("m.messageId")},
+    )
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        joined = I.joined_message_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        joined = batch.persist(StorageLevel.MEMORY_AND_DISK)
         good = keep_rows(joined, F.col("reason").isNull()).select(
-            *I.RECORD_KEY, "timestamp",
-            F.col("u.url").alias("url"), F.col("u.classification").alias("classification"),
-            F.col("m.messageId").alias("messageId"),
+            *I.RECORD_KEY, "timestamp", "url", "classification", "messageId"
         )
-        bad = keep_rows(joined, F.col("reason").isNotNull()).select(
-            F.col("topic").alias("source"),
-            F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("ref"),
-            F.make_valid_utf8(F.col("value").cast("string")).alias("raw"),
-            "reason",
-        )
-        _write_batch(bad, run, "rejects", batch_id)
+        _write_batch(_rejects(joined), run, "rejects", batch_id)
         records = FE.build_url_message_records(good, rules).persist(StorageLevel.MEMORY_AND_DISK)
         rows = records.count()
         if rows > 0:
@@ -280,4 +300,4 @@ def cluster_joined_stream(
         joined.unpersist()
         _counted(run, batch_id, rows)
 
-    return _finish(_start(stream.where(F.col("topic") == JOINED_TOPIC), process, run, "cluster_joined_stream"), run)
+    return _finish(_start(joined_stream, process, run, "cluster_joined_stream"), run)
