@@ -353,3 +353,61 @@ def decode_attachment_events(wire: DataFrame) -> DataFrame:
         F.try_variant_get(d, "$.source", "string").alias("source"),
         F.try_variant_get(d, "$.classification[0]", "string").alias("classification"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same rules in DuckDB SQL, over tables registered as views under their names.
+# They state the results independently of the Spark code and back its tests.
+
+# Every bus record with its envelope verdict: topic, partition, offset, timestamp, ok, event.
+UNWRAPPED_RECORDS_SQL = r"""
+WITH env AS (
+  SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS vs FROM wire_records
+), pl AS (
+  SELECT *, CASE WHEN vs IS NOT NULL AND json_valid(vs) AND json_type(vs) = 'OBJECT'
+                      AND json_type(vs, '$.payload') = 'VARCHAR' THEN vs ->> '$.payload' END AS p
+  FROM env
+), dec AS (
+  SELECT *, CASE WHEN p IS NOT NULL AND regexp_full_match(p, '[A-Za-z0-9+/]*={0,2}') AND length(p) % 4 = 0
+                 THEN try(decode(from_base64(p))) END AS ev
+  FROM pl
+)
+SELECT topic, "partition", "offset", "timestamp", ev IS NOT NULL AS ok, ev AS event FROM dec
+"""
+
+UNWRAP_ENVELOPES_SQL = f"""
+SELECT topic, "partition", "offset", ok, event FROM ({UNWRAPPED_RECORDS_SQL})
+"""
+
+EXTRACT_URL_THREATS_SQL = r"""
+WITH base AS (
+  SELECT file_name, line_no, trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS t
+  FROM feed_lines
+), unwrapped AS (
+  SELECT file_name, line_no,
+         CASE WHEN json_valid(t) AND json_type(t) = 'VARCHAR' THEN t ->> '$' ELSE t END AS doc
+  FROM base
+), events AS (
+  SELECT file_name, line_no, doc FROM unwrapped
+  WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+    AND list_has_all(['type', 'uuid', 'host', 'timestamp', 'data'], json_keys(doc))
+    AND coalesce(json_type(doc, '$.type'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(doc, '$.uuid'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(doc, '$.host'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND CASE coalesce(json_type(doc, '$.timestamp'), 'NULL')
+          WHEN 'NULL' THEN true
+          WHEN 'VARCHAR' THEN regexp_full_match(doc ->> '$.timestamp',
+                 '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?')
+               AND try_cast(doc ->> '$.timestamp' AS TIMESTAMPTZ) IS NOT NULL
+          WHEN 'BIGINT' THEN true WHEN 'UBIGINT' THEN true WHEN 'DOUBLE' THEN true
+          ELSE false END
+    AND json_type(doc, '$.data') = 'OBJECT'
+)
+SELECT file_name, line_no,
+       CASE WHEN json_type(doc, '$.data.url') IS NULL THEN '' ELSE doc ->> '$.data.url' END AS url,
+       doc ->> '$.data.classification[0]' AS classification
+FROM events
+WHERE coalesce(json_type(doc, '$.data.url'), 'VARCHAR') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(doc, '$.data.classification') = 'ARRAY'
+  AND json_type(doc, '$.data.classification[0]') = 'VARCHAR'
+"""

@@ -315,6 +315,15 @@ def message_url_fanout(spark: SparkSession, base: str) -> DataFrame:
     return R.message_url_fanout(_message_rows(spark, base))
 
 
+# DuckDB statement of ``stamp_records`` over the bus-record table.
+STAMP_RECORDS_SQL = """
+SELECT topic, "partition", "offset",
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S') AS stamp,
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS day
+FROM wire_records
+"""
+
+
 def stamp_records(spark: SparkSession, base: str) -> DataFrame:
     wire = _wire(spark, base)
     return wire.select(*RECORD_KEY, stamp(F.col("timestamp")).alias("stamp"), stamp(F.col("timestamp"), day=True).alias("day"))
