@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threatlens.functions.murmur import string_hash
 from threatlens.functions.urls import tidy_url, url_hostname, url_path
 from threatlens.operators.domains import SuffixRules, resolve_domains
+from threatlens.operators.ingest import EXTRACT_URL_THREATS_SQL
 
 HASH_COLUMNS = ("domainHash", "hostnameHash", "pathHash", "classificationHash")
 # Order of the hashed feature vector.
@@ -211,3 +212,29 @@ def assemble_one_hot_features(encoded: DataFrame, key: tuple[str, ...]) -> DataF
         (F.col("classificationVecSize") + F.col("urlVecSize")).alias("features_size"),
         hot.alias("hot"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the exact-match key, over tables registered as views under their names.
+
+
+def _tidy_sql(url: str) -> str:
+    no_scheme = f"CASE WHEN strpos({url}, '://') > 0 THEN substr({url}, strpos({url}, '://') + 3) ELSE {url} END"
+    trimmed = f"(CASE WHEN suffix(ns, '/') THEN left(ns, length(ns) - 1) ELSE ns END)"
+    host = "lower(regexp_extract(regexp_replace(split_part(tr, '/', 1), '^[^@]*@', ''), '^[A-Za-z0-9_.-]*'))"
+    path = "CASE WHEN strpos(tr, '/') > 0 THEN substr(tr, strpos(tr, '/')) ELSE '' END"
+    return (
+        f"(SELECT CASE WHEN {url} = '' THEN '' ELSE {host} || {path} END"
+        f" FROM (SELECT {trimmed} AS tr FROM (SELECT {no_scheme} AS ns)))"
+    )
+
+
+TIDY_URLS_SQL = (
+    f"SELECT url, {_tidy_sql('url')} AS tidy FROM (SELECT DISTINCT url FROM ({EXTRACT_URL_THREATS_SQL}))"
+)
+
+GROUP_URLS_BY_TIDY_KEY_SQL = f"""
+SELECT tidy, count(DISTINCT url) AS variants, count(*) AS reports
+FROM (SELECT url, {_tidy_sql('url')} AS tidy FROM ({EXTRACT_URL_THREATS_SQL}))
+GROUP BY tidy HAVING count(DISTINCT url) >= 2
+"""

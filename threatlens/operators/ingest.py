@@ -385,7 +385,7 @@ WITH base AS (
   FROM feed_lines
 ), unwrapped AS (
   SELECT file_name, line_no,
-         CASE WHEN json_valid(t) AND json_type(t) = 'VARCHAR' THEN t ->> '$' ELSE t END AS doc
+         CASE WHEN CASE WHEN json_valid(t) THEN json_type(t) = 'VARCHAR' ELSE false END THEN t ->> '$' ELSE t END AS doc
   FROM base
 ), events AS (
   SELECT file_name, line_no, doc FROM unwrapped
@@ -411,3 +411,14 @@ WHERE coalesce(json_type(doc, '$.data.url'), 'VARCHAR') IN ('VARCHAR', 'BIGINT',
   AND json_type(doc, '$.data.classification') = 'ARRAY'
   AND json_type(doc, '$.data.classification[0]') = 'VARCHAR'
 """
+
+REPAIR_DOUBLE_ENCODED_SQL = r"""
+WITH base AS (
+  SELECT file_name, line_no, line, trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS t
+  FROM feed_lines
+)
+SELECT file_name, line_no,
+       wrapped,
+       CASE WHEN wrapped THEN t ->> '$' ELSE line END AS repaired
+FROM (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'VARCHAR' ELSE false END AS wrapped FROM base)
+"""
