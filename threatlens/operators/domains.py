@@ -44,15 +44,16 @@ class SuffixRules:
         )
         base = F.regexp_replace(rule, r"^(!|\*\.)", "")
         parsed = rules.select(F.lower(base).alias("suffix"), kind.alias("kind"))
-        self.lookup = parsed.groupBy("suffix").agg(
-            F.max(F.col("kind") == "exact").alias("exact"),
-            F.max(F.col("kind") == "wildcard").alias("wildcard"),
-            F.max(F.col("kind") == "exception").alias("exception"),
-        )
         stats = parsed.agg(
             F.max(F.size(F.split(F.col("suffix"), r"\."))).alias("depth"),
             F.count(F.lit(1)).alias("rules"),
         ).first()
+        # One row per suffix, cached once and joined at every depth.
+        self.lookup = parsed.groupBy("suffix").agg(
+            F.max(F.col("kind") == "exact").alias("exact"),
+            F.max(F.col("kind") == "wildcard").alias("wildcard"),
+            F.max(F.col("kind") == "exception").alias("exception"),
+        ).coalesce(1).persist()
         # A wildcard base of depth d makes suffixes of depth d + 1.
         self.depth = int((stats["depth"] or 0) + 1)
         self.broadcastable = int(stats["rules"] or 0) <= MAX_BROADCAST_RULES

@@ -73,4 +73,5 @@ def read_threat_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_suffix_rules(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, SUFFIX_RULES)
+    """The rule list: a small reference table, read as it is stored."""
+    return spark.read.parquet(table_path(base, SUFFIX_RULES))
