@@ -118,10 +118,10 @@ def decode_parsed_event(t: Column, v: Column, keys: Column | None = None) -> Col
     given).  All should be column references: callers materialize them first so
     the JSON is parsed once.
 
-    Returns struct(ok, reason, type, uuid, host, event_time, data, data_v):
-    ``data`` is the body as JSON text and ``data_v`` the body as VARIANT for
-    further field access.  Rejected values have ok = false, a reason code and
-    null decoded fields.
+    Returns struct(ok, reason, type, uuid, host, event_time, data_v): ``data_v``
+    is the body as VARIANT for further field access (``to_json`` gives its
+    text where an output needs it).  Rejected values have ok = false, a reason
+    code and null decoded fields.
     """
     if keys is None:
         keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
@@ -151,7 +151,6 @@ def decode_parsed_event(t: Column, v: Column, keys: Column | None = None) -> Col
         F.when(ok, _header_text(v, "uuid")).alias("uuid"),
         F.when(ok, _header_text(v, "host")).alias("host"),
         F.when(ok, ts).alias("event_time"),
-        F.to_json(data_v).alias("data"),
         data_v.alias("data_v"),
     )
 

@@ -28,6 +28,20 @@ FEED_KEY = ("file_name", "line_no")
 RECORD_KEY = ("topic", "partition", "offset")
 EVENT_COLUMNS = ("type", "uuid", "host", "event_time", "data")
 
+
+def event_fields(struct: str = "ev") -> dict[str, Column]:
+    """Name -> expression of the typed event columns of a decoded event struct.
+
+    The body becomes JSON text only here, where an output needs it.
+    """
+    fields = {c: F.col(f"{struct}.{c}") for c in ("type", "uuid", "host", "event_time")}
+    fields["data"] = F.to_json(F.col(f"{struct}.data_v"))
+    return fields
+
+
+def event_columns(struct: str = "ev") -> list[Column]:
+    return [expr.alias(name) for name, expr in event_fields(struct).items()]
+
 _B64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
@@ -66,7 +80,7 @@ def decoded_feed(feed: DataFrame) -> DataFrame:
 def decode_events(feed: DataFrame) -> DataFrame:
     """One row per feed line: ok flag and the typed event header and body (null when rejected)."""
     df = _decode_text(feed, "line", "ev")
-    return df.select(*FEED_KEY, F.col("ev.ok").alias("ok"), *[F.col(f"ev.{c}").alias(c) for c in EVENT_COLUMNS])
+    return df.select(*FEED_KEY, F.col("ev.ok").alias("ok"), *event_columns())
 
 
 def read_feed_events(feed: DataFrame) -> DataFrame:
@@ -183,7 +197,7 @@ def url_topic_rows(wire: DataFrame) -> DataFrame:
 def read_topic_events(wire: DataFrame) -> DataFrame:
     """Accepted URL-topic events as a typed table (key dropped)."""
     df = decoded_records(wire.where(F.col("topic") == URL_TOPIC))
-    return keep_rows(df, F.col("reason").isNull()).select(*RECORD_KEY, *[F.col(f"ev.{c}").alias(c) for c in EVENT_COLUMNS])
+    return keep_rows(df, F.col("reason").isNull()).select(*RECORD_KEY, *event_columns())
 
 
 def _member_type(m: Column) -> Column:

@@ -136,7 +136,7 @@ def read_feed_files(spark: SparkSession, base: str) -> DataFrame:
     staged = decoded.select(
         F.when(F.col("ev.ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         *FEED_KEY,
-        *[F.col(f"ev.{c}").alias(c) for c in I.EVENT_COLUMNS],
+        *I.event_columns(),
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("raw"),
         "reason",
     )

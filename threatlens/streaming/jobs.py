@@ -159,7 +159,7 @@ def append_topic_events(stream: DataFrame, run: StreamRun) -> StreamingQuery:
     """Decode URL-topic records; append typed events (``events``) and rejects (``rejects``)."""
 
     decoded_stream = _slim(
-        I.decoded_records(stream.where(F.col("topic") == URL_TOPIC)), {c: F.col(f"ev.{c}") for c in I.EVENT_COLUMNS}
+        I.decoded_records(stream.where(F.col("topic") == URL_TOPIC)), I.event_fields()
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
