@@ -163,3 +163,38 @@ def test_odd_lines(spark):
     assert got == {3: ("5", "a"), 4: ("u", "b"), 12: ("hé", "Phish ")}
     assert decoded[3].event_time.isoformat() == "2016-10-15T17:00:00"
     assert decoded[4].event_time.isoformat() == "2016-10-15T15:00:00"
+
+
+def test_message_and_attachment_summaries(spark, tables):
+    wire = _wire(spark, tables)
+    bodies = {(r.topic, r.partition, r.offset): r for r in I.decode_message_bodies(wire).collect()}
+    attachments = {(r.topic, r.partition, r.offset): r for r in I.decode_attachment_events(wire).collect()}
+    want_bodies, want_attachments = {}, {}
+    for r in wire.collect():
+        if r.topic not in (TB.MESSAGE_TOPIC, TB.ATTACHMENT_TOPIC):
+            continue
+        try:
+            event = ref.decode(ref.unwrap(r.value))
+        except ref.Reject:
+            continue
+        data = event["data"] or {}
+        key = (r.topic, r.partition, r.offset)
+        if r.topic == TB.MESSAGE_TOPIC:
+            parts = data.get("messageParts") or []
+            mid = data.get("originalMessageId")
+            want_bodies[key] = (
+                None if mid is None else str(mid),
+                data.get("messageSize"),
+                len(parts),
+                len(data.get("hashedRecipients") or []),
+                len(data.get("badUrls") or []),
+                sum(1 for p in parts if "charset" not in p),
+            )
+        else:
+            labels = data.get("classification")
+            first = labels[0] if isinstance(labels, list) and labels else None
+            want_attachments[key] = (data.get("id"), data.get("action"), data.get("source"), first)
+    got_bodies = {k: (v.originalMessageId, v.messageSize, v.parts, v.recipients, v.bad_urls, v.parts_no_charset) for k, v in bodies.items()}
+    assert got_bodies == want_bodies
+    got_attachments = {k: (v.sha256, v.action, v.source, v.classification) for k, v in attachments.items()}
+    assert got_attachments == want_attachments

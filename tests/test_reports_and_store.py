@@ -100,7 +100,10 @@ def _expected_store(spark, tables, new_docs, order):
 
 
 def test_upsert_replaces_by_latest_record(spark, tables):
-    docs = Q.to_stored_threats(spark, tables).collect()
+    assert Q.to_stored_threats(spark, tables).columns == [
+        "topic", "partition", "offset", "id", "url", "classification", "cluster", "messageId", "createdAt"
+    ]
+    docs = Q._stored_threats(spark, tables).collect()
     assert {d.createdAt for d in docs} <= {"2016-10-22T00:00:00"}
     assert all(d.id == ref.string_hash(d.url + d.messageId) for d in docs)
     want = _expected_store(spark, tables, docs, lambda d: (d.timestamp, d.partition, d.offset))

@@ -334,6 +334,10 @@ def stamp_records(spark: SparkSession, base: str) -> DataFrame:
 
 def to_stored_threats(spark: SparkSession, base: str) -> DataFrame:
     """Store documents from the joined topic, clustered by fixed centres, stamped with a fixed clock."""
+    return _stored_threats(spark, base).drop("timestamp")
+
+
+def _stored_threats(spark: SparkSession, base: str) -> DataFrame:
     records = _message_records(spark, base).persist()
     centres = C.first_distinct_vectors(records, RECORD_ORDER)
     labelled = C.assign_fixed_centres(records, centres)
@@ -342,7 +346,7 @@ def to_stored_threats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_threats(spark: SparkSession, base: str) -> DataFrame:
-    docs = to_stored_threats(spark, base)
+    docs = _stored_threats(spark, base)
     store = J.open_store(spark, f"{new_work_dir(spark, 'upsert')}/store", TB.read_threat_store(spark, base))
     store.upsert(docs, 1, list(RECORD_ORDER))
     return store.read()
