@@ -50,8 +50,12 @@ def _decode_text(df: DataFrame, text: str, out: str) -> DataFrame:
     return (
         df.withColumn("__t", E.strip_outer_space(F.col(text)))
         .withColumn("__v0", F.try_parse_json(F.col("__t")))
-        .withColumn("__inner", E.inner_text(F.col("__t"), F.col("__v0")))
-        .withColumn("__v", E.unwrap_once(F.col("__t"), F.col("__v0")))
+        .withColumns(
+            {
+                "__inner": E.inner_text(F.col("__t"), F.col("__v0")),
+                "__v": E.unwrap_once(F.col("__t"), F.col("__v0")),
+            }
+        )
         .withColumn("__keys", F.json_object_keys(F.col("__inner")))
         .withColumn(out, E.decode_parsed_event(F.col("__t"), F.col("__v"), F.col("__keys")))
         .drop("__t", "__v0", "__inner", "__v", "__keys")
@@ -224,16 +228,23 @@ def split_records(wire: DataFrame) -> DataFrame:
         F.col("__members"),
         lambda m: F.schema_of_variant(F.try_variant_get(m, "$.type", "variant")) == "STRING",
     )
-    df = df.withColumn("__typed", F.coalesce(typed, F.lit(False)))
-    df = df.withColumn("__has_u", F.exists(F.col("__members"), lambda m: _member_type(m) == URL_TOPIC))
-    df = df.withColumn("__has_m", F.exists(F.col("__members"), lambda m: _member_type(m) == MESSAGE_TOPIC))
-    df = df.withColumn("__uv", E.unwrap_variant_once(_last_member_event(F.col("__members"), URL_TOPIC)))
-    df = df.withColumn("__mv", E.unwrap_variant_once(_last_member_event(F.col("__members"), MESSAGE_TOPIC)))
-    df = df.withColumn("__ut", F.to_json(F.col("__uv"))).withColumn("__mt", F.to_json(F.col("__mv")))
+    df = df.withColumns(
+        {
+            "__typed": F.coalesce(typed, F.lit(False)),
+            "__has_u": F.exists(F.col("__members"), lambda m: _member_type(m) == URL_TOPIC),
+            "__has_m": F.exists(F.col("__members"), lambda m: _member_type(m) == MESSAGE_TOPIC),
+            "__uv": E.unwrap_variant_once(_last_member_event(F.col("__members"), URL_TOPIC)),
+            "__mv": E.unwrap_variant_once(_last_member_event(F.col("__members"), MESSAGE_TOPIC)),
+        }
+    )
+    df = df.withColumns({"__ut": F.to_json(F.col("__uv")), "__mt": F.to_json(F.col("__mv"))})
     present = F.lit("x")
-    for side, event, text, has in (("ue", "__uv", "__ut", "__has_u"), ("me", "__mv", "__mt", "__has_m")):
-        keys = F.json_object_keys(F.col(text))
-        df = df.withColumn(side, F.when(F.col(has), E.decode_parsed_event(present, F.col(event), keys)))
+    df = df.withColumns(
+        {
+            side: F.when(F.col(has), E.decode_parsed_event(present, F.col(event), F.json_object_keys(F.col(text))))
+            for side, event, text, has in (("ue", "__uv", "__ut", "__has_u"), ("me", "__mv", "__mt", "__has_m"))
+        }
+    )
     side_bad = (F.col("__has_u") & ~F.col("ue.ok")) | (F.col("__has_m") & ~F.col("me.ok"))
     split_reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
@@ -268,10 +279,13 @@ def joined_message_records(wire: DataFrame) -> DataFrame:
     """
     df = split_records(wire)
     url_first = F.col("ue.type") == URL_TOPIC
-    df = df.withColumn("__url_side", F.when(url_first, F.col("ue.data_v")).otherwise(F.col("me.data_v")))
-    df = df.withColumn("__msg_side", F.when(url_first, F.col("me.data_v")).otherwise(F.col("ue.data_v")))
-    df = df.withColumn("u", E.url_and_label(F.col("__url_side")))
-    df = df.withColumn("m", E.message_id(F.col("__msg_side")))
+    df = df.withColumns(
+        {
+            "__url_side": F.when(url_first, F.col("ue.data_v")).otherwise(F.col("me.data_v")),
+            "__msg_side": F.when(url_first, F.col("me.data_v")).otherwise(F.col("ue.data_v")),
+        }
+    )
+    df = df.withColumns({"u": E.url_and_label(F.col("__url_side")), "m": E.message_id(F.col("__msg_side"))})
     reason = (
         F.when(F.col("split_reason").isNotNull(), F.col("split_reason"))
         .when(~F.col("__has_u"), F.lit("no_url_member"))
