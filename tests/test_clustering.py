@@ -133,3 +133,36 @@ def test_cluster_reports(spark, tables):
     preview = Q.preview_clusters(spark, tables).collect()
     first = sorted(rows)[:100]
     assert [(r.file_name, r.line_no) for r in sorted(preview, key=lambda r: (r.file_name, r.line_no))] == first
+
+
+def test_sparse_one_hot_fit(spark, tables):
+    """The sparse Lloyd fit: valid labels, and at convergence every point sits at its nearest centre."""
+    from threatlens.operators import features as FE
+
+    rows = Q.extract_url_threats(spark, tables)
+    indexed = FE.index_categories(rows, ("file_name", "line_no"))
+    labelled = C.cluster_one_hot(indexed, k=20, max_iter=50, max_dense_bytes=0).collect()
+    assert len(labelled) == rows.count()
+    vectors = {(r.file_name, r.line_no): (r.urlIndex, r.classificationIndex) for r in labelled}
+    _check_labels(labelled, vectors)
+
+    url_size = int(max(r.urlIndex for r in labelled))
+    class_size = int(max(r.classificationIndex for r in labelled))
+    members = defaultdict(list)
+    for r in labelled:
+        members[r.cluster].append((int(r.urlIndex), int(r.classificationIndex)))
+
+    def vec(u, c):
+        x = np.zeros(class_size + url_size)
+        if c < class_size:
+            x[c] = 1
+        if u < url_size:
+            x[class_size + u] = 1
+        return x
+
+    centres = {j: np.mean([vec(u, c) for u, c in pts], axis=0) for j, pts in members.items()}
+    order = sorted(centres)
+    for r in labelled[:300]:
+        x = vec(int(r.urlIndex), int(r.classificationIndex))
+        dists = [float(np.sum((x - centres[j]) ** 2)) for j in order]
+        assert dists[order.index(r.cluster)] <= min(dists) + 1e-9

@@ -18,11 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.operators.features import FEATURE_ORDER, hashed_vectors
+from threatlens.operators.sparse_kmeans import fit_sparse_one_hot
 
 DEFAULT_K = 20
 BATCH_MAX_ITER = 20
 STREAM_MAX_ITER = 25
 DEFAULT_SEED = 20161015
+# Spark ML keeps k dense centres of the feature size and broadcasts them every
+# iteration; above this many bytes one-hot features use the sparse Lloyd fit.
+MAX_DENSE_CENTRE_BYTES = 64 << 20
 # k-means rereads its input once per iteration; below this many rows per
 # partition the per-task overhead outweighs the work of a partition.
 ROWS_PER_PARTITION = 200_000
@@ -102,10 +106,24 @@ def one_hot_vectors(encoded_index: DataFrame) -> DataFrame:
 
 
 def cluster_one_hot(
-    indexed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER, seed: int = DEFAULT_SEED
+    indexed: DataFrame,
+    k: int = DEFAULT_K,
+    max_iter: int = BATCH_MAX_ITER,
+    seed: int = DEFAULT_SEED,
+    max_dense_bytes: int = MAX_DENSE_CENTRE_BYTES,
 ) -> DataFrame:
-    """Fit k-means on one-hot URL and classification features; add ``cluster``."""
+    """Fit k-means on one-hot URL and classification features; add ``cluster``.
+
+    Small vocabularies use Spark ML's k-means (dense centres, broadcast each
+    iteration).  When k dense centres would exceed ``max_dense_bytes`` the
+    exact sparse Lloyd fit runs instead, whose state never leaves the cluster.
+    """
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = indexed.agg(F.max("urlIndex").alias("u"), F.max("classificationIndex").alias("c")).first()
+    url_size, class_size = int(sizes["u"] or 0), int(sizes["c"] or 0)
+    if k * (url_size + class_size) * 8 > max_dense_bytes:
+        labels = fit_sparse_one_hot(indexed, url_size, class_size, k, max_iter, seed)
+        return indexed.join(labels, ["urlIndex", "classificationIndex"])
     pairs = indexed.select("urlIndex", "classificationIndex").distinct().limit(k + 1).collect()
     if len(pairs) <= k:
         # Each distinct (url, classification) is its own centre: an exact solution.
