@@ -146,3 +146,26 @@ def test_find_id_collisions(spark, tables):
     want = {i: (len(p), min(u for u, _ in p)) for i, p in pairs.items() if len(p) >= 2}
     got = {r.id: (r.pairs, r.example_url) for r in Q.find_id_collisions(spark, tables).collect()}
     assert got == want
+
+
+def test_store_generations_and_snapshots(spark, tmp_path):
+    from threatlens.operators.store import ThreatStore
+
+    # Made-up store documents for the test.
+    schema = "id long, url string, classification string, cluster int, messageId string, createdAt string, seq long"
+
+    def docs(rows):
+        return spark.createDataFrame(rows, schema)
+
+    store = ThreatStore(spark, str(tmp_path / "store"))
+    store.initialize(docs([(1, "a", "phish", 0, None, "2016-09-01T00:00:00", 0), (2, "b", "spam", 1, "", "2016-09-01T00:00:00", 0)]))
+    store.upsert(docs([(2, "b2", "spam", 3, "m", "t1", 1), (2, "b3", "spam", 4, "m", "t1", 2), (3, "c", "x", 5, "", "t1", 1)]), 1, ["seq"])
+    first = sorted(tuple(r) for r in store.read().collect())
+    assert first == [(1, "a", "phish", 0, None, "2016-09-01T00:00:00"), (2, "b3", "spam", 4, "m", "t1"), (3, "c", "x", 5, "", "t1")]
+    store.upsert(docs([(2, "b2", "spam", 3, "m", "t1", 1), (2, "b3", "spam", 4, "m", "t1", 2), (3, "c", "x", 5, "", "t1", 1)]), 1, ["seq"])
+    assert sorted(tuple(r) for r in store.read().collect()) == first
+    assert store.compact() == 1 and store.latest_snapshot() == 1
+    assert sorted(tuple(r) for r in store.read().collect()) == first
+    store.upsert(docs([(1, "a2", "malware", 7, "", "t2", 1)]), 2, ["seq"])
+    after = sorted(tuple(r) for r in store.read().collect())
+    assert after == [(1, "a2", "malware", 7, "", "t2")] + first[1:]

@@ -93,8 +93,9 @@ def test_joined_stream_restart_matches_uninterrupted_run(spark, capture):
 
     run = _run("joined")
     store = J.open_store(spark, run.table("store"), initial)
-    S.cluster_joined_stream(S.capture_stream(spark, files), rules, store, run)
+    S.cluster_joined_stream(S.capture_stream(spark, files), rules, store, run, compact_every=2)
     uninterrupted = store.read()
+    assert store.latest_snapshot() is not None
 
     run2 = _run("joined-restart")
     store2 = J.open_store(spark, run2.table("store"), initial)
@@ -107,9 +108,9 @@ def test_joined_stream_restart_matches_uninterrupted_run(spark, capture):
 
     run2.on_batch = stop_once
     with pytest.raises(Exception):
-        S.cluster_joined_stream(S.capture_stream(spark, files), rules, store2, run2)
+        S.cluster_joined_stream(S.capture_stream(spark, files), rules, store2, run2, compact_every=2)
     run2.on_batch = None
-    S.cluster_joined_stream(S.capture_stream(spark, files), rules, store2, run2)
+    S.cluster_joined_stream(S.capture_stream(spark, files), rules, store2, run2, compact_every=2)
     restarted = store2.read()
 
     key = ["id", "url", "classification", "messageId"]

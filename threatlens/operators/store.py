@@ -7,7 +7,13 @@ each id to its document from the highest generation, one shuffle on ``id``.
 
 Writes are idempotent: an upsert replaces its own generation folder, so a batch
 replayed after a failure rewrites the same documents instead of adding copies.
-``compact`` folds all generations into one when the history grows long.
+
+``compact`` writes the resolved documents up to the newest generation as a
+snapshot beside the table (``<path>.snapshots/upto=<g>``).  Reads then start
+from the newest complete snapshot (one with Spark's success marker) and resolve
+only the generations written after it, so read cost follows the recent history
+rather than the whole of it.  Nothing is deleted; older generations stay as the
+record of what was written.
 
 In production the same documents can go to a search index with the id as
 document key (see ``write_to_index``); this table is the offline equivalent.
@@ -70,18 +76,46 @@ class ThreatStore:
     def _write(self, docs: DataFrame, generation: int) -> None:
         docs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(self._generation_path(generation))
 
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path}.snapshots"
+
+    def latest_snapshot(self) -> int | None:
+        """The newest snapshot generation whose write completed, if any."""
+        root, fs = self._fs_path(self.snapshot_root)
+        if not fs.exists(root):
+            return None
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(self._fs_path(f"{self.snapshot_root}/{name}/_SUCCESS")[0]):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
     def read(self) -> DataFrame:
         """The current documents: each id from its highest generation."""
-        all_docs = self.spark.read.parquet(self.path)
+        generations = self.spark.read.parquet(self.path)
+        snapshot = self.latest_snapshot()
+        if snapshot is not None:
+            base = self.spark.read.parquet(f"{self.snapshot_root}/upto={snapshot}").withColumn(
+                GENERATION, F.lit(snapshot)
+            )
+            generations = generations.where(F.col(GENERATION) > snapshot).unionByName(base)
         doc = F.struct(*STORE_COLUMNS)
-        picked = all_docs.groupBy("id").agg(F.max_by(doc, F.col(GENERATION)).alias("__doc"))
+        picked = generations.groupBy("id").agg(F.max_by(doc, F.col(GENERATION)).alias("__doc"))
         return picked.select("__doc.*")
 
-    def compact(self, generation: int) -> "ThreatStore":
-        """Write the current documents as one generation of a new store next to this one."""
-        target = ThreatStore(self.spark, f"{self.path}-compacted")
-        target._write(self.read(), generation)
-        return target
+    def compact(self) -> int:
+        """Snapshot the documents as of the newest generation; returns that generation."""
+        newest = self.spark.read.parquet(self.path).agg(F.max(GENERATION)).first()[0]
+        current = self.read()
+        current.write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={newest}")
+        return int(newest)
 
 
 def write_to_index(docs: DataFrame, resource: str = "url_message/url_message", **options: str) -> None:

@@ -269,11 +269,13 @@ def cluster_joined_stream(
     run: StreamRun,
     k: int = C.DEFAULT_K,
     max_iter: int = C.STREAM_MAX_ITER,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Per batch: cluster new URL-and-message records on their own and upsert them into ``store``.
 
     The store generation of a batch is its batch id + 1, so a replayed batch
-    overwrites the documents it wrote before.
+    overwrites the documents it wrote before.  Every ``compact_every`` batches
+    the store is snapshotted, which keeps reads proportional to recent batches.
     """
 
     joined_stream = _slim(
@@ -292,6 +294,8 @@ def cluster_joined_stream(
         if rows > 0:
             labelled = C.cluster_hashed(records, k=k, max_iter=max_iter)
             store.upsert(J.store_documents(labelled), batch_id + 1, list(J.RECORD_ORDER))
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                store.compact()
         else:
             print(f"batch {batch_id}: no URL-and-message rows, nothing to cluster or store")
         spark = batch.sparkSession
