@@ -6,7 +6,7 @@ import base64
 import binascii
 import json
 import re
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 HEADER = {"type", "uuid", "host", "timestamp", "data"}
 SPACE = " \t\n\r\x0b\x0c"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests import reference_rules as ref
 from threatlens.operators import clustering as C

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests import reference_rules as ref
 from threatlens.functions.murmur import string_hash
 from threatlens.functions.urls import tidy_url, url_hostname, url_path
-from threatlens.operators import features as FE
 from threatlens.operators.domains import SuffixRules, resolve_domains
 from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB

@@ -226,8 +226,3 @@ def domain_cluster_spread(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_urls"),
         F.bit_count(F.bit_or("mask")).cast("bigint").alias("clusters"),
     )
-
-
-def cost_for_k(vectors: DataFrame, k: int, max_iter: int, seed: int) -> float:
-    model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed)
-    return float(model.summary.trainingCost)

@@ -21,7 +21,6 @@ from threatlens.operators.ingest import EXTRACT_URL_THREATS_SQL
 HASH_COLUMNS = ("domainHash", "hostnameHash", "pathHash", "classificationHash")
 # Order of the hashed feature vector.
 FEATURE_ORDER = ("classificationHash", "domainHash", "hostnameHash", "pathHash")
-NORMALIZED_COLUMNS = ("url", "hostname", "domainname", "path", "topLevelPrivateDomain", "isMalformed", "fullUrl")
 
 
 def split_urls(df: DataFrame, rules: SuffixRules, url_col: str = "url") -> DataFrame:

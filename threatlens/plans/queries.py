@@ -18,7 +18,7 @@ from threatlens.operators import ingest as I
 from threatlens.operators import reports as R
 from threatlens.operators.common import materialize
 from threatlens.operators.domains import SuffixRules, resolve_domains
-from threatlens.operators.store import ThreatStore, stamp
+from threatlens.operators.store import stamp
 from threatlens.plans import jobs as J
 from threatlens.session import new_work_dir
 from threatlens.sources import tables as TB
