@@ -450,3 +450,57 @@ SELECT file_name, line_no,
        CASE WHEN wrapped THEN t ->> '$' ELSE line END AS repaired
 FROM (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'VARCHAR' ELSE false END AS wrapped FROM base)
 """
+
+
+def _accepted_events_sql(texts: str, keys: str) -> str:
+    """DuckDB: rows of ``texts`` (columns ``keys`` and ``text``) whose text passes the event rules, as ``doc``."""
+    return rf"""
+WITH base AS (
+  SELECT {keys}, trim(text, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS t FROM ({texts})
+), unwrapped AS (
+  SELECT {keys},
+         CASE WHEN CASE WHEN json_valid(t) THEN json_type(t) = 'VARCHAR' ELSE false END THEN t ->> '$' ELSE t END AS doc
+  FROM base
+)
+SELECT {keys}, doc FROM unwrapped
+WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+  AND list_has_all(['type', 'uuid', 'host', 'timestamp', 'data'], json_keys(doc))
+  AND coalesce(json_type(doc, '$.type'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type(doc, '$.uuid'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type(doc, '$.host'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND CASE coalesce(json_type(doc, '$.timestamp'), 'NULL')
+        WHEN 'NULL' THEN true
+        WHEN 'VARCHAR' THEN regexp_full_match(doc ->> '$.timestamp',
+               '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}:?\d{{2}})?')
+             AND try_cast(doc ->> '$.timestamp' AS TIMESTAMPTZ) IS NOT NULL
+        WHEN 'BIGINT' THEN true WHEN 'UBIGINT' THEN true WHEN 'DOUBLE' THEN true
+        ELSE false END
+  AND coalesce(json_type(doc, '$.data'), 'NULL') IN ('OBJECT', 'NULL')
+"""
+
+
+def _topic_events_sql(topic: str) -> str:
+    texts = f"SELECT topic, \"partition\", \"offset\", event AS text FROM ({UNWRAPPED_RECORDS_SQL}) WHERE ok AND topic = '{topic}'"
+    return _accepted_events_sql(texts, 'topic, "partition", "offset"')
+
+
+DECODE_MESSAGE_BODIES_SQL = f"""
+SELECT topic, "partition", "offset",
+       doc ->> '$.data.originalMessageId' AS originalMessageId,
+       try_cast(doc ->> '$.data.messageSize' AS BIGINT) AS messageSize,
+       CAST(coalesce(json_array_length(doc, '$.data.messageParts'), 0) AS INTEGER) AS parts,
+       CAST(coalesce(json_array_length(doc, '$.data.hashedRecipients'), 0) AS INTEGER) AS recipients,
+       CAST(coalesce(json_array_length(doc, '$.data.badUrls'), 0) AS INTEGER) AS bad_urls,
+       CAST(coalesce(len(list_filter(json_extract(doc, '$.data.messageParts[*]'),
+                                     lambda p: json_type(p, '$.charset') IS NULL)), 0) AS INTEGER) AS parts_no_charset
+FROM ({_topic_events_sql(MESSAGE_TOPIC)})
+"""
+
+DECODE_ATTACHMENT_EVENTS_SQL = f"""
+SELECT topic, "partition", "offset",
+       doc ->> '$.data.id' AS sha256,
+       doc ->> '$.data.action' AS action,
+       doc ->> '$.data.source' AS source,
+       doc ->> '$.data.classification[0]' AS classification
+FROM ({_topic_events_sql(ATTACHMENT_TOPIC)})
+"""
