@@ -13,7 +13,7 @@ from threatlens.operators.domains import SuffixRules, resolve_domains
 from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB
 
-# url, hostname, path, tidy key.
+# Made-up URLs on reserved example names: url, hostname, path, tidy key.
 URL_CASES = [
     ("http://example.com/a", "example.com", "/a", "example.com/a"),
     ("www.example.com", "www.example.com", "/", "www.example.com"),

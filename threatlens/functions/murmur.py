@@ -1,7 +1,7 @@
 """32-bit MurmurHash3 of a string over its UTF-16 code units, as a native Spark expression.
 
-The application keys documents and builds features with the string hash of the
-Scala standard library (``MurmurHash3.stringHash``).  That is the public
+Documents are keyed and features built with the string hash of the Scala
+standard library (``MurmurHash3.stringHash``).  That is the public
 MurmurHash3 x86_32 mixing applied to pairs of UTF-16 code units packed as
 ``(first << 16) + second``, with the string seed below.  Spark's own ``hash()``
 is a different Murmur3 variant over UTF-8 bytes, so it cannot be reused.

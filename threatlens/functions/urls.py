@@ -1,6 +1,6 @@
 """URL splitting as native string expressions.
 
-These reproduce the application's own URL splitter, quirks included, rather than
+These follow one fixed URL-splitting convention, quirks included, rather than
 a standards-compliant parser (``parse_url`` disagrees with it on scheme-less
 URLs, host case and default paths):
 

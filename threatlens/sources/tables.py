@@ -1,4 +1,4 @@
-"""Readers for the application's tables.
+"""Readers for the threat tables.
 
 Every table is a Parquet dataset named ``<name>.parquet`` under a base folder.
 Readers return lazy DataFrames; filters and projections applied later reach the
