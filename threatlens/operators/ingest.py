@@ -504,3 +504,61 @@ SELECT topic, "partition", "offset",
        doc ->> '$.data.classification[0]' AS classification
 FROM ({_topic_events_sql(ATTACHMENT_TOPIC)})
 """
+
+
+def _event_rules_sql(doc: str) -> str:
+    """DuckDB predicate: JSON text ``doc`` is an event object that passes the event rules."""
+    return rf"""(CASE WHEN json_valid({doc}) AND json_type({doc}) = 'OBJECT' THEN
+  list_has_all(['type', 'uuid', 'host', 'timestamp', 'data'], json_keys({doc}))
+  AND coalesce(json_type({doc}, '$.type'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type({doc}, '$.uuid'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type({doc}, '$.host'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND CASE coalesce(json_type({doc}, '$.timestamp'), 'NULL')
+        WHEN 'NULL' THEN true
+        WHEN 'VARCHAR' THEN regexp_full_match({doc} ->> '$.timestamp',
+               '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}:?\d{{2}})?')
+             AND try_cast({doc} ->> '$.timestamp' AS TIMESTAMPTZ) IS NOT NULL
+        WHEN 'BIGINT' THEN true WHEN 'UBIGINT' THEN true WHEN 'DOUBLE' THEN true
+        ELSE false END
+  AND coalesce(json_type({doc}, '$.data'), 'NULL') IN ('OBJECT', 'NULL')
+ELSE false END)"""
+
+
+def _member_text(member: str) -> str:
+    """The member's event as text, a JSON string event unwrapped once."""
+    ev = f"json_extract({member}, '$.event')"
+    return f"(CASE WHEN json_type({ev}) = 'VARCHAR' THEN {ev} ->> '$' ELSE CAST({ev} AS VARCHAR) END)"
+
+
+EXTRACT_URL_MESSAGES_SQL = f"""
+WITH joined AS (
+  SELECT topic, "partition", "offset", json_extract(doc, '$.data.events[*]') AS members
+  FROM ({_topic_events_sql(JOINED_TOPIC)})
+  WHERE json_type(doc, '$.data.events') = 'ARRAY'
+), typed AS (
+  SELECT topic, "partition", "offset",
+         list_filter(members, lambda m: m ->> '$.type' = 'UrlFeed') AS urls,
+         list_filter(members, lambda m: m ->> '$.type' = 'Message') AS messages
+  FROM joined
+  WHERE len(list_filter(members, lambda m: coalesce(json_type(m, '$.type'), '') <> 'VARCHAR')) = 0
+), sides AS (
+  SELECT topic, "partition", "offset",
+         {_member_text("urls[-1]")} AS ue, {_member_text("messages[-1]")} AS me
+  FROM typed WHERE len(urls) > 0 AND len(messages) > 0
+), checked AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN ue ->> '$.type' = 'UrlFeed' THEN ue ELSE me END AS us,
+         CASE WHEN ue ->> '$.type' = 'UrlFeed' THEN me ELSE ue END AS ms
+  FROM sides WHERE {_event_rules_sql("ue")} AND {_event_rules_sql("me")}
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN json_type(us, '$.data.url') IS NULL THEN '' ELSE us ->> '$.data.url' END AS url,
+       us ->> '$.data.classification[0]' AS classification,
+       CASE WHEN json_type(ms, '$.data.originalMessageId') IS NULL THEN '' ELSE ms ->> '$.data.originalMessageId' END AS messageId
+FROM checked
+WHERE json_type(us, '$.data') = 'OBJECT' AND json_type(ms, '$.data') = 'OBJECT'
+  AND coalesce(json_type(us, '$.data.url'), 'VARCHAR') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(us, '$.data.classification') = 'ARRAY'
+  AND json_type(us, '$.data.classification[0]') = 'VARCHAR'
+  AND coalesce(json_type(ms, '$.data.originalMessageId'), 'VARCHAR') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+"""
