@@ -562,3 +562,31 @@ WHERE json_type(us, '$.data') = 'OBJECT' AND json_type(ms, '$.data') = 'OBJECT'
   AND json_type(us, '$.data.classification[0]') = 'VARCHAR'
   AND coalesce(json_type(ms, '$.data.originalMessageId'), 'VARCHAR') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
 """
+
+
+# Accepted URL-topic records with url and classification, by the same rules as the feed.
+URL_TOPIC_ROWS_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp",
+       CASE WHEN json_type(doc, '$.data.url') IS NULL THEN '' ELSE doc ->> '$.data.url' END AS url,
+       doc ->> '$.data.classification[0]' AS classification
+FROM ({_topic_events_sql(URL_TOPIC)}) e
+JOIN (SELECT topic, "partition", "offset", "timestamp" FROM wire_records) w USING (topic, "partition", "offset")
+WHERE json_type(doc, '$.data') = 'OBJECT'
+  AND coalesce(json_type(doc, '$.data.url'), 'VARCHAR') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(doc, '$.data.classification') = 'ARRAY'
+  AND json_type(doc, '$.data.classification[0]') = 'VARCHAR'
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH totals AS (
+  SELECT 'feed' AS source, count(*) AS total FROM feed_lines
+  UNION ALL SELECT topic AS source, count(*) AS total FROM wire_records GROUP BY topic
+), accepted AS (
+  SELECT 'feed' AS source, count(*) AS kept FROM ({EXTRACT_URL_THREATS_SQL})
+  UNION ALL SELECT '{URL_TOPIC}' AS source, count(*) AS kept FROM ({URL_TOPIC_ROWS_SQL})
+  UNION ALL SELECT '{JOINED_TOPIC}' AS source, count(*) AS kept FROM ({EXTRACT_URL_MESSAGES_SQL})
+)
+SELECT source, total - kept AS rejected, total, CAST(total - kept AS DOUBLE) / total AS share
+FROM totals JOIN accepted USING (source)
+WHERE total - kept > 0
+"""
