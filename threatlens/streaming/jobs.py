@@ -38,6 +38,12 @@ from threatlens.sources.tables import JOINED_TOPIC, MONITORED_TOPICS, URL_TOPIC,
 
 log = logging.getLogger(__name__)
 
+# DuckDB statement of what ``mirror_topics`` keeps of a capture: every record of the monitored topics.
+MONITORED_RECORDS_SQL = f"""
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM wire_records
+WHERE topic IN ({", ".join(f"'{t}'" for t in MONITORED_TOPICS)})
+"""
+
 URL_INTERVAL = "10 seconds"
 JOINED_INTERVAL = "30 seconds"
 # Bytes fetched per partition request from the broker.
