@@ -105,9 +105,10 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def find_words(text: TextSlice) -> Words:
+def find_words(text: TextSlice, gaps: np.ndarray = IS_SPACE) -> Words:
+    """Find the runs of bytes that ``gaps`` (a flag for each byte value) does not mark."""
     size = len(text.data)
-    inside = ~IS_SPACE[text.data]
+    inside = ~gaps[text.data]
     edges = np.zeros(size + 1, dtype=bool)
     edges[text.offsets] = True
     before = np.zeros(size, dtype=bool)

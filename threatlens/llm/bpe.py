@@ -148,7 +148,7 @@ class ByteBpe:
             width >>= 1
 
 
-class _TextEncoder:
+class TextEncoder:
     """Encodes texts piece by piece and remembers the pieces it has seen."""
 
     def __init__(self, model: ByteBpe) -> None:
@@ -214,7 +214,7 @@ def bpe_round_trip(spark, folder: str, rank_path: str | None = None) -> DataFram
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], rank_file: bytes, place: int, name: str) -> Iterator[pa.RecordBatch]:
-    encoder = _TextEncoder(ByteBpe(rank_file))
+    encoder = TextEncoder(ByteBpe(rank_file))
     for batch in batches:
         column = pc.fill_null(batch.column(place), "")
         for text in text_slices(column):
