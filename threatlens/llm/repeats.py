@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -88,6 +89,23 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     return joined.mapInArrow(partial(_cut, length=length), schema)
 
 
+def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Take repeated passages out of ``text``; other columns stay as they are.
+
+    Of a character that was cut in two, both parts go.  Documents of which nothing
+    is left are dropped; texts that were null or empty before stay.
+    """
+    cut = cut_repeats(docs, length)
+    text = F.when(F.size("removed") > 0, _whole_characters("kept")).otherwise(F.col("text"))
+    left = cut.withColumn("text", text).where("size(removed) = 0 or text <> ''")
+    return left.select(*docs.columns)
+
+
+@F.pandas_udf(T.StringType())
+def _whole_characters(column: pd.Series) -> pd.Series:
+    return column.map(lambda kept: kept.decode("utf-8", "ignore"))
+
+
 def repeated_passages(spark, folder: str) -> DataFrame:
     """What ``documents`` lose when every passage of 100 bytes stays only where it comes first."""
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
