@@ -193,6 +193,12 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The windows of repeated anchors, by the anchor they have to meet others at.
+
+    A piece that this task has sent from an earlier place is not sent again: all
+    its windows are known to repeat.
+    """
+    sent = SuffixFamily()
     for batch in batches:
         for text in text_slices(batch.column(1)):
             rows = batch.slice(text.first, len(text))
@@ -200,27 +206,36 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             hasher = RangeHasher(text.data)
             anchor, first, last, docs = _anchor_runs(text, hasher, length)
             repeated = np.isin(anchor, rows.column(2).flatten().to_numpy())
-            common = np.isin(anchor, rows.column(3).flatten().to_numpy()) & repeated
-            plain = repeated & ~common
-            counts = last - first + 1
-            yield batch_of(
-                _PIECES,
-                anchor[plain],
-                ids[docs[plain]],
-                (first - text.offsets[docs])[plain],
-                counts[plain],
-                _gather(text.data, first[plain], counts[plain] + length - 1),
-            )
+            anchor, first, last, docs = anchor[repeated], first[repeated], last[repeated], docs[repeated]
+            owners, starts, counts = ids[docs], first - text.offsets[docs], last - first + 1
+            marks = mix(hasher(first, last + length) ^ mix(counts.astype(np.uint64)))
+            sent.add(marks, owners, starts)
+            first_owners, first_starts = sent.first(marks)
+            fresh = (first_owners == owners) & (first_starts == starts)
+            yield _known(owners[~fresh], starts[~fresh], counts[~fresh])
+            common = np.isin(anchor, rows.column(3).flatten().to_numpy()) & fresh
+            plain = fresh & ~common
+            content = _gather(text.data, first[plain], counts[plain] + length - 1)
+            yield batch_of(_PIECES, anchor[plain], owners[plain], starts[plain], counts[plain], content)
             if common.any():
                 sizes = counts[common]
-                windows = np.repeat(first[common] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                owners = np.repeat(docs[common], sizes)
-                batch_index = SuffixFamily()
-                repeats = batch_index.add(hasher(windows, windows + length), ids[owners], windows - text.offsets[owners])
-                marks, owners, starts = batch_index.levels[0]
-                yield batch_of(_PIECES, marks.view(np.int64), owners, starts, np.ones(len(marks)), _gather(marks.view(np.uint8), np.arange(len(marks)) * 8, np.full(len(marks), 8)))
-                owners, starts, sizes = _runs(*repeats)
-                yield batch_of(_PIECES, owners + starts, owners, starts, sizes, pa.nulls(len(starts), pa.binary()))
+                steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                windows = np.repeat(first[common], sizes) + steps
+                single = SuffixFamily()
+                repeats = single.add(hasher(windows, windows + length), np.repeat(owners[common], sizes), np.repeat(starts[common], sizes) + steps)
+                marks, found, places = single.levels[0]
+                content = _gather(marks.view(np.uint8), np.arange(len(marks)) * 8, np.full(len(marks), 8))
+                yield batch_of(_PIECES, marks.view(np.int64), found, places, np.ones(len(marks), np.int64), content)
+                yield _known(*_runs(*repeats))
+
+
+def _known(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Rows for windows that are known to repeat; their route only spreads them."""
+    new = np.ones(len(docs), dtype=bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + windows[:-1])
+    if len(docs):
+        docs, starts, windows = docs[new], starts[new], np.add.reduceat(windows, np.flatnonzero(new))
+    return batch_of(_PIECES, docs + starts, docs, starts, windows, pa.nulls(len(starts), pa.binary()))
 
 
 def _runs(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,6 +263,8 @@ class SuffixFamily:
         later = [(docs[again], starts[again])]
         marks, docs, starts = marks[~again], docs[~again], starts[~again]
         for level, level_docs, level_starts in self.levels:
+            if not len(level):
+                continue
             at = np.minimum(np.searchsorted(level, marks), len(level) - 1)
             known = level[at] == marks
             at, new_docs, new_starts = at[known], docs[known], starts[known]
@@ -264,6 +281,16 @@ class SuffixFamily:
             self.levels.append(tuple(column[order] for column in merged))
         return np.concatenate([d for d, _ in later]), np.concatenate([s for _, s in later])
 
+    def first(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first known document and start of indexed suffixes."""
+        docs, starts = np.zeros(len(marks), dtype=np.int64), np.zeros(len(marks), dtype=np.int64)
+        for level, level_docs, level_starts in self.levels:
+            if len(level):
+                at = np.minimum(np.searchsorted(level, marks), len(level) - 1)
+                known = level[at] == marks
+                docs[known], starts[known] = level_docs[at[known]], level_starts[at[known]]
+        return docs, starts
+
 
 def _scan_family(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     family = SuffixFamily()
