@@ -7,7 +7,9 @@ shingles that either of them has.  The work is done in four steps:
    which two linked documents of a size band can differ, so at least one part
    holds the same shingles in both.  Documents that agree on a part belong to
    one neighbourhood.  A shared passage alone does not fill a part, so common
-   text joins nobody.
+   text joins nobody.  That needs parts of several shingles, which low thresholds
+   do not leave; below ``WHOLE_PARTS`` percent, rows of minimum hashes take their
+   place.  They miss a link at 80 percent once in three million times.
 2. *Tiles.*  Each neighbourhood is cut into tiles of bounded size; every pair of
    its documents meets in exactly one kind of tile.
 3. *Bitmaps.*  Inside a tile documents are ordered by set size and compared only
@@ -42,6 +44,11 @@ BAND_GROWTH = 1.5
 #: Bits of a document's bitmap in a tile, at most.
 BITMAP_BITS = 1 << 14
 
+#: The lowest threshold (percent) at which parts hold enough shingles.
+WHOLE_PARTS = 88
+#: Rows of minimum hashes, and hashes in each: equal rows make neighbours at lower thresholds.
+HASH_ROWS, ROW_HASHES = 64, 7
+
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _PARTS = pa.schema([("part", pa.int64()), ("set_id", pa.int64())])
 _TILE_SETS = pa.schema([("area", pa.int64()), ("block", pa.int64()), ("blocks", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.binary())])
@@ -154,6 +161,34 @@ def _parts_of(shingles: np.ndarray, last: int, threshold: int) -> np.ndarray:
     return keys if count - int(filled.sum()) > spare else keys[filled]
 
 
+_random = np.random.default_rng(80)
+_FLIPS = _random.integers(0, 1 << 32, HASH_ROWS * ROW_HASHES, dtype=np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, HASH_ROWS * ROW_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _hash_rows(shingles: np.ndarray) -> np.ndarray:
+    """One key for each row of minimum hashes of a set."""
+    upper = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_FLIPS), 0xFFFFFFFF, dtype=np.uint32)
+    for begin in range(0, len(upper), 256):
+        np.minimum(least, ((upper[begin : begin + 256, None] ^ _FLIPS) * _FACTORS).min(axis=0), out=least)
+    keys = np.arange(HASH_ROWS, dtype=np.uint64)
+    for column in least.reshape(HASH_ROWS, ROW_HASHES).T:
+        keys = mix(keys) + column
+    return mix(keys)
+
+
+def _neighbour_keys(shingles: np.ndarray, threshold: int) -> np.ndarray:
+    if threshold < WHOLE_PARTS:
+        return _hash_rows(shingles)
+    size = len(shingles)
+    last, _ = _band(size, threshold)
+    keys = [_parts_of(shingles, last, threshold)]
+    if size * 100 >= (last + 1) * threshold:
+        keys.append(_parts_of(shingles, _band(last + 1, threshold)[0], threshold))
+    return np.concatenate(keys)
+
+
 def _signed_parts(batches: Iterator[pa.RecordBatch], shingle: int, threshold: int) -> Iterator[pa.RecordBatch]:
     """Rows that bring sets with an equal part together.
 
@@ -163,13 +198,9 @@ def _signed_parts(batches: Iterator[pa.RecordBatch], shingle: int, threshold: in
     for batch in batches:
         for text in text_slices(batch.column(0)):
             keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for found in {_set_id(s): s for s in shingle_sets(text.lowered(), shingle) if len(s)}.items():
-                last, before = _band(len(found[1]), threshold)
-                following = _band(last + 1, threshold)[0]
-                bands = [last] + [following] * (len(found[1]) * 100 >= (last + 1) * threshold)
-                for band in bands:
-                    keys.append(_parts_of(found[1], band, threshold))
-                    owners.append(np.full(len(keys[-1]), found[0], dtype=np.int64))
+            for set_id, found in {_set_id(s): s for s in shingle_sets(text.lowered(), shingle) if len(s)}.items():
+                keys.append(_neighbour_keys(found, threshold))
+                owners.append(np.full(len(keys[-1]), set_id, dtype=np.int64))
             part, owner = np.concatenate(keys), np.concatenate(owners)
             order = np.lexsort((owner, part))
             part, owner = part[order], owner[order]
