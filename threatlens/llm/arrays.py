@@ -7,15 +7,21 @@ a few numpy passes, so no Python code runs per word or per byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Text that is looked at together; a longer document makes a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+#: Bytes that travel between Spark and Python at once.
+BATCH_BYTES = 4 << 20
 #: Words are runs of other bytes than space, tab and the line breaks after it.
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -151,5 +157,23 @@ def shingle_sets(text: TextSlice, size: int) -> list[np.ndarray]:
     return sets
 
 
+def map_batches(df: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of bounded size, since a batch of long texts can fill a task's memory.
+
+    Spark reads the limit from the session, where this one stays.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(partial(_run_and_release, function=function), schema)
+
+
+def _run_and_release(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
+    """Hand free memory back after a task: Spark keeps Python workers, and they would keep it."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it, other C libraries may not
+    if trim:
+        trim(0)
+
+
 def batch_of(schema: pa.Schema, *columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatlens.llm.arrays import text_slices
+from threatlens.llm.arrays import map_batches, text_slices
 from threatlens.sources.tables import table_path
 
 #: The split pattern that belongs to the rank files; white space as Unicode defines it.
@@ -33,7 +33,7 @@ PATTERN = (
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED_PIECES = 1 << 19
+REMEMBERED_PIECES = 1 << 18
 #: Positions of pieces that are merged side by side.
 POSITIONS_AT_ONCE = 1 << 17
 
@@ -190,14 +190,14 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text", ids: str
     """
     kept = docs.drop(ids)
     schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
-    return kept.mapInArrow(partial(_encode_batches, rank_file=rank_file, place=kept.columns.index(text), name=ids), schema)
+    return kept.transform(map_batches, partial(_encode_batches, rank_file=rank_file, place=kept.columns.index(text), name=ids), schema)
 
 
 def decode_ids(docs: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that column ``ids`` stands for as a binary column; no ids or null give an empty value."""
     kept = docs.drop(decoded)
     schema = T.StructType([*kept.schema.fields, T.StructField(decoded, T.BinaryType(), False)])
-    return kept.mapInArrow(partial(_decode_batches, rank_file=rank_file, place=kept.columns.index(ids), name=decoded), schema)
+    return kept.transform(map_batches, partial(_decode_batches, rank_file=rank_file, place=kept.columns.index(ids), name=decoded), schema)
 
 
 def bpe_round_trip(spark, folder: str, rank_path: str | None = None) -> DataFrame:

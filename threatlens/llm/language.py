@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threatlens.llm.arrays import map_batches
 from threatlens.llm.toxicity import in_fold
 from threatlens.sources.tables import table_path
 
@@ -72,7 +73,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     kept = docs.drop("lang_pred", "lang_score", "lang_certain")
     new = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()), T.StructField("lang_certain", T.BooleanType())]
     schema = T.StructType([*kept.schema.fields, *new])
-    return kept.mapInArrow(partial(_identify, samples=samples, place=kept.columns.index("text")), schema)
+    return kept.transform(map_batches, partial(_identify, samples=samples, place=kept.columns.index("text")), schema)
 
 
 def _identify(batches: Iterator[pa.RecordBatch], samples: dict[str, bytes], place: int) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.arrays import batch_of, mix, shingle_sets, text_slices
+from threatlens.llm.arrays import batch_of, map_batches, mix, shingle_sets, text_slices
 from threatlens.llm.components import connected_components
 from threatlens.operators.common import materialize
 from threatlens.sources.tables import table_path
@@ -66,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, threshold: int = 80
     copies of each other.  A row without an id gets the id of its group.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialize(docs.mapInArrow(partial(_describe, shingle=shingle), _ddl(_SETS)))
+    sets = materialize(docs.transform(map_batches, partial(_describe, shingle=shingle), _ddl(_SETS)))
     links = _links(docs, sets, shingle, threshold)
     nodes = connected_components(links)
     grouped = sets.join(nodes, sets.set_id == nodes.node, "left").select(
@@ -109,7 +109,7 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
 
 def _links(docs: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> DataFrame:
     """A spanning set of links between different sets: enough to connect all that are linked."""
-    parts = docs.select("text").mapInArrow(partial(_signed_parts, shingle=shingle, threshold=threshold), _ddl(_PARTS))
+    parts = docs.select("text").transform(map_batches, partial(_signed_parts, shingle=shingle, threshold=threshold), _ddl(_PARTS))
     order = Window.partitionBy("part").orderBy("set_id")
     neighbours = parts.withColumn("before", F.lag("set_id").over(order)).where("before <> set_id")
     areas = materialize(connected_components(neighbours.select(F.col("before").alias("a"), F.col("set_id").alias("b"))))
@@ -121,7 +121,7 @@ def _links(docs: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> Da
         .select("doc_id", F.col("component").alias("area"), "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
     )
     members = wanted.join(docs, "doc_id").select("area", "block", "blocks", "text")
-    members = members.mapInArrow(partial(_with_shingles, shingle=shingle), _ddl(_TILE_SETS))
+    members = members.transform(map_batches, partial(_with_shingles, shingle=shingle), _ddl(_TILE_SETS))
     tiles = members.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
         "area", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "shingles"
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatlens.llm.arrays import TextSlice, batch_of, text_slices
+from threatlens.llm.arrays import TextSlice, batch_of, map_batches, text_slices
 from threatlens.operators.common import materialize
 from threatlens.sources.tables import table_path
 
@@ -31,7 +31,7 @@ REACH = 3
 EMBEDDING, HIDDEN = 12, 64
 ROUNDS, RATE, BATCH = 4, 0.05, 4096
 #: Texts are cut into chunks of whole documents of about this size when their windows are counted.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 2 << 20
 #: Parts that the windows are trained in side by side.
 PARTS = 24
 
@@ -140,7 +140,7 @@ def _trainer(network: Network, seed: int) -> Callable[[pa.Table], pa.Table]:
 
 def fit_network(docs: DataFrame) -> Network:
     """Train on the windows of all texts; without any text the network stays as it began."""
-    counts = docs.where("text is not null").select("text").mapInArrow(_count_windows, "window long, number long")
+    counts = docs.where("text is not null").select("text").transform(map_batches, _count_windows, "window long, number long")
     counts = counts.groupBy("window").agg(F.sum("number").alias("number"))
     counts = materialize(counts.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(PARTS))))
     network = new_network()
@@ -161,7 +161,7 @@ def score_documents(docs: DataFrame, network: Network) -> DataFrame:
     kept = docs.drop("n_scored", "log_likelihood", "mean_log_likelihood")
     new = [T.StructField("n_scored", T.LongType()), T.StructField("log_likelihood", T.DoubleType()), T.StructField("mean_log_likelihood", T.DoubleType())]
     schema = T.StructType([*kept.schema.fields, *new])
-    return kept.mapInArrow(partial(_score, network=network, place=kept.columns.index("text")), schema)
+    return kept.transform(map_batches, partial(_score, network=network, place=kept.columns.index("text")), schema)
 
 
 def _score(batches: Iterator[pa.RecordBatch], network: Network, place: int) -> Iterator[pa.RecordBatch]:

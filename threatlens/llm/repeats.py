@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatlens.llm.arrays import RangeHasher, TextSlice, batch_of, mix, text_slices
+from threatlens.llm.arrays import RangeHasher, TextSlice, batch_of, map_batches, mix, text_slices
 from threatlens.operators.common import materialize
 from threatlens.sources.tables import table_path
 
@@ -56,10 +56,10 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     rows without an id neither have nor cause any.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    texts = materialize(docs.mapInArrow(partial(_describe, length=length), _ddl(_TEXTS)))
+    texts = materialize(docs.transform(map_batches, partial(_describe, length=length), _ddl(_TEXTS)))
     firsts = texts.groupBy("text_id").agg(F.min("doc_id").alias("first"))
 
-    anchors = docs.select("text").mapInArrow(partial(_anchors, length=length), _ddl(_ANCHORS))
+    anchors = docs.select("text").transform(map_batches, partial(_anchors, length=length), _ddl(_ANCHORS))
     met = F.count("*").over(Window.partitionBy("anchor", "salt"))
     repeated = materialize(anchors.withColumn("met", met).where("repeated or met > 1").select("anchor", "text_id"))
     common = repeated.groupBy("anchor").count().where(F.col("count") > COMMON_TEXTS).select("anchor", F.lit(True).alias("common"))
@@ -68,8 +68,8 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     wanted = wanted.join(firsts, "text_id").select(F.col("first").alias("doc_id"), "anchors", "common")
     pieces = wanted.join(docs, "doc_id").select("doc_id", "text", "anchors", "common")
-    pieces = pieces.mapInArrow(partial(_pieces, length=length), _ddl(_PIECES))
-    runs = pieces.repartition("route").mapInArrow(partial(_scan_family, length=length), _ddl(_RUNS))
+    pieces = pieces.transform(map_batches, partial(_pieces, length=length), _ddl(_PIECES))
+    runs = pieces.repartition("route").transform(map_batches, partial(_scan_family, length=length), _ddl(_RUNS))
     copies = texts.join(firsts, "text_id").where("doc_id <> first")
     return runs.union(copies.select("doc_id", F.lit(0).cast("long"), F.col("n_bytes") - length + 1))
 
@@ -82,11 +82,14 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     columns of these names; all other columns and all rows stay.
     """
     runs = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("__runs"))
-    joined = docs.drop("removed", "kept").join(runs.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left").drop("__id")
+    docs, runs = docs.drop("removed", "kept"), runs.withColumnRenamed("doc_id", "__id")
+    # Documents with an id are read as in find_repeats, so that Spark shuffles their texts only once.
+    joined = docs.where("doc_id is not null").join(runs, F.col("doc_id") == F.col("__id"), "left").drop("__id")
+    joined = joined.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     fields = [f for f in joined.schema.fields if f.name != "__runs"]
     schema = T.StructType([*fields, T.StructField("removed", T.ArrayType(span)), T.StructField("kept", T.BinaryType())])
-    return joined.mapInArrow(partial(_cut, length=length), schema)
+    return joined.transform(map_batches, partial(_cut, length=length), schema)
 
 
 def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -300,7 +303,7 @@ def _scan_family(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         batch = batch.filter(pc.is_valid(batch.column(4)))
         _, docs, starts, counts = (column.to_numpy() for column in batch.columns[:4])
         sizes = pc.binary_length(batch.column(4)).to_numpy()
-        for text in text_slices(batch.column(4).cast(pa.large_binary()).view(pa.large_string()), 1 << 22):
+        for text in text_slices(batch.column(4).cast(pa.large_binary()).view(pa.large_string()), 1 << 20):
             rows = slice(text.first, text.first + len(text))
             marked = sizes[rows] == 8
             marks = text.data[np.repeat(marked, sizes[rows])].view(np.uint64)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.arrays import batch_of, text_slices
+from threatlens.llm.arrays import batch_of, map_batches, text_slices
 from threatlens.llm.bpe import ByteBpe, TextEncoder, read_rank_file
 from threatlens.sources.tables import table_path
 
@@ -23,7 +23,7 @@ _HISTOGRAM = pa.schema([("n_tokens", pa.int64()), ("n_docs", pa.int64())])
 
 def length_histogram(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """How many documents have each encoded length; null and empty texts have length 0."""
-    counted = docs.select("text").mapInArrow(partial(_count_lengths, rank_file=rank_file), "n_tokens long, n_docs long")
+    counted = docs.select("text").transform(map_batches, partial(_count_lengths, rank_file=rank_file), "n_tokens long, n_docs long")
     return counted.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatlens.llm.arrays import RangeHasher, TextSlice, batch_of, find_words, mix, text_slices
+from threatlens.llm.arrays import RangeHasher, TextSlice, batch_of, find_words, map_batches, mix, text_slices
 from threatlens.sources.tables import table_path
 
 #: Labelled documents that the model is fitted on, at most; they are chosen by a hash of the id.
@@ -134,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("__id"), "toxic")
     chosen = labels.orderBy(F.xxhash64("__id"), "__id").limit(TRAINING_DOCUMENTS)
     rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).where("text is not null").select("text", "toxic")
-    counts = rows.mapInArrow(_count_features, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    counts = rows.transform(map_batches, _count_features, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     counts = counts.where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS).orderBy(F.desc(F.col("toxic") + F.col("other")), "feature").limit(KEPT_FEATURES)
     table = counts.toPandas()
     toxic, number = rows.agg(F.sum("toxic"), F.count("*")).first()
@@ -144,7 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     table = table.sort_values("feature")
     shares = (table["toxic"] + PRIOR * base) / (table["toxic"] + table["other"] + PRIOR)
     model = ToxicityModel(table["feature"].to_numpy(), shares.to_numpy(), base)
-    seen = rows.mapInArrow(partial(_sample_scores, model=model), "score double, words long, toxic int").toPandas()
+    seen = rows.transform(map_batches, partial(_sample_scores, model=model), "score double, words long, toxic int").toPandas()
     _calibrate(model, seen)
     return model
 
@@ -196,7 +196,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kept = docs.drop("toxicity", "passages")
     passage = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("score", T.DoubleType())])
     schema = T.StructType([*kept.schema.fields, T.StructField("toxicity", T.DoubleType()), T.StructField("passages", T.ArrayType(passage))])
-    return kept.mapInArrow(partial(_score_batches, model=model, place=kept.columns.index("text")), schema)
+    return kept.transform(map_batches, partial(_score_batches, model=model, place=kept.columns.index("text")), schema)
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel, place: int) -> Iterator[pa.RecordBatch]:
