@@ -96,6 +96,17 @@ def test_small_batch_gives_one_cluster_per_vector(spark):
     assert len({next(iter(s)) for s in per_vector.values()}) == 3
 
 
+def test_labels_do_not_depend_on_layout(spark):
+    # Made-up rows: the same ones in two orders and partitionings, some repeated.
+    rows = [("f", i, i * 7919 % 101, i % 13, i % 7, i % 5) for i in range(400)]
+    schema = "file_name string, line_no long, classificationHash long, domainHash long, hostnameHash long, pathHash long"
+    one = C.cluster_hashed(spark.createDataFrame(rows, schema).coalesce(1), k=5)
+    other = C.cluster_hashed(spark.createDataFrame(rows[::-1], schema).repartition(7), k=5)
+    assert {r.line_no: r.cluster for r in one.collect()} == {r.line_no: r.cluster for r in other.collect()}
+    single = C.cluster_hashed(spark.createDataFrame(rows[:1], schema))
+    assert [r.cluster for r in single.collect()] == [0]
+
+
 def test_cluster_reports(spark, tables):
     rule_list = [r.rule for r in TB.read_suffix_rules(spark, tables).collect()]
     rows = {(r.file_name, r.line_no): r for r in Q.extract_url_threats(spark, tables).collect()}
@@ -140,7 +151,7 @@ def test_sparse_one_hot_fit(spark, tables):
 
     rows = Q.extract_url_threats(spark, tables)
     indexed = FE.index_categories(rows, ("file_name", "line_no"))
-    labelled = C.cluster_one_hot(indexed, k=20, max_iter=50, max_dense_bytes=0).collect()
+    labelled = C.cluster_one_hot(indexed, k=20, max_iter=50).collect()
     assert len(labelled) == rows.count()
     vectors = {(r.file_name, r.line_no): (r.urlIndex, r.classificationIndex) for r in labelled}
     _check_labels(labelled, vectors)

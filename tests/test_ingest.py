@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import Row
 
 from tests import reference_rules as ref
+from pyspark.sql import functions as F
+
 from threatlens.operators import ingest as I
 from threatlens.sources import tables as TB
 
@@ -198,3 +200,20 @@ def test_message_and_attachment_summaries(spark, tables):
     assert got_bodies == want_bodies
     got_attachments = {k: (v.sha256, v.action, v.source, v.classification) for k, v in attachments.items()}
     assert got_attachments == want_attachments
+
+
+def test_text_after_a_value_and_huge_times_are_rejected(spark):
+    # Made-up lines: good ones, and ones that a lenient parser would accept or fail on.
+    lines = {
+        '{"data":{"url":"a"}}': None,
+        '{"data":{"url":"a"}} junk': "bad_json",
+        '{"data":{}}, {"data":{}}': "bad_json",
+        '"{\\"data\\":{}}"': None,
+        '"{\\"data\\":{}}" junk': "bad_json",
+        '{"data":{},"data":{}}': "bad_json",
+        '{"timestamp":99999999999999999,"data":{}}': "bad_timestamp",
+        '{"timestamp":1476500000000,"data":{}}': None,
+    }
+    feed = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {r.line_no: r.reason for r in I.decoded_feed(feed).select("line_no", F.col("ev.reason").alias("reason")).collect()}
+    assert [got[n] for n in range(len(lines))] == list(lines.values())

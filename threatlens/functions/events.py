@@ -20,6 +20,8 @@ HEADER_KEYS = ("type", "uuid", "host", "timestamp", "data")
 
 # ISO-8601 date-time with a literal 'T', optional seconds and fraction, optional zone.
 _ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?\z"
+# Milliseconds of the years 0001 to 9999, which a timestamp can hold.
+_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -36,6 +38,22 @@ def _field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+# Closes the list in parse_strictly; no input text holds this value.
+_END = "\x1e~end~"
+
+
+def parse_strictly(text: Column) -> Column:
+    """The VARIANT of a JSON text that holds one value and nothing after it, else null.
+
+    Spark's parser stops after the first value.  Inside a list, whatever follows
+    either breaks the list or adds an item to it.  Objects with a repeated key are refused.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END.replace("\x1e", "\\u001e") + '"]')))
+    items = F.try_variant_get(listed, "$", "array<variant>")
+    end = F.try_variant_get(F.try_element_at(items, F.lit(2)), "$", "string")
+    return F.when((F.size(items) == 2) & (end == F.lit(_END)), F.try_element_at(items, F.lit(1)))
+
+
 def strip_outer_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
@@ -43,7 +61,7 @@ def strip_outer_space(text: Column) -> Column:
 def unwrap_json_string(text: Column) -> Column:
     """Struct(wrapped, repaired): the content of a JSON string value, else the text unchanged."""
     t = strip_outer_space(text)
-    parsed = F.try_parse_json(t)
+    parsed = parse_strictly(t)
     wrapped = t.startswith('"') & parsed.isNotNull()
     return F.struct(
         F.coalesce(wrapped, F.lit(False)).alias("wrapped"),
@@ -78,7 +96,8 @@ def _event_time(v: Column) -> tuple[Column, Column]:
     ).otherwise(text)
     zoned = F.when(full.rlike(r"(Z|[+-]\d{2}:?\d{2})\z"), full).otherwise(F.concat(full, F.lit("Z")))
     from_text = F.when(text.rlike(_ISO_TS), zoned.try_cast("timestamp"))
-    from_millis = F.timestamp_millis(F.try_variant_get(raw, "$", "bigint"))
+    millis = F.try_variant_get(raw, "$", "bigint")
+    from_millis = F.timestamp_millis(F.when(millis.between(*_MILLIS_RANGE), millis))
     ts = F.when(kind == "STRING", from_text).when(_is_number(kind), from_millis)
     ok = kind.isNull() | (kind == "VOID") | ts.isNotNull()
     return ts, ok
@@ -86,7 +105,7 @@ def _event_time(v: Column) -> tuple[Column, Column]:
 
 def unwrap_once(t: Column, parsed: Column) -> Column:
     """The event variant of trimmed text ``t`` whose parse is ``parsed``: a JSON string is parsed once more."""
-    return F.when(is_wrapped(t, parsed), F.try_parse_json(F.variant_get(parsed, "$", "string"))).otherwise(parsed)
+    return F.when(is_wrapped(t, parsed), parse_strictly(F.variant_get(parsed, "$", "string"))).otherwise(parsed)
 
 
 def is_wrapped(t: Column, parsed: Column) -> Column:
@@ -106,7 +125,7 @@ def unwrap_variant_once(v: Column) -> Column:
     is again not an object, so the event is rejected either way.  This avoids
     computing the type of large member events.
     """
-    return F.when(_is_object(v), v).otherwise(F.try_parse_json(F.try_variant_get(v, "$", "string")))
+    return F.when(_is_object(v), v).otherwise(parse_strictly(F.try_variant_get(v, "$", "string")))
 
 
 def decode_parsed_event(t: Column, v: Column, keys: Column | None = None) -> Column:

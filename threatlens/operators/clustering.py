@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,24 +23,6 @@ DEFAULT_K = 20
 BATCH_MAX_ITER = 20
 STREAM_MAX_ITER = 25
 DEFAULT_SEED = 20161015
-# Spark ML keeps k dense centres of the feature size and broadcasts them every
-# iteration; above this many bytes one-hot features use the sparse Lloyd fit.
-MAX_DENSE_CENTRE_BYTES = 64 << 20
-# k-means rereads its input once per iteration; below this many rows per
-# partition the per-task overhead outweighs the work of a partition.
-ROWS_PER_PARTITION = 200_000
-
-
-def right_size(df: DataFrame, rows: int) -> DataFrame:
-    """Coalesce ``df`` so each partition holds about ROWS_PER_PARTITION rows (never more partitions).
-
-    Large inputs keep their partitioning; small ones (a stream micro-batch, a
-    test table) stop paying scheduling overhead on every iteration.
-    """
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    if wanted < df.rdd.getNumPartitions():
-        return df.coalesce(wanted)
-    return df
 
 
 def fit_kmeans(
@@ -50,9 +31,13 @@ def fit_kmeans(
     max_iter: int = BATCH_MAX_ITER,
     seed: int = DEFAULT_SEED,
     features_col: str = "features",
+    weight_col: str | None = None,
 ) -> KMeansModel:
-    """Fit Euclidean k-means; repeated rows add weight."""
-    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol=features_col, predictionCol="cluster").fit(features)
+    """Fit Euclidean k-means; repeated rows add weight, and so does ``weight_col``."""
+    weight = {"weightCol": weight_col} if weight_col else {}
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, solver="row", featuresCol=features_col, predictionCol="cluster", **weight)
+    return kmeans.fit(features)
 
 
 def cluster_hashed(
@@ -60,81 +45,34 @@ def cluster_hashed(
 ) -> DataFrame:
     """Fit k-means on the four hashes of ``hashed`` and add ``cluster`` to every row.
 
-    The feature table is persisted for the fit (every iteration rereads it) and
-    released by the caller through ``DataFrame.unpersist`` on the returned frame's
-    source when no longer needed.
+    The fit sees each distinct vector once, with its number of rows as weight,
+    in partitions and an order that depend only on the vectors.  So equal rows
+    give equal clusters, however they were stored.  Without any rows there is
+    nothing to fit and ``cluster`` is null.
     """
-    hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
-    few = few_distinct_vectors(hashed, k)
-    if few is not None:
-        return assign_fixed_centres(hashed, few)
-    vectors = hashed_vectors(right_size(hashed, hashed.count()))
-    model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed)
-    labelled = model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
+    partitions = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = hashed.groupBy(*FEATURE_ORDER).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    points = points.repartition(partitions, *FEATURE_ORDER).sortWithinPartitions(*FEATURE_ORDER)
+    vectors = hashed_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
+    if vectors.isEmpty():
+        return hashed.withColumn("cluster", F.lit(None).cast("int"))
+    model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed, weight_col="weight")
+    vectors.unpersist()
+    labelled = model.transform(hashed_vectors(hashed)).withColumn("cluster", F.col("cluster").cast("int"))
     return labelled.drop("features")
 
 
-def few_distinct_vectors(hashed: DataFrame, k: int) -> list[tuple[int, ...]] | None:
-    """The distinct hash vectors when there are at most ``k`` of them, else None.
-
-    With no more distinct points than clusters, every distinct point as its own
-    centre is an exact k-means solution (cost 0); the iterative fit is skipped.
-    At most k + 1 rows reach the driver.
-    """
-    rows = hashed.select(*FEATURE_ORDER).distinct().limit(k + 1).collect()
-    if len(rows) > k:
-        return None
-    return sorted(tuple(int(r[c]) for c in FEATURE_ORDER) for r in rows)
-
-
-def one_hot_vectors(encoded_index: DataFrame) -> DataFrame:
-    """Sparse one-hot features from urlIndex and classificationIndex; a category of one value is left out."""
-    sizes = encoded_index.agg(F.max("urlIndex").alias("u"), F.max("classificationIndex").alias("c")).first()
-    inputs = []
-    if sizes["c"] is not None and sizes["c"] >= 1:
-        inputs.append(("classificationIndex", "classificationVec"))
-    if sizes["u"] is not None and sizes["u"] >= 1:
-        inputs.append(("urlIndex", "urlVec"))
-    if not inputs:
-        return encoded_index.withColumn("features", F.lit(None))
-    encoder = OneHotEncoder(
-        inputCols=[i for i, _ in inputs], outputCols=[o for _, o in inputs], dropLast=True
-    )
-    encoded = encoder.fit(encoded_index).transform(encoded_index)
-    assembled = VectorAssembler(inputCols=[o for _, o in inputs], outputCol="features").transform(encoded)
-    return assembled.drop(*[o for _, o in inputs])
-
-
 def cluster_one_hot(
-    indexed: DataFrame,
-    k: int = DEFAULT_K,
-    max_iter: int = BATCH_MAX_ITER,
-    seed: int = DEFAULT_SEED,
-    max_dense_bytes: int = MAX_DENSE_CENTRE_BYTES,
+    indexed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER
 ) -> DataFrame:
     """Fit k-means on one-hot URL and classification features; add ``cluster``.
 
-    Small vocabularies use Spark ML's k-means (dense centres, broadcast each
-    iteration).  When k dense centres would exceed ``max_dense_bytes`` the
-    exact sparse Lloyd fit runs instead, whose state never leaves the cluster.
+    The fit keeps its centres sparse and distributed, so it works alike for any
+    number of distinct URLs.
     """
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = indexed.agg(F.max("urlIndex").alias("u"), F.max("classificationIndex").alias("c")).first()
-    url_size, class_size = int(sizes["u"] or 0), int(sizes["c"] or 0)
-    if k * (url_size + class_size) * 8 > max_dense_bytes:
-        labels = fit_sparse_one_hot(indexed, url_size, class_size, k, max_iter, seed)
-        return indexed.join(labels, ["urlIndex", "classificationIndex"])
-    pairs = indexed.select("urlIndex", "classificationIndex").distinct().limit(k + 1).collect()
-    if len(pairs) <= k:
-        # Each distinct (url, classification) is its own centre: an exact solution.
-        numbering = {(r["urlIndex"], r["classificationIndex"]): i for i, r in enumerate(sorted(pairs, key=tuple))}
-        cluster = F.lit(None).cast("int")
-        for (u, c), i in numbering.items():
-            cluster = F.when((F.col("urlIndex") == u) & (F.col("classificationIndex") == c), F.lit(i)).otherwise(cluster)
-        return indexed.withColumn("cluster", cluster)
-    vectors = right_size(one_hot_vectors(indexed), indexed.count()).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed)
-    return model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int")).drop("features")
+    labels = fit_sparse_one_hot(indexed, int(sizes["u"] or 0), int(sizes["c"] or 0), k, max_iter)
+    return indexed.join(labels, ["urlIndex", "classificationIndex"])
 
 
 # ---------------------------------------------------------------- fixed centres

@@ -43,7 +43,7 @@ class SuffixRules:
             .otherwise(F.lit("exact"))
         )
         base = F.regexp_replace(rule, r"^(!|\*\.)", "")
-        parsed = rules.select(F.lower(base).alias("suffix"), kind.alias("kind"))
+        parsed = rules.select(base.alias("suffix"), kind.alias("kind"))
         stats = parsed.agg(
             F.max(F.size(F.split(F.col("suffix"), r"\."))).alias("depth"),
             F.count(F.lit(1)).alias("rules"),

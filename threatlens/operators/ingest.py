@@ -49,7 +49,7 @@ def _decode_text(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add struct column ``out`` decoding the JSON event text in column ``text``."""
     return (
         df.withColumn("__t", E.strip_outer_space(F.col(text)))
-        .withColumn("__v0", F.try_parse_json(F.col("__t")))
+        .withColumn("__v0", E.parse_strictly(F.col("__t")))
         .withColumns(
             {
                 "__inner": E.inner_text(F.col("__t"), F.col("__v0")),
@@ -133,7 +133,7 @@ def decode_events_strict(feed: DataFrame) -> DataFrame:
 def unwrapped_records(wire: DataFrame) -> DataFrame:
     """Bus records with ``event`` (payload text) and ``env_reason`` (null when the envelope is good)."""
     df = wire.withColumn("__vs", F.col("value").cast("string"))
-    df = df.withColumn("__env", F.when(F.is_valid_utf8(F.col("__vs")), F.try_parse_json(F.col("__vs"))))
+    df = df.withColumn("__env", F.when(F.is_valid_utf8(F.col("__vs")), E.parse_strictly(F.col("__vs"))))
     df = df.withColumn("__pl", F.try_variant_get(F.col("__env"), "$.payload", "variant"))
     df = df.withColumn(
         "__p", F.when(F.schema_of_variant(F.col("__pl")) == "STRING", F.variant_get(F.col("__pl"), "$", "string"))
@@ -164,7 +164,7 @@ def unwrap_envelopes(wire: DataFrame) -> DataFrame:
 def parse_payloads(wire: DataFrame) -> DataFrame:
     """Schema-free JSON documents of the monitored topics (a string payload stays a string)."""
     df = unwrapped_records(wire.where(F.col("topic").isin(*MONITORED_TOPICS)))
-    df = df.withColumn("__doc", F.try_parse_json(F.col("event")))
+    df = df.withColumn("__doc", E.parse_strictly(F.col("event")))
     ok = F.col("__doc").isNotNull()
     doc_type = F.when(
         F.schema_of_variant(F.try_variant_get(F.col("__doc"), "$.type", "variant")) == "STRING",
@@ -355,7 +355,8 @@ def decode_message_bodies(wire: DataFrame) -> DataFrame:
     d = F.col("ev.data_v")
 
     def length_of(path: str) -> Column:
-        return F.coalesce(F.size(F.try_variant_get(d, path, "array<variant>")), F.lit(0))
+        items = F.try_variant_get(d, path, "array<variant>")
+        return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items))
 
     parts = F.try_variant_get(d, "$.messageParts", "array<variant>")
     no_charset = F.size(F.filter(parts, lambda p: F.try_variant_get(p, "$.charset", "variant").isNull()))
@@ -366,7 +367,7 @@ def decode_message_bodies(wire: DataFrame) -> DataFrame:
         length_of("$.messageParts").alias("parts"),
         length_of("$.hashedRecipients").alias("recipients"),
         length_of("$.badUrls").alias("bad_urls"),
-        F.coalesce(no_charset, F.lit(0)).alias("parts_no_charset"),
+        F.when(parts.isNull(), F.lit(0)).otherwise(no_charset).alias("parts_no_charset"),
     )
 
 

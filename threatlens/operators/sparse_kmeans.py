@@ -72,13 +72,13 @@ def _assign(points: DataFrame, class_maps: DataFrame, url_maps: DataFrame, norms
 
 
 def fit_sparse_one_hot(
-    indexed: DataFrame, url_size: int, class_size: int, k: int, max_iter: int, seed: int
+    indexed: DataFrame, url_size: int, class_size: int, k: int, max_iter: int
 ) -> DataFrame:
     """Cluster (urlIndex, classificationIndex) rows; returns (urlIndex, classificationIndex, cluster) per distinct pair.
 
     ``url_size`` and ``class_size`` are the one-hot vector sizes: indexes at or
-    above them are the all-zero last category.  Initial centres are k distinct
-    points chosen by a seeded hash; iterations stop when no point moves.
+    above them are the all-zero last category.  Initial centres are the k
+    heaviest distinct points; iterations stop when no point moves.
     """
     points = indexed.groupBy("urlIndex", "classificationIndex").agg(F.count(F.lit(1)).alias("w"))
     points = materialize(
@@ -90,12 +90,14 @@ def fit_sparse_one_hot(
             (F.col("classificationIndex") < class_size).alias("ch"),
         )
     )
-    # k seeded distinct points as the first centres (at most k rows reach the driver).
-    seeds = points.orderBy(F.xxhash64("u", "c", F.lit(seed)), "u", "c").limit(k).collect()
+    # The points that save most as centres come first (at most k rows reach the driver).
+    seeds = points.orderBy(F.desc("w"), "u", "c").limit(k).collect()
     init = points.sparkSession.createDataFrame(
         [(r["u"], r["c"], 1, r["uh"], r["ch"], j) for j, r in enumerate(seeds)],
         "u long, c long, w long, uh boolean, ch boolean, cluster int",
     )
+    if not seeds:
+        return indexed.select("urlIndex", "classificationIndex", F.lit(None).cast("int").alias("cluster"))
     assigned = materialize(_assign(points, _class_maps(init), _url_maps(init), _norms(init)))
     for _ in range(max_iter - 1):
         moved = materialize(_assign(points, _class_maps(assigned), _url_maps(assigned), _norms(assigned)))

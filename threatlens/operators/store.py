@@ -36,8 +36,9 @@ def created_at(ts=None) -> F.Column:
 
 def stamp(ts: F.Column, day: bool = False) -> F.Column:
     """UTC wall time of ``ts`` as text, to the second or to the day, whatever the session zone."""
-    utc = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(utc, "yyyy-MM-dd" if day else "yyyy-MM-dd'T'HH:mm:ss")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts).cast("decimal(18,6)"))
+    return F.date_format(utc, "yyyy-MM-dd") if day else F.replace(utc.cast("string"), F.lit(" "), F.lit("T"))
 
 
 def latest_per_id(docs: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -58,10 +59,9 @@ class ThreatStore:
         return f"{self.path}/{GENERATION}={generation}"
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        """True once the starting documents are complete; a half-written start does not count."""
+        marker, fs = self._fs_path(f"{self._generation_path(0)}/_SUCCESS")
+        return fs.exists(marker)
 
     def initialize(self, docs: DataFrame) -> None:
         """Write the starting documents as generation 0 (ids are unique there)."""
@@ -119,13 +119,13 @@ class ThreatStore:
 
 
 def write_to_index(docs: DataFrame, resource: str = "url_message/url_message", **options: str) -> None:
-    """Upsert documents into a search index through its Spark connector, id as document key.
+    """Write documents to a search index, replacing those of equal id, through its Spark connector, id as document key.
 
     Needs the index connector on the classpath; the offline store above is the
     tested path.
     """
     writer = docs.select(*STORE_COLUMNS).write.format("org.elasticsearch.spark.sql")
-    writer = writer.option("es.mapping.id", "id").option("es.write.operation", "upsert")
+    writer = writer.option("es.mapping.id", "id").option("es.write.operation", "index")
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.mode("append").save(resource)

@@ -137,8 +137,10 @@ def read_feed_files(spark: SparkSession, base: str) -> DataFrame:
         F.when(F.col("ev.ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         *FEED_KEY,
         *I.event_columns(),
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("raw"),
-        "reason",
+        F.lit("feed").alias("source"),
+        F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string")).alias("ref"),
+        F.when(~F.col("ev.ok"), F.col("line")).alias("raw"),
+        F.col("ev.reason").alias("reason"),
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/events")
     typed = spark.read.parquet(f"{out}/events").where(F.col("status") == "accepted")
