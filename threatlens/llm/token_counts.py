@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threatlens.llm.arrays import batch_of, map_batches, text_slices
 from threatlens.llm.bpe import ByteBpe, TextEncoder, read_rank_file
+from threatlens.operators.common import materialize
 from threatlens.sources.tables import table_path
 
 #: Neighbouring lengths that are summed up together first.
@@ -80,4 +81,4 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 def token_totals(spark, folder: str, rank_path: str | None = None) -> DataFrame:
     """Totals for every context limit over all ``documents``."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    return context_totals(length_histogram(docs, read_rank_file(rank_path)))
+    return context_totals(materialize(length_histogram(docs, read_rank_file(rank_path))))
