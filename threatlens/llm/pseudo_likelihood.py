@@ -32,6 +32,8 @@ EMBEDDING, HIDDEN = 12, 64
 ROUNDS, RATE, BATCH = 4, 0.05, 4096
 #: Texts are cut into chunks of whole documents of about this size when their windows are counted.
 COUNTED_BYTES = 2 << 20
+#: Distinct windows that a task holds at once.
+HELD_WINDOWS = 1 << 21
 #: Parts that the windows are trained in side by side.
 PARTS = 24
 
@@ -110,9 +112,25 @@ def train(network: Network, windows: np.ndarray, numbers: np.ndarray, seed: int)
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count in the task first, as the same windows come again and again."""
+    held, numbers, waiting = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), []
     for batch in batches:
         for text in text_slices(batch.column(0), COUNTED_BYTES):
-            yield batch_of(_WINDOWS, *np.unique(text_windows(text), return_counts=True))
+            waiting.append(np.unique(text_windows(text), return_counts=True))
+            if sum(len(w) for w, _ in waiting) > HELD_WINDOWS // 2:
+                held, numbers, waiting = *_merge([(held, numbers), *waiting]), []
+            if len(held) > HELD_WINDOWS:
+                yield batch_of(_WINDOWS, held, numbers)
+                held, numbers = held[:0], numbers[:0]
+    yield batch_of(_WINDOWS, *_merge([(held, numbers), *waiting]))
+
+
+def _merge(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    windows, numbers = (np.concatenate(c) for c in zip(*counts, strict=True))
+    order = np.argsort(windows, kind="stable")
+    windows, numbers = windows[order], numbers[order]
+    first = np.flatnonzero(np.append(True, windows[1:] != windows[:-1])[: len(windows)])
+    return windows[first], np.add.reduceat(numbers, first) if len(first) else numbers
 
 
 def _pack(network: Network) -> bytes:
@@ -174,7 +192,12 @@ def _score(batches: Iterator[pa.RecordBatch], network: Network, place: int) -> I
             found = np.empty(len(windows), dtype=np.float32)
             found[old] = values[at[old]]
             found[~old] = log_probabilities(network, windows[~old])
-            known, values = windows, found
+            if len(known) > HELD_WINDOWS:
+                known, values = windows, found
+            else:
+                known, values = np.concatenate([known, windows[~old]]), np.concatenate([values, found[~old]])
+                order = np.argsort(known, kind="stable")
+                known, values = known[order], values[order]
             sums = np.concatenate([[0.0], np.cumsum(found[codes], dtype=np.float64)])
             totals, sizes = np.diff(sums[text.offsets]), np.diff(text.offsets)
             means = pa.array(totals / np.maximum(sizes, 1), mask=sizes == 0)
