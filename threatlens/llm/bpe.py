@@ -33,7 +33,7 @@ PATTERN = (
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 19
 #: Positions of pieces that are merged side by side.
 POSITIONS_AT_ONCE = 1 << 17
 
@@ -46,12 +46,16 @@ def read_rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class ByteBpe:
     """A vocabulary of byte strings with merge ranks, as read from a rank file."""
 
     def __init__(self, rank_file: bytes) -> None:
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = read_ranks(rank_file)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {}
         for token, rank in self.ranks.items():
@@ -225,7 +229,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], rank_file: bytes, place:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], rank_file: bytes, place: int, name: str) -> Iterator[pa.RecordBatch]:
-    tokens = {rank: token for token, rank in ByteBpe(rank_file).ranks.items()}
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
     table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
     data = np.frombuffer(b"".join(table), dtype=np.uint8)
     lengths = np.array([len(t) for t in table], dtype=np.int64)
