@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import Row
@@ -217,3 +218,20 @@ def test_text_after_a_value_and_huge_times_are_rejected(spark):
     feed = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "file_name string, line_no long, line string")
     got = {r.line_no: r.reason for r in I.decoded_feed(feed).select("line_no", F.col("ev.reason").alias("reason")).collect()}
     assert [got[n] for n in range(len(lines))] == list(lines.values())
+
+
+def test_rejects_by_file_names_what_to_mend(spark):
+    # Made-up feed lines, one for each fault.
+    good = '{"type":"t","uuid":"u","host":"h","timestamp":null,"data":{"url":"a","classification":["phish"]}}'
+    lines = {
+        good: None, " ": "blank", '"  "': "blank", "{": "bad_json", "[]": "bad_event",
+        good.replace("null", '"soon"'): "bad_timestamp",
+        '{"type":"t","uuid":"u","host":"h","timestamp":"soon","data":3}': "bad_event",
+        '{"type":"t","uuid":"u","host":"h","timestamp":null,"data":null}': "no_url",
+        good.replace('"a"', "null"): "no_url", good.replace('["phish"]', "[]"): "no_classification",
+    }
+    feed = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
+    want = Counter(v for v in lines.values() if v)
+    got = I.rejects_by_file(feed).collect()
+    assert {r.reason: r.rejected for r in got} == want
+    assert all(r.lines == len(lines) and r.share == r.rejected / len(lines) for r in got)

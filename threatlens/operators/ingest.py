@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions import events as E
-from threatlens.operators.common import keep_rows
+from threatlens.operators.common import keep_rows, materialize
 from threatlens.sources.tables import (
     ATTACHMENT_TOPIC,
     JOINED_TOPIC,
@@ -208,9 +208,12 @@ def _member_type(m: Column) -> Column:
     return F.try_variant_get(m, "$.type", "string")
 
 
-def _last_member_event(members: Column, kind: str) -> Column:
-    chosen = F.try_element_at(F.filter(members, lambda m: _member_type(m) == kind), F.lit(-1))
-    return F.try_variant_get(chosen, "$.event", "variant")
+def _last_member(members: Column, kind: str) -> Column:
+    return F.try_element_at(F.filter(members, lambda m: _member_type(m) == kind), F.lit(-1))
+
+
+def _member_event(member: str) -> Column:
+    return E.unwrap_variant_once(F.try_variant_get(F.col(member), "$.event", "variant"))
 
 
 def split_records(wire: DataFrame) -> DataFrame:
@@ -231,18 +234,23 @@ def split_records(wire: DataFrame) -> DataFrame:
     df = df.withColumns(
         {
             "__typed": F.coalesce(typed, F.lit(False)),
-            "__has_u": F.exists(F.col("__members"), lambda m: _member_type(m) == URL_TOPIC),
-            "__has_m": F.exists(F.col("__members"), lambda m: _member_type(m) == MESSAGE_TOPIC),
-            "__uv": E.unwrap_variant_once(_last_member_event(F.col("__members"), URL_TOPIC)),
-            "__mv": E.unwrap_variant_once(_last_member_event(F.col("__members"), MESSAGE_TOPIC)),
+            "__um": _last_member(F.col("__members"), URL_TOPIC),
+            "__mm": _last_member(F.col("__members"), MESSAGE_TOPIC),
+        }
+    )
+    df = df.withColumns(
+        {
+            "__has_u": F.col("__um").isNotNull(),
+            "__has_m": F.col("__mm").isNotNull(),
+            "__uv": _member_event("__um"),
+            "__mv": _member_event("__mm"),
         }
     )
-    df = df.withColumns({"__ut": F.to_json(F.col("__uv")), "__mt": F.to_json(F.col("__mv"))})
     present = F.lit("x")
     df = df.withColumns(
         {
-            side: F.when(F.col(has), E.decode_parsed_event(present, F.col(event), F.json_object_keys(F.col(text))))
-            for side, event, text, has in (("ue", "__uv", "__ut", "__has_u"), ("me", "__mv", "__mt", "__has_m"))
+            side: F.when(F.col(has), E.decode_parsed_event(present, F.col(event)))
+            for side, event, has in (("ue", "__uv", "__has_u"), ("me", "__mv", "__has_m"))
         }
     )
     side_bad = (F.col("__has_u") & ~F.col("ue.ok")) | (F.col("__has_m") & ~F.col("me.ok"))
@@ -253,7 +261,7 @@ def split_records(wire: DataFrame) -> DataFrame:
         .when(side_bad, F.lit("bad_member_event"))
     )
     df = df.withColumn("split_reason", split_reason)
-    return df.drop("__members", "__typed")
+    return df.drop("__members", "__typed", "__um", "__mm")
 
 
 def split_joined_events(wire: DataFrame) -> DataFrame:
@@ -261,14 +269,14 @@ def split_joined_events(wire: DataFrame) -> DataFrame:
     df = split_records(wire)
     ok = F.col("split_reason").isNull()
 
-    def side(text: str, present: str) -> Column:
-        return F.when(ok & F.col(present), F.col(text))
+    def side(event: str, present: str) -> Column:
+        return F.when(ok & F.col(present), F.to_json(F.col(event)))
 
     return df.select(
         *RECORD_KEY,
         ok.alias("ok"),
-        side("__ut", "__has_u").alias("url_event"),
-        side("__mt", "__has_m").alias("message_event"),
+        side("__uv", "__has_u").alias("url_event"),
+        side("__mv", "__has_m").alias("message_event"),
     )
 
 
@@ -293,7 +301,7 @@ def joined_message_records(wire: DataFrame) -> DataFrame:
         .when(F.col("u.reason").isNotNull(), F.col("u.reason"))
         .when(F.col("m.reason").isNotNull(), F.col("m.reason"))
     )
-    return df.withColumn("reason", reason).drop("__url_side", "__msg_side", "__uv", "__mv", "__ut", "__mt")
+    return df.withColumn("reason", reason).drop("__url_side", "__msg_side", "__uv", "__mv")
 
 
 def extract_url_messages(wire: DataFrame, keep_time: bool = False) -> DataFrame:
@@ -346,27 +354,74 @@ def reject_reason_counts(feed: DataFrame, wire: DataFrame) -> DataFrame:
     )
 
 
+# Reject codes by what a feed producer has to mend.
+_PRODUCER_FAULTS = {
+    "empty": "blank",
+    "bad_json": "bad_json",
+    "bad_timestamp": "bad_timestamp",
+    "no_data": "no_url",
+    "null_url": "no_url",
+    "bad_url": "no_url",
+    "bad_classification": "no_classification",
+}
+
+
+def rejects_by_file(feed: DataFrame) -> DataFrame:
+    """Rejected lines per feed file and producer fault, with their share of the file's lines."""
+    content = E.strip_outer_space(E.unwrap_json_string(E.strip_outer_space(F.col("line"))).getField("repaired"))
+    fault = F.lit("bad_event")
+    for code, name in _PRODUCER_FAULTS.items():
+        fault = F.when(F.col("reason") == code, F.lit(name)).otherwise(fault)
+    # A JSON string with nothing in it is as blank as an empty line.
+    fault = F.when((F.col("reason") == "bad_json") & (content == ""), F.lit("blank")).otherwise(fault)
+    lines = decoded_feed(feed).select("file_name", F.when(F.col("reason").isNotNull(), fault).alias("reason"))
+    counts = materialize(lines.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("rejected")))
+    totals = counts.groupBy("file_name").agg(F.sum("rejected").alias("lines"))
+    return counts.where(F.col("reason").isNotNull()).join(totals, "file_name").select(
+        "file_name", "reason", "rejected", "lines", (F.col("rejected") / F.col("lines")).cast("double").alias("share")
+    )
+
+
 # ---------------------------------------------------------------- other topics
 
 
-def decode_message_bodies(wire: DataFrame) -> DataFrame:
-    """Summary of each accepted Message-topic event: id, size and list lengths."""
-    df = keep_rows(decoded_records(wire.where(F.col("topic") == MESSAGE_TOPIC)), F.col("reason").isNull())
+def _message_events(wire: DataFrame) -> DataFrame:
+    return keep_rows(decoded_records(wire.where(F.col("topic") == MESSAGE_TOPIC)), F.col("reason").isNull())
+
+
+def _list_length(body: Column, path: str) -> Column:
+    items = F.try_variant_get(body, path, "array<variant>")
+    return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items))
+
+
+def message_urls(wire: DataFrame) -> DataFrame:
+    """The distinct bad URLs that each accepted Message-topic event carries, one row each."""
     d = F.col("ev.data_v")
+    items = F.try_variant_get(d, "$.badUrls", "array<variant>")
+    texts = F.transform(
+        F.filter(items, lambda i: F.schema_of_variant(i) == "STRING"), lambda i: F.variant_get(i, "$", "string")
+    )
+    return _message_events(wire).select(
+        *RECORD_KEY,
+        F.explode(F.array_distinct(texts)).alias("url"),
+        F.try_variant_get(d, "$.originalMessageId", "string").alias("messageId"),
+        _list_length(d, "$.hashedRecipients").alias("recipients"),
+    )
 
-    def length_of(path: str) -> Column:
-        items = F.try_variant_get(d, path, "array<variant>")
-        return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items))
 
+def decode_message_bodies(wire: DataFrame) -> DataFrame:
+    """Summary of each accepted Message-topic event: id, size and list lengths."""
+    df = _message_events(wire)
+    d = F.col("ev.data_v")
     parts = F.try_variant_get(d, "$.messageParts", "array<variant>")
     no_charset = F.size(F.filter(parts, lambda p: F.try_variant_get(p, "$.charset", "variant").isNull()))
     return df.select(
         *RECORD_KEY,
         F.try_variant_get(d, "$.originalMessageId", "string").alias("originalMessageId"),
         F.try_variant_get(d, "$.messageSize", "bigint").alias("messageSize"),
-        length_of("$.messageParts").alias("parts"),
-        length_of("$.hashedRecipients").alias("recipients"),
-        length_of("$.badUrls").alias("bad_urls"),
+        _list_length(d, "$.messageParts").alias("parts"),
+        _list_length(d, "$.hashedRecipients").alias("recipients"),
+        _list_length(d, "$.badUrls").alias("bad_urls"),
         F.when(parts.isNull(), F.lit(0)).otherwise(no_charset).alias("parts_no_charset"),
     )
 
