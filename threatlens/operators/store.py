@@ -8,12 +8,13 @@ each id to its document from the highest generation, one shuffle on ``id``.
 Writes are idempotent: an upsert replaces its own generation folder, so a batch
 replayed after a failure rewrites the same documents instead of adding copies.
 
-``compact`` writes the resolved documents up to the newest generation as a
-snapshot beside the table (``<path>.snapshots/upto=<g>``).  Reads then start
-from the newest complete snapshot (one with Spark's success marker) and resolve
-only the generations written after it, so read cost follows the recent history
-rather than the whole of it.  Nothing is deleted; older generations stay as the
-record of what was written.
+``compact`` merges recent generations with each other, not with the whole store:
+after every tenth generation the last ten become one table, after every hundredth
+the last hundred, and so on.  A document is so rewritten once per power of ten,
+and reads open few tables.  Merged tables lie beside the store
+(``<path>.merged/range=<first>to<last>``); the starting documents are never
+rewritten.  Only complete tables count (those with Spark's success marker), and
+nothing is deleted.
 
 In production the same documents can go to a search index with the id as
 document key (see ``write_to_index``); this table is the offline equivalent.
@@ -72,6 +73,10 @@ class ThreatStore:
         if generation < 1:
             raise ValueError("upsert generations start at 1; 0 holds the initial documents")
         self._write(latest_per_id(docs, order_cols), generation)
+        # A replayed batch also replaces what it wrote into merged tables, the narrowest first.
+        for first, last in self._merged():
+            if first <= generation <= last:
+                self._merge(first, last)
 
     def _write(self, docs: DataFrame, generation: int) -> None:
         docs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(self._generation_path(generation))
@@ -82,40 +87,71 @@ class ThreatStore:
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
-    def snapshot_root(self) -> str:
-        return f"{self.path}.snapshots"
-
-    def latest_snapshot(self) -> int | None:
-        """The newest snapshot generation whose write completed, if any."""
-        root, fs = self._fs_path(self.snapshot_root)
-        if not fs.exists(root):
-            return None
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(self._fs_path(f"{self.snapshot_root}/{name}/_SUCCESS")[0]):
-                done.append(int(name.split("=", 1)[1]))
-        return max(done) if done else None
+    def merged_root(self) -> str:
+        return f"{self.path}.merged"
+
+    def _range_path(self, first: int, last: int) -> str:
+        return self._generation_path(first) if first == last else f"{self.merged_root}/range={first}to{last}"
+
+    def _complete(self, root: str, prefix: str) -> list[str]:
+        folder, fs = self._fs_path(root)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        found = [n for n in names if n.startswith(prefix) and fs.exists(self._fs_path(f"{root}/{n}/_SUCCESS")[0])]
+        return [n.removeprefix(prefix) for n in found]
+
+    def _merged(self) -> list[tuple[int, int]]:
+        ranges = [name.split("to") for name in self._complete(self.merged_root, "range=")]
+        return sorted(((int(first), int(last)) for first, last in ranges), key=lambda r: r[1] - r[0])
+
+    def _singles(self) -> list[tuple[int, int]]:
+        return [(int(g), int(g)) for g in self._complete(self.path, f"{GENERATION}=")]
+
+    def parts(self) -> list[tuple[int, int]]:
+        """The (first, last) generations of the tables that a read opens, newest first."""
+        return _cover(self._singles() + self._merged())
+
+    def newest(self) -> int:
+        return self.parts()[0][1]
+
+    def _resolve(self, parts: list[tuple[int, int]]) -> DataFrame:
+        """The documents of ``parts``, each id from its highest generation."""
+        single = [self._range_path(*p) for p in parts if p[0] == p[1]]
+        merged = [self._range_path(*p) for p in parts if p[0] != p[1]]
+        tables = []
+        if single:
+            tables.append(self.spark.read.option("basePath", self.path).parquet(*single))
+        if merged:
+            table = self.spark.read.option("basePath", self.merged_root).parquet(*merged)
+            tables.append(table.withColumn(GENERATION, F.substring_index("range", "to", -1).cast("int")).drop("range"))
+        docs = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+        doc = F.struct(*STORE_COLUMNS)
+        return docs.groupBy("id").agg(F.max_by(doc, F.col(GENERATION)).alias("__doc")).select("__doc.*")
 
     def read(self) -> DataFrame:
         """The current documents: each id from its highest generation."""
-        generations = self.spark.read.parquet(self.path)
-        snapshot = self.latest_snapshot()
-        if snapshot is not None:
-            base = self.spark.read.parquet(f"{self.snapshot_root}/upto={snapshot}").withColumn(
-                GENERATION, F.lit(snapshot)
-            )
-            generations = generations.where(F.col(GENERATION) > snapshot).unionByName(base)
-        doc = F.struct(*STORE_COLUMNS)
-        picked = generations.groupBy("id").agg(F.max_by(doc, F.col(GENERATION)).alias("__doc"))
-        return picked.select("__doc.*")
-
-    def compact(self) -> int:
-        """Snapshot the documents as of the newest generation; returns that generation."""
-        newest = self.spark.read.parquet(self.path).agg(F.max(GENERATION)).first()[0]
-        current = self.read()
-        current.write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={newest}")
-        return int(newest)
+        return self._resolve(self.parts())
+
+    def _merge(self, first: int, last: int) -> None:
+        inner = [r for r in self._singles() + self._merged() if first <= r[0] and r[1] <= last and r != (first, last)]
+        if inner:
+            self._resolve(_cover(inner)).write.mode("overwrite").parquet(self._range_path(first, last))
+
+    def compact(self, generation: int, fanout: int = 10) -> None:
+        """Merge the generations that end with ``generation``, if it is a multiple of ``fanout``."""
+        span = 1
+        while generation % (span * fanout) == 0:
+            span *= fanout
+        if span > 1:
+            self._merge(generation - span + 1, generation)
+
+
+def _cover(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The widest of ``ranges`` that together hold every generation once, newest first."""
+    chosen: list[tuple[int, int]] = []
+    for first, last in sorted(ranges, key=lambda r: (-r[1], r[0])):
+        if not chosen or last < chosen[-1][0]:
+            chosen.append((first, last))
+    return chosen
 
 
 def write_to_index(docs: DataFrame, resource: str = "url_message/url_message", **options: str) -> None:
