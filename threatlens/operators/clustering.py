@@ -40,28 +40,39 @@ def fit_kmeans(
     return kmeans.fit(features)
 
 
-def cluster_hashed(
+def fit_hashed(
     hashed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Fit k-means on the four hashes of ``hashed`` and add ``cluster`` to every row.
+) -> KMeansModel | None:
+    """Fit k-means on the four hashes of ``hashed``; None when it has no rows.
 
     The fit sees each distinct vector once, with its number of rows as weight,
     in partitions and an order that depend only on the vectors.  So equal rows
-    give equal clusters, however they were stored.  Without any rows there is
-    nothing to fit and ``cluster`` is null.
+    give equal clusters, however they were stored.
     """
     partitions = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = hashed.groupBy(*FEATURE_ORDER).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     points = points.repartition(partitions, *FEATURE_ORDER).sortWithinPartitions(*FEATURE_ORDER)
     vectors = hashed_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
-    if vectors.isEmpty():
-        return hashed.withColumn("cluster", F.lit(None).cast("int"))
-    model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed, weight_col="weight")
+    model = None if vectors.isEmpty() else fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed, weight_col="weight")
     vectors.unpersist()
+    return model
+
+
+def label_hashed(hashed: DataFrame, model: KMeansModel | None) -> DataFrame:
+    """Add the ``cluster`` that ``model`` gives each row (null without a model)."""
+    if model is None:
+        return hashed.withColumn("cluster", F.lit(None).cast("int"))
     labelled = model.transform(hashed_vectors(hashed)).withColumn("cluster", F.col("cluster").cast("int"))
     return labelled.drop("features")
 
 
+def cluster_hashed(
+    hashed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit k-means on ``hashed`` and label the same rows."""
+    return label_hashed(hashed, fit_hashed(hashed, k, max_iter, seed))
+
+
 def cluster_one_hot(
     indexed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER
 ) -> DataFrame:
@@ -149,18 +160,9 @@ def cluster_domain_profile(labelled: DataFrame, top: int = 5) -> DataFrame:
 
 
 def domain_cluster_spread(labelled: DataFrame) -> DataFrame:
-    """Rows, distinct URLs and distinct clusters per registrable domain.
-
-    Rows are first reduced per (domain, url).  The clusters a group touches are
-    kept as a bit mask (cluster numbers are below 64), merged with ``bit_or``,
-    so no group ever holds a list whose length grows with the data.
-    """
-    mask = F.expr("shiftleft(1L, cluster)")
-    per_url = labelled.groupBy("domainname", "url").agg(
-        F.count(F.lit(1)).alias("rows"), F.bit_or(mask).alias("mask")
-    )
-    return per_url.groupBy("domainname").agg(
-        F.sum("rows").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_urls"),
-        F.bit_count(F.bit_or("mask")).cast("bigint").alias("clusters"),
+    """Rows, distinct URLs and distinct clusters per registrable domain."""
+    return labelled.groupBy("domainname").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("url").alias("distinct_urls"),
+        F.countDistinct("cluster").alias("clusters"),
     )

@@ -12,9 +12,9 @@ L + 1 labels when the name is valid, L >= 1 and the host has more than L
 labels; otherwise the host is returned unchanged.
 
 The rule list is a reference table (about ten thousand rules for the public
-list).  It is turned into one lookup row per suffix and joined once per suffix
-depth; with its size checked, each join is a broadcast hash join, so resolving
-domains never shuffles the URL table.
+list).  It is turned into one cached lookup row per suffix and joined once per
+suffix depth.  The cache is filled first, so Spark knows its size in bytes and
+broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A rule table larger than this is joined without a broadcast hint.
-MAX_BROADCAST_RULES = 2_000_000
-
 # Valid host name: labels of 1-63 characters from [a-z0-9_-], not starting or
 # ending with '-' or '_'; the last label does not start with a digit.
 _LABEL = r"[a-z0-9](?:[a-z0-9_-]{0,61}[a-z0-9])?"
@@ -44,10 +41,6 @@ class SuffixRules:
         )
         base = F.regexp_replace(rule, r"^(!|\*\.)", "")
         parsed = rules.select(base.alias("suffix"), kind.alias("kind"))
-        stats = parsed.agg(
-            F.max(F.size(F.split(F.col("suffix"), r"\."))).alias("depth"),
-            F.count(F.lit(1)).alias("rules"),
-        ).first()
         # One row per suffix, cached once and joined at every depth.
         self.lookup = parsed.groupBy("suffix").agg(
             F.max(F.col("kind") == "exact").alias("exact"),
@@ -55,17 +48,17 @@ class SuffixRules:
             F.max(F.col("kind") == "exception").alias("exception"),
         ).coalesce(1).persist()
         # A wildcard base of depth d makes suffixes of depth d + 1.
-        self.depth = int((stats["depth"] or 0) + 1)
-        self.broadcastable = int(stats["rules"] or 0) <= MAX_BROADCAST_RULES
+        # Reading every column fills the cache.
+        labels = F.size(F.split(F.col("suffix"), r"\."))
+        self.depth = int(self.lookup.agg(F.max(labels)).first()[0] or 0) + 1
 
     def _side(self, d: int) -> DataFrame:
-        side = self.lookup.select(
+        return self.lookup.select(
             F.col("suffix").alias(f"__s{d}"),
             F.col("exact").alias(f"__exact{d}"),
             F.col("wildcard").alias(f"__wild{d}"),
             F.col("exception").alias(f"__exc{d}"),
         )
-        return F.broadcast(side) if self.broadcastable else side
 
 
 def resolve_domains(df: DataFrame, host_col: str, rules: SuffixRules, out_col: str = "domainname") -> DataFrame:

@@ -166,19 +166,16 @@ def rank_values(df: DataFrame, col: str, checkpoint: bool = True) -> DataFrame:
     return ranked.select(col, "rows", (F.col("__offset") + F.col("__pos")).alias("idx"))
 
 
-def _join_index(rows: DataFrame, index: DataFrame, col: str, out: str, broadcast_limit: int) -> DataFrame:
-    idx = index.select(F.col(col).alias(col), F.col("idx").cast("double").alias(out))
-    if index.count() <= broadcast_limit:
-        idx = F.broadcast(idx)
-    return rows.join(idx, col, "left")
+def _join_index(rows: DataFrame, index: DataFrame, col: str, out: str) -> DataFrame:
+    return rows.join(index.select(col, F.col("idx").cast("double").alias(out)), col, "left")
 
 
-def index_categories(url_rows: DataFrame, key: tuple[str, ...], broadcast_limit: int = 1_000_000) -> DataFrame:
+def index_categories(url_rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """urlIndex and classificationIndex of each row (frequency rank, ties by value)."""
     url_index = rank_values(url_rows, "url")
     label_index = rank_values(url_rows, "classification")
-    df = _join_index(url_rows, url_index, "url", "urlIndex", broadcast_limit)
-    df = _join_index(df, label_index, "classification", "classificationIndex", broadcast_limit)
+    df = _join_index(url_rows, url_index, "url", "urlIndex")
+    df = _join_index(df, label_index, "classification", "classificationIndex")
     return df.select(*key, "url", "classification", "urlIndex", "classificationIndex")
 
 

@@ -42,22 +42,19 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(base, name)))
+# Session setting: deal tables over this many partitions as they are read (unset: as stored).
+READ_PARTITIONS = "spark.threatlens.readPartitions"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table as it is stored, or dealt over ``READ_PARTITIONS`` partitions.
 
-    Decoding is CPU-bound per row, so a table stored as one large file would
-    otherwise be decoded by a single task.  Large inputs arrive in many splits
-    and are left alone: no shuffle is added where the scan already fills the
-    cluster.
+    Decoding is CPU-bound per row, so the setting helps where a small table is one
+    file.  It costs a shuffle of the table: leave it unset for large ones.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    df = spark.read.parquet(table_path(base, name))
+    partitions = spark.conf.get(READ_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_feed_lines(spark: SparkSession, base: str) -> DataFrame:
