@@ -16,7 +16,7 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="threatlens-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4", "spark.threatlens.readPartitions": "4"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 from tests import reference_rules as ref
 from threatlens.operators import ingest as I
+from threatlens.operators.reports import correlate_threats
 from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB
 
@@ -164,8 +165,39 @@ def test_store_generations_and_snapshots(spark, tmp_path):
     assert first == [(1, "a", "phish", 0, None, "2016-09-01T00:00:00"), (2, "b3", "spam", 4, "m", "t1"), (3, "c", "x", 5, "", "t1")]
     store.upsert(docs([(2, "b2", "spam", 3, "m", "t1", 1), (2, "b3", "spam", 4, "m", "t1", 2), (3, "c", "x", 5, "", "t1", 1)]), 1, ["seq"])
     assert sorted(tuple(r) for r in store.read().collect()) == first
-    assert store.compact() == 1 and store.latest_snapshot() == 1
-    assert sorted(tuple(r) for r in store.read().collect()) == first
+    store.compact(1, fanout=2)
+    assert store.parts() == [(1, 1), (0, 0)]
     store.upsert(docs([(1, "a2", "malware", 7, "", "t2", 1)]), 2, ["seq"])
-    after = sorted(tuple(r) for r in store.read().collect())
-    assert after == [(1, "a2", "malware", 7, "", "t2")] + first[1:]
+    store.compact(2, fanout=2)
+    assert store.parts() == [(1, 2), (0, 0)]
+    after = [(1, "a2", "malware", 7, "", "t2")] + first[1:]
+    assert sorted(tuple(r) for r in store.read().collect()) == after
+    # A batch replayed after its generation was merged replaces its documents there too.
+    store.upsert(docs([(1, "a3", "malware", 7, "", "t3", 1)]), 2, ["seq"])
+    assert sorted(tuple(r) for r in store.read().collect()) == [(1, "a3", "malware", 7, "", "t3")] + first[1:]
+    for generation in (3, 4):
+        store.upsert(docs([(generation, "new", "spam", 1, "", "t4", 1)]), generation, ["seq"])
+        store.compact(generation, fanout=2)
+    assert store.parts() == [(1, 4), (0, 0)] and store.read().count() == 4
+
+
+def test_recluster_store_changes_only_clusters(spark, data_root):
+    base = str(data_root / "odd")
+    before = TB.read_threat_store(spark, base)
+    after = Q.recluster_store(spark, base)
+    rest = ["id", "url", "classification", "messageId", "createdAt"]
+    assert Counter(after.select(rest).collect()) == Counter(before.select(rest).collect())
+    clusters = defaultdict(set)
+    for r in after.collect():
+        clusters[r.url, r.classification].add(r.cluster)
+    assert all(len(c) == 1 and 0 <= min(c) < 20 for c in clusters.values())
+
+
+def test_correlate_threats_follows_long_chains(spark):
+    # Made-up mail messages: a chain u1-u2-u3-u4, a URL of its own, repeats and missing values.
+    rows = [("u2", "m1"), ("u1", "m1"), ("u1", "m1"), ("u2", "m2"), ("u3", "m2"), ("u4", "m3"), ("u3", "m3"),
+            ("x", ""), ("y", ""), ("z", "m4"), ("", "m4"), ("", "m1")]
+    got = correlate_threats(spark.createDataFrame(rows, "url string, messageId string"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        *((u, "u1", 4, 3) for u in ("u1", "u2", "u3", "u4")), ("x", "x", 1, 0), ("y", "y", 1, 0), ("z", "z", 1, 1)
+    ]

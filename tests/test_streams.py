@@ -8,11 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from threatlens.functions.urls import tidy_url
 from threatlens.operators import ingest as I
 from threatlens.operators.domains import SuffixRules
 from threatlens.plans import jobs as J
 from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB
+from threatlens.streaming import feed_files as FF
 from threatlens.streaming import jobs as S
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -95,7 +97,7 @@ def test_joined_stream_restart_matches_uninterrupted_run(spark, capture):
     store = J.open_store(spark, run.table("store"), initial)
     S.cluster_joined_stream(S.capture_stream(spark, files), rules, store, run, compact_every=2)
     uninterrupted = store.read()
-    assert store.latest_snapshot() is not None
+    assert any(first < last for first, last in store.parts())
 
     run2 = _run("joined-restart")
     store2 = J.open_store(spark, run2.table("store"), initial)
@@ -117,3 +119,42 @@ def test_joined_stream_restart_matches_uninterrupted_run(spark, capture):
     assert sorted(restarted.select(*key).collect()) == sorted(uninterrupted.select(*key).collect())
     batch = Q.replay_joined_topic_batch(spark, base)
     assert sorted(restarted.select(*key).collect()) == sorted(batch.select(*key).collect())
+
+
+def test_known_threats_are_flagged_by_exact_match_key(spark, capture):
+    base, files = capture
+    run = _run("flags")
+    stored = TB.read_threat_store(spark, base)
+    S.flag_known_threats(S.capture_stream(spark, files), stored, run)
+    schema = "topic string, partition int, offset bigint, url string, messageId string, recipients int, documents bigint, first_stored string"
+    got = S.read_batches(spark, run, "flags", schema).drop("batch_id").collect()
+    known = {}
+    for r in stored.select("createdAt", tidy_url(F.col("url")).alias("tidy")).collect():
+        known.setdefault(r.tidy, []).append(r.createdAt)
+    carried = I.message_urls(TB.read_wire_records(spark, base)).withColumn("tidy", tidy_url(F.col("url"))).collect()
+    want = [(*r[:6], len(known[r.tidy]), min(known[r.tidy])) for r in carried if r.tidy and r.tidy in known]
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_feed_files_are_loaded_once_with_their_line_numbers(spark, tmp_path):
+    # Made-up feed lines; the long file is read by several tasks.
+    event = '{"type":"UrlFeed","uuid":"u","host":"h","timestamp":null,"data":{"url":"http://a.test/%d","classification":["phish"]}}'
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    long = ["" if i % 7 == 0 else event % i for i in range(1, 3001)]
+    (folder / "long.jsonl").write_text("\n".join(long) + "\n")
+    run = _run("feed-files")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        FF.load_new_feed_files(spark, str(folder), run)
+        (folder / "late.jsonl").write_bytes(f"{event % 1}\r\n\r\n{event % 3}".encode())
+        FF.load_new_feed_files(spark, str(folder), run)
+        FF.load_new_feed_files(spark, str(folder), run)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.url) for r in FF.loaded_urls(spark, run).collect())
+    want = [("late.jsonl", i, f"http://a.test/{i}") for i in (1, 3)]
+    want += [("long.jsonl", i, f"http://a.test/{i}") for i in range(1, 3001) if i % 7]
+    assert got == want
+    assert FF.loaded_rejects(spark, run).count() == 3000 // 7 + 1

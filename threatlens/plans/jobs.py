@@ -36,7 +36,7 @@ class JobOutput:
     store_path: str | None = None
 
 
-def stage_feed(feed: DataFrame, out_dir: str) -> tuple[DataFrame, str]:
+def stage_feed(feed: DataFrame, out_dir: str, table: str = "staged_feed") -> tuple[DataFrame, str]:
     """Decode the feed once; write URL rows and rejects as one table partitioned by status.
 
     Returns the accepted URL rows (read back from the written table) and the
@@ -54,7 +54,7 @@ def stage_feed(feed: DataFrame, out_dir: str) -> tuple[DataFrame, str]:
         F.when(~ok, F.col("line")).alias("raw"),
         "reason",
     )
-    path = f"{out_dir}/staged_feed"
+    path = f"{out_dir}/{table}"
     staged.write.mode("overwrite").partitionBy("status").parquet(path)
     spark = feed.sparkSession
     accepted = spark.read.parquet(path).where(F.col("status") == "accepted").select(*FEED_KEY, "url", "classification")
@@ -130,6 +130,18 @@ def open_store(spark: SparkSession, path: str, initial: DataFrame) -> ThreatStor
     return store
 
 
+def recluster_store(
+    store: ThreatStore, rules: SuffixRules, k: int = C.DEFAULT_K, max_iter: int = C.BATCH_MAX_ITER
+) -> DataFrame:
+    """Refit one k-means over every stored document and write the new clusters back.
+
+    The result becomes a new generation; until it is complete, reads see the old one.
+    """
+    hashed = FE.add_hashes(store.read().drop("cluster"), rules)
+    store.upsert(C.cluster_hashed(hashed, k=k, max_iter=max_iter), store.newest() + 1, ["createdAt"])
+    return store.read()
+
+
 def backfill_feed_to_store(
     feed: DataFrame,
     rules: SuffixRules,

@@ -117,6 +117,10 @@ def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return I.reject_reason_counts(_feed(spark, base), _wire(spark, base))
 
 
+def rejects_by_file(spark: SparkSession, base: str) -> DataFrame:
+    return I.rejects_by_file(_feed(spark, base))
+
+
 def decode_events_strict(spark: SparkSession, base: str) -> DataFrame:
     return I.decode_events_strict(_feed(spark, base))
 
@@ -317,6 +321,10 @@ def message_url_fanout(spark: SparkSession, base: str) -> DataFrame:
     return R.message_url_fanout(_message_rows(spark, base))
 
 
+def correlate_threats(spark: SparkSession, base: str) -> DataFrame:
+    return R.correlate_threats(_message_rows(spark, base))
+
+
 # DuckDB statement of ``stamp_records`` over the bus-record table.
 STAMP_RECORDS_SQL = """
 SELECT topic, "partition", "offset",
@@ -354,6 +362,11 @@ def upsert_threats(spark: SparkSession, base: str) -> DataFrame:
     return store.read()
 
 
+def recluster_store(spark: SparkSession, base: str) -> DataFrame:
+    store = J.open_store(spark, f"{new_work_dir(spark, 'recluster-store')}/store", TB.read_threat_store(spark, base))
+    return J.recluster_store(store, _rules(spark, base))
+
+
 def backfill_feed_to_store(spark: SparkSession, base: str) -> DataFrame:
     out = J.backfill_feed_to_store(
         _feed(spark, base), _rules(spark, base), TB.read_threat_store(spark, base), new_work_dir(spark, "backfill")

@@ -23,14 +23,16 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threatlens.functions.urls import tidy_url
 from threatlens.operators import clustering as C
 from threatlens.operators import features as FE
 from threatlens.operators import ingest as I
-from threatlens.operators.common import keep_rows
+from threatlens.operators.common import keep_rows, materialize
 from threatlens.operators.domains import SuffixRules
 from threatlens.operators.store import ThreatStore
 from threatlens.plans import jobs as J
@@ -51,15 +53,24 @@ FETCH_BYTES = 5_242_880
 
 
 def kafka_stream(
-    spark: SparkSession, servers: str, topics: tuple[str, ...], max_offsets_per_trigger: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topics: tuple[str, ...],
+    max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Subscribe to ``topics`` on a Kafka broker (needs the Kafka connector on the classpath)."""
+    """Subscribe to ``topics`` on a Kafka broker (needs the Kafka connector on the classpath).
+
+    ``starting_offsets`` is ``earliest``, ``latest`` or the connector's JSON of offsets;
+    it counts only for a job without a checkpoint.  Set ``max_offsets_per_trigger``
+    when starting on a long topic, or the first batch holds all of it.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("kafka.max.partition.fetch.bytes", str(FETCH_BYTES))
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets)
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -267,6 +278,50 @@ def cluster_url_stream(
     return _finish(_start(_url_stream(stream), process, run, "cluster_url_stream"), run)
 
 
+def label_url_stream(stream: DataFrame, rules: SuffixRules, model_path: str, run: StreamRun) -> StreamingQuery:
+    """Label URL-topic records with the k-means model saved at ``model_path`` (``clusters``, ``rejects``).
+
+    Nothing is fitted on the stream, so a cluster number means the same in every
+    batch and after a restart.
+    """
+    model = KMeansModel.load(model_path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        records, bad, slim = _url_batch_rows(batch, rules)
+        labelled = C.label_hashed(records, model).select(*I.RECORD_KEY, "id", "url", "classification", "cluster")
+        _write_batch(labelled, run, "clusters", batch_id)
+        _write_batch(bad, run, "rejects", batch_id)
+        slim.unpersist()
+        _counted(run, batch_id, None)
+
+    return _finish(_start(_url_stream(stream), process, run, "label_url_stream"), run)
+
+
+def flag_known_threats(stream: DataFrame, stored: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Flag mail messages that carry a URL of the ``stored`` documents (``flags``).
+
+    URLs are compared by their exact-match key, so scheme, user, port, host case
+    and one trailing slash do not hide a known one.  The stored documents are
+    reduced to one row per key before the stream starts.
+    """
+    known = materialize(
+        stored.select(tidy_url(F.col("url")).alias("tidy"), "createdAt")
+        .where("tidy <> ''")
+        .groupBy("tidy")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("createdAt").alias("first_stored"))
+    )
+    carried = I.message_urls(stream)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        urls = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        flags = urls.withColumn("tidy", tidy_url(F.col("url"))).join(known, "tidy").drop("tidy")
+        _write_batch(flags, run, "flags", batch_id)
+        urls.unpersist()
+        _counted(run, batch_id, None)
+
+    return _finish(_start(carried, process, run, "flag_known_threats"), run)
+
+
 def cluster_joined_stream(
     stream: DataFrame,
     rules: SuffixRules,
@@ -280,7 +335,7 @@ def cluster_joined_stream(
 
     The store generation of a batch is its batch id + 1, so a replayed batch
     overwrites the documents it wrote before.  Every ``compact_every`` batches
-    the store is snapshotted, which keeps reads proportional to recent batches.
+    their generations are merged, which keeps the number of tables small.
     """
 
     joined_stream = _slim(
@@ -299,10 +354,10 @@ def cluster_joined_stream(
         if rows > 0:
             labelled = C.cluster_hashed(records, k=k, max_iter=max_iter)
             store.upsert(J.store_documents(labelled), batch_id + 1, list(J.RECORD_ORDER))
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                store.compact()
         else:
             print(f"batch {batch_id}: no URL-and-message rows, nothing to cluster or store")
+        if compact_every:
+            store.compact(batch_id + 1, compact_every)
         spark = batch.sparkSession
         _write_batch(spark.createDataFrame([(rows, rows > 0)], "rows bigint, fitted boolean"), run, "batches", batch_id)
         records.unpersist()
