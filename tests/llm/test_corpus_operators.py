@@ -163,6 +163,17 @@ def test_decontamination_finds_edited_copies(spark, nothing):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_finds_changed_copies_of_a_common_item(spark):
+    item = words(56, 40)
+    edited = item.split()
+    edited[2], edited[5] = "changed", "also"
+    copies = [item] * 20 + [" ".join(edited), " ".join(item.split()[8:])]
+    texts = [words(200 + n, 50) + " " + copy + " " + words(300 + n, 50) for n, copy in enumerate([*copies, ""])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_contamination(docs, benchmark).collect()} == set(range(len(copies)))
+
+
 def test_shards_are_even_and_stable(docs, nothing):
     shards = [f"s{n}" for n in range(10)]
     table = sharding.fill_table(shards, 997)
