@@ -82,6 +82,19 @@ def test_repeats(docs, rows, nothing, common, monkeypatch):
     assert repeats.cut_repeats(nothing).count() == 0
 
 
+def test_repeated_rows_keep_one_text(spark):
+    passage, other = words(70, 60), words(71, 60)
+    texts = [(1, passage), (1, passage), (2, other + " " + passage), (3, other), (3, words(72, 60)), (4, None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    got = Counter((r.doc_id, r.text) for r in repeats.drop_repeats(table).collect())
+    assert got[1, passage] == 2
+    assert got[3, words(72, 60)] == 1
+    assert (3, other) not in got
+    kept = ngram_join.keep_one_of_each_group(table)
+    assert Counter(map(tuple, kept.collect())) == Counter(set(texts))
+    assert Counter(r.doc_id for r in repeats.drop_repeats(kept).collect()) == Counter([1, 2, 3, 4])
+
+
 def test_suffix_family_keeps_first_places():
     choose, family, later, first = random.Random(3), repeats.SuffixFamily(), [], {}
     for _ in range(30):

@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threatlens.llm.arrays import batch_of, map_batches, mix, shingle_sets, text_slices
 from threatlens.operators.common import materialize
@@ -65,24 +66,52 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, threshold: int = 80
     null, empty or blank text has none and stays alone.  Repeated rows are
     copies of each other.  A row without an id gets the id of its group.
     """
+    return _grouped_sets(docs, shingle, threshold).select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
+    )
+
+
+def _grouped_sets(docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles``, ``set_id``, ``group`` and the ``least`` id in its group."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(docs.transform(map_batches, partial(_describe, shingle=shingle), _ddl(_SETS)))
     links = _links(docs, sets, shingle, threshold)
     nodes = connected_components(links)
     grouped = sets.join(nodes, sets.set_id == nodes.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group")
+        "doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("group")
     )
     least = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    return grouped.join(least, "group", "left")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, threshold: int = 80) -> DataFrame:
-    """Drop all documents of a near-duplicate group but the one with the smallest id; columns stay as they are."""
-    groups = near_duplicate_groups(docs, shingle, threshold)
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("__dropped"), "left_anti")
+    """Keep one row of each near-duplicate group, one with the smallest id; columns stay as they are.
+
+    Rows that share an id are told apart by their shingles.  Of repeated rows one
+    stays.  Null, empty and blank texts all stay.
+    """
+    sets = materialize(_grouped_sets(docs, shingle, threshold))
+    shared = materialize(sets.where("doc_id is not null").groupBy(F.col("doc_id").alias("__id")).count().where("count > 1").select("__id"))
+    dropped = sets.where("n_shingles > 0 and least <> doc_id").select(F.col("doc_id").alias("__id")).union(shared)
+    kept = docs.join(dropped, docs["doc_id"] == F.col("__id"), "left_anti")
+    if shared.isEmpty():
+        return kept
+    rows = docs.join(shared, docs["doc_id"] == F.col("__id"), "left_semi")
+    schema = T.StructType([*rows.schema.fields, T.StructField("__set", T.LongType()), T.StructField("__blank", T.BooleanType())])
+    rows = rows.transform(map_batches, partial(_with_set_ids, shingle=shingle, place=docs.columns.index("text")), schema)
+    firsts = sets.where("n_shingles > 0 and least = doc_id").select(F.col("doc_id").alias("__id"), F.col("set_id").alias("__first"), "group")
+    # Texts of the smallest id can differ and still be in one group: the one with the smallest set stays.
+    firsts = firsts.groupBy("group").agg(F.min("__id").alias("__id"), F.min("__first").alias("__first"))
+    chosen = rows.where("not __blank").join(firsts, (F.col("doc_id") == F.col("__id")) & (F.col("__set") == F.col("__first")), "left_semi")
+    return kept.union(chosen.dropDuplicates(["doc_id", "__set"]).union(rows.where("__blank")).select(*docs.columns))
+
+
+def _with_set_ids(batches: Iterator[pa.RecordBatch], shingle: int, place: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in text_slices(batch.column(place)):
+            sets = shingle_sets(text.lowered(), shingle)
+            columns = [*batch.slice(text.first, len(text)).columns, pa.array([_set_id(s) for s in sets]), pa.array([not len(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "__set", "__blank"])
 
 
 def ngram_jaccard_join(spark, folder: str) -> DataFrame:

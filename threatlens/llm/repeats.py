@@ -15,10 +15,15 @@ is sparse and the suffixes are found in two steps:
   bytes: equal strings lie side by side, which is all that the scan looks for.
 
 A text that occurs whole in several documents is indexed once.
+
+A document is told by its id and text: rows that repeat both are one document and
+lose the same bytes.  Texts that share an id count as parts of one document, each
+at a place of its own (``PLACE_BITS``).
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -38,8 +43,10 @@ from threatlens.sources.tables import table_path
 ANCHOR_BYTES = 24
 #: An anchor in more texts than this is common; its windows are spread by their own fingerprints.
 COMMON_TEXTS = 4096
+#: Lower bits of a place: the offset in a text.  Those above tell texts of the same id apart.
+PLACE_BITS = 40
 
-_TEXTS = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("n_bytes", pa.int64())])
+_TEXTS = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("place", pa.int64()), ("n_bytes", pa.int64())])
 _ANCHORS = pa.schema([("anchor", pa.int64()), ("salt", pa.int64()), ("text_id", pa.int64()), ("repeated", pa.bool_())])
 #: ``windows`` windows from byte ``start``: with their bytes, or one with its fingerprint, or (no content) known repeats.
 _PIECES = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("content", pa.binary())])
@@ -52,9 +59,15 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Returns ``doc_id``, ``start``
     (byte offset of the first window) and ``windows`` (their number); runs of a
-    document may touch or overlap.  Null, empty and shorter texts have none, and
+    document may touch or overlap.  If texts share an id, it is not told whose
+    runs they are; ``cut_repeats`` tells.  Null, empty and shorter texts have none, and
     rows without an id neither have nor cause any.
     """
+    return _find_runs(docs, length).withColumn("start", F.col("start").bitwiseAND((1 << PLACE_BITS) - 1))
+
+
+def _find_runs(docs: DataFrame, length: int) -> DataFrame:
+    """The same, with places (see ``PLACE_BITS``) for offsets."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     texts = materialize(docs.transform(map_batches, partial(_describe, length=length), _ddl(_TEXTS)))
     firsts = texts.groupBy("text_id").agg(F.min("doc_id").alias("first"))
@@ -71,7 +84,7 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     pieces = pieces.transform(map_batches, partial(_pieces, length=length), _ddl(_PIECES))
     runs = pieces.repartition("route").transform(map_batches, partial(_scan_family, length=length), _ddl(_RUNS))
     copies = texts.join(firsts, "text_id").where("doc_id <> first")
-    return runs.union(copies.select("doc_id", F.lit(0).cast("long"), F.col("n_bytes") - length + 1))
+    return runs.union(copies.select("doc_id", "place", F.col("n_bytes") - length + 1))
 
 
 def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -81,9 +94,9 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     order, not touching), and ``kept``, the other bytes in a row.  They replace
     columns of these names; all other columns and all rows stay.
     """
-    runs = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("__runs"))
+    runs = _find_runs(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("__runs"))
     docs, runs = docs.drop("removed", "kept"), runs.withColumnRenamed("doc_id", "__id")
-    # Documents with an id are read as in find_repeats, so that Spark shuffles their texts only once.
+    # Documents with an id are read as in _find_runs, so that Spark shuffles their texts only once.
     joined = docs.where("doc_id is not null").join(runs, F.col("doc_id") == F.col("__id"), "left").drop("__id")
     joined = joined.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
@@ -130,6 +143,14 @@ def _text_ids(text: TextSlice, hasher: RangeHasher) -> np.ndarray:
     return mix(hasher(text.offsets[:-1], text.offsets[1:]) + mix(sizes)).view(np.int64)
 
 
+def _first_place(text: bytes | memoryview | np.ndarray) -> int:
+    return (zlib.crc32(text) & 0x3FFFFF) << PLACE_BITS
+
+
+def _first_places(text: TextSlice) -> np.ndarray:
+    return np.array([_first_place(text.data[a:b]) for a, b in zip(text.offsets[:-1], text.offsets[1:], strict=True)], dtype=np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in text_slices(batch.column(1)):
@@ -137,7 +158,7 @@ def _describe(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             long = sizes >= length
             ids = _text_ids(text, RangeHasher(text.data))
             doc_ids = batch.column(0).slice(text.first, len(text)).to_numpy()
-            yield batch_of(_TEXTS, doc_ids[long], ids[long], sizes[long])
+            yield batch_of(_TEXTS, doc_ids[long], ids[long], _first_places(text)[long], sizes[long])
 
 
 def _anchor_runs(text: TextSlice, hasher: RangeHasher, length: int) -> tuple[np.ndarray, ...]:
@@ -210,7 +231,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             anchor, first, last, docs = _anchor_runs(text, hasher, length)
             repeated = np.isin(anchor, rows.column(2).flatten().to_numpy())
             anchor, first, last, docs = anchor[repeated], first[repeated], last[repeated], docs[repeated]
-            owners, starts, counts = ids[docs], first - text.offsets[docs], last - first + 1
+            owners, starts, counts = ids[docs], first - text.offsets[docs] + _first_places(text)[docs], last - first + 1
             marks = mix(hasher(first, last + length) ^ mix(counts.astype(np.uint64)))
             sent.add(marks, owners, starts)
             first_owners, first_starts = sent.first(marks)
@@ -258,12 +279,17 @@ class SuffixFamily:
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def add(self, marks: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index a batch of suffixes; return the document and start of all that turn out not to be first."""
+        """Index a batch of suffixes; return the document and start of all that turn out not to be first.
+
+        A suffix that comes again from the same document and start is no repeat.
+        """
         order = np.lexsort((starts, docs, marks))
         marks, docs, starts = marks[order], docs[order], starts[order]
         again = np.zeros(len(marks), dtype=bool)
         again[1:] = marks[1:] == marks[:-1]
-        later = [(docs[again], starts[again])]
+        moved = again.copy()
+        moved[1:] &= (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1])
+        later = [(docs[moved], starts[moved])]
         marks, docs, starts = marks[~again], docs[~again], starts[~again]
         for level, level_docs, level_starts in self.levels:
             if not len(level):
@@ -273,7 +299,8 @@ class SuffixFamily:
             at, new_docs, new_starts = at[known], docs[known], starts[known]
             old_docs, old_starts = level_docs[at], level_starts[at]
             before = (new_docs < old_docs) | ((new_docs == old_docs) & (new_starts < old_starts))
-            later.append((np.where(before, old_docs, new_docs), np.where(before, old_starts, new_starts)))
+            moved = (new_docs != old_docs) | (new_starts != old_starts)
+            later.append((np.where(before, old_docs, new_docs)[moved], np.where(before, old_starts, new_starts)[moved]))
             level_docs[at[before]], level_starts[at[before]] = new_docs[before], new_starts[before]
             marks, docs, starts = marks[~known], docs[~known], starts[~known]
         if len(marks) or not self.levels:
@@ -325,11 +352,15 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         spans, kept = [], []
         for run, text in zip(runs, texts, strict=True):
             content = memoryview(text.as_buffer()) if text.is_valid else b""
-            if not run.is_valid:
+            starts, counts = (run.values.field(i).to_numpy() for i in (0, 1)) if run.is_valid else (np.zeros(0, np.int64),) * 2
+            if len(starts):
+                starts = starts - _first_place(content)
+                own = (starts >= 0) & (starts < 1 << PLACE_BITS)
+                starts, counts = starts[own], counts[own]
+            if not len(starts):
                 spans.append([])
                 kept.append(bytes(content))
                 continue
-            starts, counts = (run.values.field(i).to_numpy() for i in (0, 1))
             order = np.argsort(starts, kind="stable")
             starts, ends = starts[order], np.minimum((starts + counts)[order] + length - 1, len(content))
             reached = np.maximum.accumulate(ends)
