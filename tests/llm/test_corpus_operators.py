@@ -82,6 +82,17 @@ def test_repeats(docs, rows, nothing, common, monkeypatch):
     assert repeats.cut_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("tile", [4096, 4])
+def test_near_duplicates_count_all_links(spark, tile, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_SETS", tile)
+    text = words(80, 100)
+    texts = [text, text, *(text + f" end{n}" for n in range(12)), text + " " + words(81, 8), words(82, 50), None, None]
+    sets = [shingles(t, 3) for t in texts]
+    want = {i: sum(i != j and bool(a) and 100 * len(a & b) >= 90 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in ngram_join.near_duplicate_groups(table, 3, 90).collect()} == want
+
+
 def test_repeated_rows_keep_one_text(spark):
     passage, other = words(70, 60), words(71, 60)
     texts = [(1, passage), (1, passage), (2, other + " " + passage), (3, other), (3, words(72, 60)), (4, None)]

@@ -15,10 +15,12 @@ shingles that either of them has.  The work is done in four steps:
 3. *Bitmaps.*  Inside a tile documents are ordered by set size and compared only
    within the band that the threshold allows.  The bits that one bitmap has and
    the other lacks bound the overlap from above.
-4. *Exact check.*  Pairs that pass are settled by intersecting sorted arrays.
+4. *Exact check.*  Pairs that pass are settled by counting the shingles they share.
 
-Documents with equal sets are one node throughout, and pairs that are already
-connected are not compared again, so large groups of copies stay cheap.
+Every link is counted, in one tile only.  Tiles return each set's number of links
+and as many links as connect its sets, not all pairs, so what they return grows
+with the number of sets.  Documents with equal sets are one node throughout,
+weighted by their number, so large groups of copies stay cheap.
 Shingles and sets are told apart by 64-bit hashes.
 """
 
@@ -52,33 +54,41 @@ HASH_ROWS, ROW_HASHES = 64, 7
 
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _PARTS = pa.schema([("part", pa.int64()), ("set_id", pa.int64())])
-_TILE_SETS = pa.schema([("area", pa.int64()), ("block", pa.int64()), ("blocks", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.binary())])
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_TILE_SETS = pa.schema([("area", pa.int64()), ("block", pa.int64()), ("blocks", pa.int64()), ("copies", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.binary())])
+#: Links that connect sets, and (``a`` equal to ``b``) the number of documents that a set is linked with.
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n_links", pa.int64())])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, threshold: int = 80) -> DataFrame:
     """Group documents that are connected by links of at least ``threshold`` percent.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in
-    the group, for every row.  Words are runs of non-space characters with A-Z
+    Returns ``doc_id``, ``n_shingles``, ``component_id``, the smallest id in the
+    group, and ``n_links``, the number of other rows it is linked with, for every
+    row.  Words are runs of non-space characters with A-Z
     lower-cased.  A text of fewer words than a shingle counts as one shingle; a
     null, empty or blank text has none and stays alone.  Repeated rows are
     copies of each other.  A row without an id gets the id of its group.
     """
     return _grouped_sets(docs, shingle, threshold).select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
+        "n_links",
     )
 
 
 def _grouped_sets(docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``set_id``, ``group`` and the ``least`` id in its group."""
+    """Each row's ``doc_id``, ``n_shingles``, ``set_id``, ``n_links``, ``group`` and the ``least`` id in its group."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(docs.transform(map_batches, partial(_describe, shingle=shingle), _ddl(_SETS)))
-    links = _links(docs, sets, shingle, threshold)
-    nodes = connected_components(links)
+    links = materialize(_links(docs, sets, shingle, threshold))
+    copies = sets.where("n_shingles > 0").groupBy("set_id").agg((F.count("*") - 1).alias("n_links")).where("n_links > 0")
+    linked = links.where("a = b").select(F.col("a").alias("set_id"), "n_links").union(copies)
+    linked = linked.groupBy(F.col("set_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    nodes = linked.join(connected_components(links.select("a", "b")), "node", "left")
     grouped = sets.join(nodes, sets.set_id == nodes.node, "left").select(
-        "doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("group")
+        "doc_id", "n_shingles", "set_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "set_id").alias("group")
     )
     least = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left")
@@ -137,22 +147,22 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
 
 
 def _links(docs: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> DataFrame:
-    """A spanning set of links between different sets: enough to connect all that are linked."""
+    """Links that connect all linked sets, and each set's number of links to others (see ``_LINKS``)."""
     parts = docs.select("text").transform(map_batches, partial(_signed_parts, shingle=shingle, threshold=threshold), _ddl(_PARTS))
     order = Window.partitionBy("part").orderBy("set_id")
     neighbours = parts.withColumn("before", F.lag("set_id").over(order)).where("before <> set_id")
     areas = materialize(connected_components(neighbours.select(F.col("before").alias("a"), F.col("set_id").alias("b"))))
     blocks = areas.groupBy("component").agg(F.ceil(F.count("*") / TILE_SETS).alias("blocks"))
-    one_each = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    one_each = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     wanted = (
         areas.join(blocks, "component")
         .join(one_each, F.col("node") == F.col("set_id"))
-        .select("doc_id", F.col("component").alias("area"), "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
+        .select("doc_id", F.col("component").alias("area"), "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"), "copies", "set_id")
     )
-    members = wanted.join(docs, "doc_id").select("area", "block", "blocks", "text")
+    members = wanted.join(docs, "doc_id").select("area", "block", "blocks", "copies", "set_id", "text")
     members = members.transform(map_batches, partial(_with_shingles, shingle=shingle), _ddl(_TILE_SETS))
     tiles = members.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
-        "area", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "shingles"
+        "area", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "copies", "set_id", "shingles"
     )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -247,21 +257,23 @@ def _signed_parts(batches: Iterator[pa.RecordBatch], shingle: int, threshold: in
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in text_slices(batch.column(3)):
+        for text in text_slices(batch.column(5)):
             sets = shingle_sets(text.lowered(), shingle)
             rows = batch.slice(text.first, len(text))
-            yield batch_of(
-                _TILE_SETS, rows.column(0), rows.column(1), rows.column(2), [_set_id(s) for s in sets], [s.tobytes() for s in sets]
-            )
+            found = batch_of(_TILE_SETS, *rows.columns[:5], [s.tobytes() for s in sets])
+            # Another text of the same id is not the one that was asked for.
+            yield found.filter(pa.array([_set_id(s) == wanted for s, wanted in zip(sets, rows.column(4).to_pylist(), strict=True)], pa.bool_()))
 
 
 def _compare_tile(tile: pa.Table, threshold: int) -> pa.Table:
-    """Links that connect all linked sets of a tile."""
+    """Compare all sets of a tile of one block, or those of different blocks in a tile of two."""
     ids = tile.column("set_id").to_numpy()
     _, rows = np.unique(ids, return_index=True)
     sets = [np.frombuffer(tile.column("shingles")[int(r)].as_py(), dtype=np.uint64) for r in rows]
     order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, sets = ids[rows][order], [sets[i] for i in order]
+    rows, sets = rows[order], [sets[i] for i in order]
+    ids, blocks, copies = ids[rows], tile.column("block").to_numpy()[rows], tile.column("copies").to_numpy()[rows]
+    two_blocks = tile.column("low")[0] != tile.column("high")[0]
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
 
     # Only shingles that two sets have can count for an overlap.
@@ -278,19 +290,30 @@ def _compare_tile(tile: pa.Table, threshold: int) -> pa.Table:
     bitmaps = bitmaps.view(np.uint64)
     held = np.array([len(m) for m in common], dtype=np.int64)
 
-    group = np.arange(len(sets))
-    found: list[tuple[int, int]] = []
+    group, linked = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64)
+    found: list[tuple[int, int, int]] = []
+    in_row = np.zeros(len(values), dtype=bool)
     band_ends = np.searchsorted(sizes, sizes * 100 // threshold, "right")
     for row in range(len(sets)):
         others = np.arange(row + 1, band_ends[row])
-        others = others[group[others] != group[row]]
+        if two_blocks:
+            others = others[blocks[others] != blocks[row]]
+        in_row[common[row]] = True
         for chunk in np.array_split(others, len(others) * bits // (1 << 26) + 1):
-            bound = held[row] - np.bitwise_count(bitmaps[row] & ~bitmaps[chunk]).sum(axis=1, dtype=np.int64)
-            for other in chunk[bound * (100 + threshold) >= threshold * (sizes[row] + sizes[chunk])].tolist():
-                if group[other] == group[row]:
-                    continue
-                overlap = len(np.intersect1d(common[row], common[other], assume_unique=True))
-                if overlap * (100 + threshold) >= threshold * (sizes[row] + sizes[other]):
-                    found.append((ids[row], ids[other]))
-                    group[group == group[other]] = group[row]
-    return pa.table([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], schema=_LINKS)
+            least = threshold * (sizes[row] + sizes[chunk])
+            overlap = held[row] - np.bitwise_count(bitmaps[row] & ~bitmaps[chunk]).sum(axis=1, dtype=np.int64)
+            passed = overlap * (100 + threshold) >= least
+            chunk, least, overlap = chunk[passed], least[passed], overlap[passed]
+            if shared[-1] >= bits:  # otherwise each shingle has a bit of its own, and the bound is exact
+                overlap = np.array([np.count_nonzero(in_row[common[other]]) for other in chunk.tolist()], dtype=np.int64)
+            chunk = chunk[overlap * (100 + threshold) >= least]
+            linked[row] += copies[chunk].sum()
+            linked[chunk] += copies[row]
+            groups, first = np.unique(group[chunk], return_index=True)
+            new = groups != group[row]
+            if new.any():
+                found += [(ids[row], ids[other], 0) for other in chunk[first[new]].tolist()]
+                group[np.isin(group, groups)] = group[row]
+        in_row[common[row]] = False
+    found += [(i, i, n) for i, n in zip(ids.tolist(), linked.tolist(), strict=True) if n]
+    return pa.table([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], schema=_LINKS)
