@@ -227,6 +227,18 @@ def test_toxicity_on_held_out_rows(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, toxicity.fit_toxicity(nothing, labels)).count() == 0
 
 
+def test_toxicity_of_equal_neighbours_is_equal(spark):
+    # Words and labels are made up for the test.
+    texts = [(n, words(n + 100, 60) + (" vilex gromp vilex snarb" if n % 4 == 0 else "")) for n in range(300)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n, _ in texts], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), labels)
+    copies = spark.createDataFrame([(n, "vilex") for n in range(5)], "doc_id long, text string").coalesce(1)
+    scores = {r.toxicity for r in toxicity.score_toxicity(copies, model).collect()}
+    clean = toxicity.score_toxicity(copies.limit(1).withColumn("text", F.lit("")), model).first().toxicity
+    assert len(scores) == 1
+    assert scores.pop() > clean
+
+
 def test_languages(spark, docs, nothing):
     def text(letters: str, seed: int) -> str:
         lexicon = ["".join(random.Random(f"{letters}{n}").choices(letters, k=6)) for n in range(50)]

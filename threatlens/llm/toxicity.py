@@ -180,7 +180,9 @@ def _passages(text: TextSlice, model: ToxicityModel) -> Iterator[tuple[list, int
     """For each document: its segments in words, its number of words, and the byte edges of the segments."""
     words, keys = _word_keys(text)
     scores = model.word_scores(keys)
-    scores[1:][keys[-1][1:] == keys[-1][:-1]] = -DRIFT  # a word said again at once adds no evidence
+    docs = words.documents()
+    again = (keys[-1][1:] == keys[-1][:-1]) & (docs[1:] == docs[:-1])
+    scores[1:][again] = -DRIFT  # a word said again at once adds no evidence
     for row, (begin, end) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
         found = maximal_segments(scores[begin:end]) if end > begin else []
         places = [(int(words.starts[begin + a] - text.offsets[row]), int(words.ends[begin + b - 1] - text.offsets[row])) for a, b, _ in found]
