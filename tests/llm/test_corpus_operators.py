@@ -198,6 +198,13 @@ def test_decontamination_finds_changed_copies_of_a_common_item(spark):
     assert {r.doc_id for r in decontamination.find_contamination(docs, benchmark).collect()} == set(range(len(copies)))
 
 
+def test_contaminated_rows_without_an_id_are_dropped(spark):
+    item = words(90, 30)
+    docs = spark.createDataFrame([(None, item), (None, words(91, 30)), (1, words(92, 30) + " " + item)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [(None, words(91, 30))]
+
+
 def test_shards_are_even_and_stable(docs, nothing):
     shards = [f"s{n}" for n in range(10)]
     table = sharding.fill_table(shards, 997)
