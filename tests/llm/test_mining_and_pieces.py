@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -34,9 +35,9 @@ def test_pieces_are_right_after_the_table_starts_afresh(monkeypatch):
     monkeypatch.setattr(sentence_pieces, "REMEMBERED_CHARS", 5)
     table = sentence_pieces.ChunkTable(sentence_pieces.read_model())
     for text in ("some words", "other words", "some words"):
-        ids, counts = table.encode([text, ""])
-        assert ids.tolist() == table.model.encode(text)
-        assert counts.tolist() == [len(ids), 0]
+        [(count, ids, offsets)] = table.encode(pa.array([text, "", text]))
+        own = table.model.encode(text)
+        assert (count, ids.tolist(), offsets.tolist()) == (3, own + own, [0, len(own), len(own), 2 * len(own)])
 
 
 def collocations_by_loops(rows, support: int, longest: int) -> dict:

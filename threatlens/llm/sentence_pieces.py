@@ -9,9 +9,9 @@ distinct chunk once, with the public library, and joins the ids back by position
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,9 @@ from threatlens.sources.tables import table_path
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 #: Characters of distinct chunks that a task remembers before it starts afresh.
-REMEMBERED_CHARS = 1 << 25
+REMEMBERED_CHARS = 1 << 24
+#: Text that is cut into chunks together; a longer document makes a slice of its own.
+SLICE_BYTES = 1 << 21
 #: Token ids that are decoded together; a longer document is decoded on its own.
 IDS_AT_ONCE = 1 << 18
 
@@ -41,8 +43,6 @@ def read_model(path: str | None = None) -> bytes:
 class ChunkTable:
     """The ids of every chunk seen so far."""
 
-    split = re.compile(" +[^ ]*").findall
-
     def __init__(self, model: bytes) -> None:
         self.model = SentencePieceProcessor(model_proto=model)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
@@ -64,28 +64,37 @@ class ChunkTable:
         return self.model.encode(chunk[1:]) if len(chunk) > 1 else [self.model.piece_to_id(MARKER)]
 
     def _learn(self, chunks: list[str]) -> None:
+        if not chunks:
+            return
         found = list(map(self._segment, chunks))
         counts = np.fromiter(map(len, found), np.int64, len(found))
         self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks)), strict=True))
         self.chars += sum(map(len, chunks))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum()))])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and the number of ids of each."""
-        if self.chars > REMEMBERED_CHARS:
-            self._forget()
-        chunks = [self.split(" " + text.replace(MARKER, " ")) if text else [] for text in texts]
-        new = set().union(*chunks).difference(self.places)
-        if new:
-            self._learn(list(new))
-        places = np.concatenate([np.fromiter(map(self.places.__getitem__, c), np.int64, len(c)) for c in chunks])
-        counts = self.counts[places]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(self.starts[places] - ends + counts, counts) + np.arange(total)]
-        return ids, np.diff(np.concatenate([[0], ends])[np.cumsum([0, *map(len, chunks)])])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))])
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each run of texts: their number, their ids in a row and where each text's ids begin."""
+        texts = pc.replace_substring(texts, MARKER, " ")
+        marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        for text in text_slices(marked, SLICE_BYTES):
+            if self.chars > REMEMBERED_CHARS:
+                self._forget()
+            spaces = text.data == ord(" ")
+            begins = spaces.copy()
+            begins[1:] &= ~spaces[:-1]
+            begins[text.offsets[:-1][np.diff(text.offsets) > 0]] = True
+            edges = np.append(np.flatnonzero(begins), len(text.data))
+            buffers = [None, pa.py_buffer(edges), pa.py_buffer(text.data)]
+            chunks = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
+            distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+            self._learn([c for c in distinct if c not in self.places])
+            places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[chunks.indices.to_numpy()]
+            counts = self.counts[places]
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            ids = self.ids[np.repeat(self.starts[places] - ends[:-1], counts) + np.arange(ends[-1])]
+            yield len(text), ids, ends[np.searchsorted(edges[:-1], text.offsets)]
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids") -> DataFrame:
@@ -122,25 +131,26 @@ def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None =
 def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes, place: int, name: str) -> Iterator[pa.RecordBatch]:
     table = ChunkTable(model)
     for batch in batches:
-        column = pc.fill_null(batch.column(place), "")
-        for text in text_slices(column):
-            ids, counts = table.encode(column.slice(text.first, len(text)).to_pylist())
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            rows = batch.slice(text.first, len(text))
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))], names=[*batch.schema.names, name]
-            )
+        first = 0
+        for count, ids, offsets in table.encode(pc.fill_null(batch.column(place), "")):
+            rows = batch.slice(first, count)
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*batch.schema.names, name])
+            first += count
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], model: bytes, place: int, name: str) -> Iterator[pa.RecordBatch]:
     decode = SentencePieceProcessor(model_proto=model).decode
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(place)), 0).to_numpy(zero_copy_only=False))
+        column = batch.column(place)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+        values = column.flatten()
         first = 0
         while first < len(batch):
-            before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + IDS_AT_ONCE, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + IDS_AT_ONCE, "right")) - 1)
+            ids = values.slice(ends[first], ends[last] - ends[first]).to_numpy().tolist()
+            bounds = (ends[first : last + 1] - ends[first]).tolist()
+            texts = [decode(ids[a:b]) if b > a else "" for a, b in pairwise(bounds)]
             rows = batch.slice(first, last - first)
-            texts = [decode(ids) if ids else "" for ids in rows.column(place).to_pylist()]
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, name])
             first = last
