@@ -11,11 +11,14 @@ no shuffle.  Distances to fixed centres are exact DECIMAL(38,0): hashes are
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatlens.operators.common import materialize
 from threatlens.operators.features import FEATURE_ORDER, hashed_vectors
 from threatlens.operators.sparse_kmeans import fit_sparse_one_hot
 
@@ -41,16 +44,18 @@ def fit_kmeans(
 
 
 def fit_hashed(
-    hashed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER, seed: int = DEFAULT_SEED
+    hashed: DataFrame, k: int = DEFAULT_K, max_iter: int = BATCH_MAX_ITER, seed: int = DEFAULT_SEED, rows: str | None = None
 ) -> KMeansModel | None:
     """Fit k-means on the four hashes of ``hashed``; None when it has no rows.
 
+    A row stands for as many as its column ``rows`` says, or for one.
+
     The fit sees each distinct vector once, with its number of rows as weight,
     in partitions and an order that depend only on the vectors.  So equal rows
     give equal clusters, however they were stored.
     """
     partitions = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = hashed.groupBy(*FEATURE_ORDER).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    points = hashed.groupBy(*FEATURE_ORDER).agg(F.sum(rows or F.lit(1)).cast("double").alias("weight"))
     points = points.repartition(partitions, *FEATURE_ORDER).sortWithinPartitions(*FEATURE_ORDER)
     vectors = hashed_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
     model = None if vectors.isEmpty() else fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed, weight_col="weight")
@@ -86,6 +91,46 @@ def cluster_one_hot(
     return indexed.join(labels, ["urlIndex", "classificationIndex"])
 
 
+def cluster_intervals(records: DataFrame, k: int = DEFAULT_K, max_iter: int = STREAM_MAX_ITER) -> DataFrame:
+    """Fit k-means on the records of each ``interval`` alone; one row per interval and distinct (url, classification).
+
+    ``records`` has the hashed features and a column ``interval``.  The driver loops over
+    the intervals, as a stream does over its batches.
+    """
+    items = materialize(records.groupBy("interval", "url", "classification", *FEATURE_ORDER).agg(F.count(F.lit(1)).alias("rows")))
+    labelled = []
+    for row in items.select("interval").distinct().orderBy("interval").collect():
+        own = items.where(F.col("interval") == row.interval)
+        labelled.append(label_hashed(own, fit_hashed(own, k, max_iter, rows="rows")))
+    empty = items.where(F.lit(False)).withColumn("cluster", F.lit(None).cast("int"))
+    return reduce(DataFrame.unionByName, labelled, empty).select("interval", "url", "classification", "cluster")
+
+
+def cluster_stability(labelled: DataFrame) -> DataFrame:
+    """How far the clusters of each ``interval`` agree with those of the interval before, over the items in both.
+
+    Agreement is the Jaccard index of the two sets of pairs that share a cluster.  Pairs are
+    counted from the sizes of the clusters and of their intersections, so none is listed, and
+    cluster numbers need not mean the same.  It is null where no pair shares a cluster.
+    """
+    labelled = materialize(labelled)
+    order = labelled.select("interval").distinct()
+    order = order.withColumn("previous", F.lag("interval").over(Window.orderBy("interval"))).where(F.col("previous").isNotNull())
+    now = labelled.join(order, "interval")
+    before = labelled.select(F.col("interval").alias("previous"), "url", "classification", F.col("cluster").alias("old"))
+    shared = now.join(before, ["previous", "url", "classification"]).select("interval", "old", "cluster")
+    sides = [["interval", "old", "cluster"], ["interval", "old"], ["interval", "cluster"], ["interval"]]
+    sizes = shared.groupingSets(sides, "interval", "old", "cluster").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("side"))
+    pairs = F.expr("n * (n - 1) div 2")
+    counts = sizes.groupBy("interval").agg(
+        F.sum(F.when(F.col("side") == 3, F.col("n"))).alias("shared"),
+        *[F.sum(F.when(F.col("side") == side, pairs)).alias(name) for side, name in ((1, "together_before"), (2, "together_now"), (0, "together_both"))],
+    )
+    filled = order.join(counts, "interval", "left").na.fill(0, ["shared", "together_before", "together_now", "together_both"])
+    either = F.col("together_before") + F.col("together_now") - F.col("together_both")
+    return filled.withColumn("stability", F.when(either > 0, F.col("together_both") / either))
+
+
 # ---------------------------------------------------------------- fixed centres
 
 

@@ -19,7 +19,7 @@ are no watermarks and late events are never dropped.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threatlens.functions.murmur import string_hash
 from threatlens.functions.urls import tidy_url
 from threatlens.operators import clustering as C
 from threatlens.operators import features as FE
@@ -37,6 +38,7 @@ from threatlens.operators.domains import SuffixRules
 from threatlens.operators.store import ThreatStore
 from threatlens.plans import jobs as J
 from threatlens.sources.tables import JOINED_TOPIC, MONITORED_TOPICS, URL_TOPIC, WIRE_SCHEMA
+from threatlens.sources.topic_log import register_topic_log
 
 log = logging.getLogger(__name__)
 
@@ -228,6 +230,33 @@ def _url_batch_rows(batch: DataFrame, rules: SuffixRules) -> tuple[DataFrame, Da
     return FE.build_url_records(good, rules), _rejects(slim), slim
 
 
+def _joined_stream(stream: DataFrame) -> DataFrame:
+    """Joined-topic records decoded to url, classification and messageId, or a reject reason."""
+    return _slim(
+        I.joined_message_records(stream.where(F.col("topic") == JOINED_TOPIC)),
+        {"url": F.col("u.url"), "classification": F.col("u.classification"), "messageId": F.col("m.messageId")},
+    )
+
+
+def _joined_batch_rows(batch: DataFrame, rules: SuffixRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    joined = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    good = keep_rows(joined, F.col("reason").isNull()).select(*I.RECORD_KEY, "timestamp", "url", "classification", "messageId")
+    return FE.build_url_message_records(good, rules), _rejects(joined), joined
+
+
+def featurize_joined_stream(stream: DataFrame, rules: SuffixRules, run: StreamRun) -> StreamingQuery:
+    """Per batch: decode and featurize joined-topic records (``features``), rejects to ``rejects``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        records, bad, joined = _joined_batch_rows(batch, rules)
+        _write_batch(records, run, "features", batch_id)
+        _write_batch(bad, run, "rejects", batch_id)
+        joined.unpersist()
+        _counted(run, batch_id, None)
+
+    return _finish(_start(_joined_stream(stream), process, run, "featurize_joined_stream"), run)
+
+
 def featurize_url_stream(stream: DataFrame, rules: SuffixRules, run: StreamRun) -> StreamingQuery:
     """Per batch: decode and featurize URL-topic records (``features``), rejects to ``rejects``."""
 
@@ -278,6 +307,42 @@ def cluster_url_stream(
     return _finish(_start(_url_stream(stream), process, run, "cluster_url_stream"), run)
 
 
+def replay_url_topic(
+    spark: SparkSession, log_path: str, run: StreamRun, since: str | None = None, max_records: int | None = None
+) -> StreamingQuery:
+    """Read the URL topic of a topic log again from the moment ``since`` (``urls``, ``rejects``), to catch up after an outage.
+
+    A batch holds at most ``max_records`` records, rejected ones included.  The moment
+    counts only for a job without a checkpoint; a restarted one goes on where it stopped.
+    """
+    register_topic_log(spark)
+    options = {"path": log_path, "topic": URL_TOPIC, "startingTimestamp": since, "maxRecordsPerTrigger": max_records}
+    records = spark.readStream.format("topic_log").options(**{k: v for k, v in options.items() if v is not None}).load()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        slim = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        good = keep_rows(slim, F.col("reason").isNull())
+        urls = good.select(*I.RECORD_KEY, string_hash("`url`").alias("id"), "url", "classification")
+        _write_batch(urls, run, "urls", batch_id)
+        _write_batch(_rejects(slim), run, "rejects", batch_id)
+        slim.unpersist()
+        _counted(run, batch_id, None)
+
+    return _drain_or_run(_url_stream(records), process, run, "replay_url_topic")
+
+
+def _drain_or_run(stream: DataFrame, process: Callable[[DataFrame, int], None], run: StreamRun, name: str) -> StreamingQuery:
+    """Like ``_start`` and ``_finish`` for sources that plan one batch at a time: they are drained batch by batch."""
+    if not run.available_now:
+        return _start(stream, process, run, name)
+    query = _start(stream, process, replace(run, available_now=False, interval=None), name)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def label_url_stream(stream: DataFrame, rules: SuffixRules, model_path: str, run: StreamRun) -> StreamingQuery:
     """Label URL-topic records with the k-means model saved at ``model_path`` (``clusters``, ``rejects``).
 
@@ -338,18 +403,10 @@ def cluster_joined_stream(
     their generations are merged, which keeps the number of tables small.
     """
 
-    joined_stream = _slim(
-        I.joined_message_records(stream.where(F.col("topic") == JOINED_TOPIC)),
-        {"url": F.col("u.url"), "classification": F.col("u.classification"), "messageId": F.col("m.messageId")},
-    )
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        good = keep_rows(joined, F.col("reason").isNull()).select(
-            *I.RECORD_KEY, "timestamp", "url", "classification", "messageId"
-        )
-        _write_batch(_rejects(joined), run, "rejects", batch_id)
-        records = FE.build_url_message_records(good, rules).persist(StorageLevel.MEMORY_AND_DISK)
+        records, bad, joined = _joined_batch_rows(batch, rules)
+        _write_batch(bad, run, "rejects", batch_id)
+        records = records.persist(StorageLevel.MEMORY_AND_DISK)
         rows = records.count()
         if rows > 0:
             labelled = C.cluster_hashed(records, k=k, max_iter=max_iter)
@@ -364,4 +421,4 @@ def cluster_joined_stream(
         joined.unpersist()
         _counted(run, batch_id, rows)
 
-    return _finish(_start(joined_stream, process, run, "cluster_joined_stream"), run)
+    return _finish(_start(_joined_stream(stream), process, run, "cluster_joined_stream"), run)
