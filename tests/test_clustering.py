@@ -176,3 +176,48 @@ def test_sparse_one_hot_fit(spark, tables):
         x = vec(int(r.urlIndex), int(r.classificationIndex))
         dists = [float(np.sum((x - centres[j]) ** 2)) for j in order]
         assert dists[order.index(r.cluster)] <= min(dists) + 1e-9
+
+
+def test_feed_jobs_label_every_accepted_line(spark, tables):
+    urls = {(r.file_name, r.line_no): (r.url, r.classification) for r in Q.extract_url_threats(spark, tables).collect()}
+    hashes = {(r.file_name, r.line_no): tuple(getattr(r, c) for c in VEC) for r in Q.hash_url_features(spark, tables).collect()}
+    hashed = Q.cluster_feed_hashed(spark, tables).collect()
+    assert {(r.file_name, r.line_no): (r.url, r.classification) for r in hashed} == urls
+    assert {(r.file_name, r.line_no): tuple(getattr(r, c) for c in VEC) for r in hashed} == hashes
+    _check_labels(hashed, hashes)
+
+    index = {(r.file_name, r.line_no): (r.urlIndex, r.classificationIndex) for r in Q.index_categories(spark, tables).collect()}
+    one_hot = Q.cluster_feed_one_hot(spark, tables).collect()
+    assert {(r.file_name, r.line_no): (r.url, r.classification) for r in one_hot} == urls
+    assert {(r.file_name, r.line_no): (r.urlIndex, r.classificationIndex) for r in one_hot} == index
+    _check_labels(one_hot, index)
+
+
+def test_stability_counts_pairs(spark):
+    # Made-up clusters of four intervals; the third shares nothing with its neighbours.
+    choose = np.random.default_rng(5)
+    found = {day: {(f"u{n}", "x"): int(choose.integers(4)) for n in range(30) if choose.random() < 0.8} for day in (1, 2, 7)}
+    found[4] = {("other", "x"): 0}
+    rows = [(day, *item, cluster) for day, items in found.items() for item, cluster in items.items()]
+    got = C.cluster_stability(spark.createDataFrame(rows, "interval int, url string, classification string, cluster int")).collect()
+    want = {}
+    for before, day in ((1, 2), (2, 4), (4, 7)):
+        shared = sorted(found[before].keys() & found[day].keys())
+        pairs = [(a, b) for i, a in enumerate(shared) for b in shared[:i]]
+        old = {p for p in pairs if found[before][p[0]] == found[before][p[1]]}
+        new = {p for p in pairs if found[day][p[0]] == found[day][p[1]]}
+        want[day] = (before, len(shared), len(old), len(new), len(old & new), len(old & new) / len(old | new) if old | new else None)
+    columns = ("previous", "shared", "together_before", "together_now", "together_both", "stability")
+    assert {r.interval: tuple(r[c] for c in columns) for r in got} == want
+
+
+def test_intervals_are_clustered_on_their_own(spark):
+    # Made-up hashes; repeated rows add weight to an item and don't repeat it.
+    rows = [(day, f"u{n}", "x", n % 5 * 10**6, day, 0, 0) for day in (1, 2) for n in range(40) for _ in range(1 + n % 3)]
+    schema = "interval int, url string, classification string, classificationHash long, domainHash long, hostnameHash long, pathHash long"
+    got = C.cluster_intervals(spark.createDataFrame(rows, schema), k=5).collect()
+    assert len(got) == 80
+    for day in (1, 2):
+        assert len({(r.url, r.cluster) for r in got if r.interval == day}) == 40
+        assert len({(int(r.url[1:]) % 5, r.cluster) for r in got if r.interval == day}) == 5
+    assert C.cluster_intervals(spark.createDataFrame([], schema)).count() == 0

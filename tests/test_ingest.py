@@ -12,6 +12,7 @@ from tests import reference_rules as ref
 from pyspark.sql import functions as F
 
 from threatlens.operators import ingest as I
+from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB
 
 
@@ -211,7 +212,7 @@ def test_text_after_a_value_and_huge_times_are_rejected(spark):
         '{"data":{}}, {"data":{}}': "bad_json",
         '"{\\"data\\":{}}"': None,
         '"{\\"data\\":{}}" junk': "bad_json",
-        '{"data":{},"data":{}}': "bad_json",
+        '{"data":{},"data":{}}': None,
         '{"timestamp":99999999999999999,"data":{}}': "bad_timestamp",
         '{"timestamp":1476500000000,"data":{}}': None,
     }
@@ -235,3 +236,26 @@ def test_rejects_by_file_names_what_to_mend(spark):
     got = I.rejects_by_file(feed).collect()
     assert {r.reason: r.rejected for r in got} == want
     assert all(r.lines == len(lines) and r.share == r.rejected / len(lines) for r in got)
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    # Made-up lines with repeated keys in the header, the body, and a wrapped event.
+    event = '{"type":"A","type":"UrlFeed","host":"h","data":{"url":"http://a.test","url":"http://b.test","classification":["x"],"classification":["phish"]}}'
+    feed = spark.createDataFrame([("f", 1, event), ("f", 2, json.dumps(event))], "file_name string, line_no bigint, line string")
+    assert [tuple(r) for r in I.extract_url_threats(feed).collect()] == [("f", n, "http://b.test", "phish") for n in (1, 2)]
+    assert {(r.ok, r.type) for r in I.decode_events(feed).collect()} == {(True, "UrlFeed")}
+
+
+def test_read_feed_files_keeps_every_accepted_event(spark, tables):
+    want = {}
+    for r in _feed(spark, tables).collect():
+        try:
+            want[r.file_name, r.line_no] = ref.decode(r.line)
+        except ref.Reject:
+            pass
+    rows = Q.read_feed_files(spark, tables).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        event = want[r.file_name, r.line_no]
+        assert (r.type, r.uuid, r.host, r.event_time) == (event["type"], event["uuid"], event["host"], event["event_time"])
+        assert (json.loads(r.data) if r.data is not None else None) == event["data"]

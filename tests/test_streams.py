@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
+import shutil
 import tempfile
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import reference_rules as ref
 from threatlens.functions.urls import tidy_url
+from threatlens.operators import features as FE
 from threatlens.operators import ingest as I
+from threatlens.operators import reports as R
+from threatlens.operators.common import materialize
 from threatlens.operators.domains import SuffixRules
 from threatlens.plans import jobs as J
 from threatlens.plans import queries as Q
@@ -158,3 +167,99 @@ def test_feed_files_are_loaded_once_with_their_line_numbers(spark, tmp_path):
     want += [("long.jsonl", i, f"http://a.test/{i}") for i in range(1, 3001) if i % 7]
     assert got == want
     assert FF.loaded_rejects(spark, run).count() == 3000 // 7 + 1
+
+
+def test_topic_events_match_the_rules(spark, capture):
+    base, files = capture
+    run = _run("events")
+    S.append_topic_events(S.capture_stream(spark, files), run)
+    schema = "topic string, partition int, offset bigint, type string, uuid string, host string, event_time timestamp, data string"
+    want, records = {}, TB.read_wire_records(spark, base).where(F.col("topic") == TB.URL_TOPIC).collect()
+    for r in records:
+        try:
+            want[r.partition, r.offset] = ref.decode(ref.unwrap(r.value))
+        except ref.Reject:
+            pass
+    rows = S.read_batches(spark, run, "events", schema).collect()
+    assert {(r.partition, r.offset) for r in rows} == set(want)
+    for r in rows:
+        event = want[r.partition, r.offset]
+        assert (r.type, r.uuid, r.host, r.event_time) == (event["type"], event["uuid"], event["host"], event["event_time"])
+        assert (json.loads(r.data) if r.data is not None else None) == event["data"]
+    rejects = S.read_batches(spark, run, "rejects", "source string, ref string, raw string, reason string")
+    assert len(rows) + rejects.count() == len(records)
+
+
+def test_new_and_returning_domains_raise_alerts(spark, capture, tmp_path):
+    """The files arrive in two runs, so the second one needs what the first one left in the state store."""
+    base, files = capture
+    rules = SuffixRules(TB.read_suffix_rules(spark, base))
+    run, arrived = _run("alerts"), tmp_path / "arrived"
+    arrived.mkdir()
+    for names in (["capture-0.parquet", "capture-1.parquet"], ["capture-2.parquet", "capture-3.parquet"]):
+        for name in names:
+            shutil.copy2(f"{files}/{name}", arrived / name)
+        S.stage_urls(S.capture_stream(spark, str(arrived)), run)
+        S.alert_on_new_domains(spark, rules, run)
+    schema = "topic string, partition int, offset bigint, domainname string, url string, seen_at timestamp, last_seen timestamp"
+    got = {(r.partition, r.offset): (r.domainname, r.url, r.seen_at, r.last_seen) for r in S.read_batches(spark, run, "alerts", schema).collect()}
+
+    rows = FE.split_urls(materialize(I.url_topic_rows(TB.read_wire_records(spark, base))), rules).collect()
+    want, last = {}, {}
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        before = last.get(r.domainname)
+        if before is None or r.timestamp - before > timedelta(days=1):
+            want[r.partition, r.offset] = (r.domainname, r.url, r.timestamp, before)
+        last[r.domainname] = r.timestamp
+    assert got == want
+    assert any(row[3] for row in want.values())
+
+
+def test_links_match_their_first_near_report(spark):
+    """Made-up reports and links around one another, some exactly a window apart, some at the same time."""
+    choose, start = random.Random(7), datetime(2016, 10, 15)
+    urls = ["http://a.test/x", "https://A.test/x/", "b.test", "c.test/only", ""]
+
+    def moment():
+        return start + timedelta(minutes=choose.randrange(0, 1500, 30))
+
+    reports = [(choose.randrange(2), n, moment(), choose.choice(urls), f"label{n}") for n in range(60)]
+    links = [(choose.randrange(2), n, moment(), url, f"m{n}") for n in range(40) for url in choose.sample(urls, 2)]
+    got = R.match_links(
+        spark.createDataFrame(links, "partition int, offset long, timestamp timestamp, url string, messageId string"),
+        spark.createDataFrame(reports, "partition int, offset long, timestamp timestamp, url string, classification string"),
+    )
+    want, used = [], set()
+    for partition, offset, at, url, message in links:
+        near = [r for r in reports if ref.tidy(url) and ref.tidy(r[3]) == ref.tidy(url) and abs(r[2] - at) <= timedelta(hours=1)]
+        used.update(near)
+        first = min(near, key=lambda r: (r[2], r[0], r[1]), default=(None,) * 5)
+        want.append((partition, offset, first[0], first[1], url, first[4], message))
+    want += [(None, None, r[0], r[1], r[3], r[4], None) for r in reports if r not in used]
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+    assert used and len(used) < len(reports)
+
+
+def test_staged_topics_correlate_like_the_batch_tables(spark, capture):
+    base, files = capture
+    run, wire = _run("links"), TB.read_wire_records(spark, base)
+    S.stage_urls(S.capture_stream(spark, files), run)
+    S.stage_message_links(S.capture_stream(spark, files), run)
+    links = materialize(I.message_urls(wire, keep_time=True).fillna("", ["messageId"]))
+    want = R.match_links(links, materialize(I.url_topic_rows(wire)))
+    assert Counter(S.correlate_staged(spark, run).collect()) == Counter(want.collect())
+
+
+def test_events_count_in_the_hour_they_happened(spark, capture):
+    base, files = capture
+    run, want = _run("hours"), Counter()
+    S.count_event_hours(S.capture_stream(spark, files), run)
+    for r in TB.read_wire_records(spark, base).where(F.col("topic").isin(*TB.MONITORED_TOPICS)).collect():
+        try:
+            happened = ref.decode(ref.unwrap(r.value))["event_time"] or r.timestamp
+        except ref.Reject:
+            continue
+        late = happened < r.timestamp - timedelta(days=1)
+        want[r.topic, happened.replace(minute=0, second=0, microsecond=0), late] += 1
+    assert {(r.topic, r.hour, r.late): r.events for r in S.event_hours(spark, run).collect()} == want
+    assert {late for _, _, late in want} == {True, False}

@@ -193,3 +193,9 @@ def test_feature_vectors_are_hashes(spark, tables):
     for r in Q.assemble_hashed_features(spark, tables).collect():
         h = hashed[(r.file_name, r.line_no)]
         assert r.features == [float(h.classificationHash), float(h.domainHash), float(h.hostnameHash), float(h.pathHash)]
+
+
+def test_hosts_stay_without_rules(spark):
+    rules = SuffixRules(spark.createDataFrame([], "rule string, section string"))
+    hosts = spark.createDataFrame([("www.a.test",), ("",), ("b",)], "hostname string")
+    assert all(r.domainname == r.hostname for r in resolve_domains(hosts, "hostname", rules).collect())

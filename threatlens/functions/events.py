@@ -13,7 +13,7 @@ same pass instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HEADER_KEYS = ("type", "uuid", "host", "timestamp", "data")
@@ -46,8 +46,10 @@ def parse_strictly(text: Column) -> Column:
     """The VARIANT of a JSON text that holds one value and nothing after it, else null.
 
     Spark's parser stops after the first value.  Inside a list, whatever follows
-    either breaks the list or adds an item to it.  Objects with a repeated key are refused.
+    either breaks the list or adds an item to it.  Of a repeated key the last value
+    counts; Spark reads that choice from the session, where it stays.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END.replace("\x1e", "\\u001e") + '"]')))
     items = F.try_variant_get(listed, "$", "array<variant>")
     end = F.try_variant_get(F.try_element_at(items, F.lit(2)), "$", "string")

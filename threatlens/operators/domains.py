@@ -71,7 +71,8 @@ def resolve_domains(df: DataFrame, host_col: str, rules: SuffixRules, out_col: s
         work = work.withColumn(f"__k{d}", key)
         work = work.join(rules._side(d), F.col(f"__k{d}") == F.col(f"__s{d}"), "left")
     candidates: list[Column] = []
-    exceptions: list[Column] = []
+    # ``greatest`` needs two values, also where the rule list is empty.
+    exceptions: list[Column] = [F.lit(None).cast("int")]
     for d in range(1, rules.depth + 1):
         candidates.append(F.when(F.col(f"__exact{d}"), F.lit(d)))
         candidates.append(F.when(F.col(f"__wild{d}") & (F.col("__labels") >= d + 1), F.lit(d + 1)))

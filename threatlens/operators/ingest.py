@@ -394,8 +394,9 @@ def _list_length(body: Column, path: str) -> Column:
     return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items))
 
 
-def message_urls(wire: DataFrame) -> DataFrame:
+def message_urls(wire: DataFrame, keep_time: bool = False) -> DataFrame:
     """The distinct bad URLs that each accepted Message-topic event carries, one row each."""
+    extra = ["timestamp"] if keep_time else []
     d = F.col("ev.data_v")
     items = F.try_variant_get(d, "$.badUrls", "array<variant>")
     texts = F.transform(
@@ -403,6 +404,7 @@ def message_urls(wire: DataFrame) -> DataFrame:
     )
     return _message_events(wire).select(
         *RECORD_KEY,
+        *extra,
         F.explode(F.array_distinct(texts)).alias("url"),
         F.try_variant_get(d, "$.originalMessageId", "string").alias("messageId"),
         _list_length(d, "$.hashedRecipients").alias("recipients"),

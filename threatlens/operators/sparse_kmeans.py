@@ -58,9 +58,15 @@ def _norms(assigned: DataFrame) -> dict[int, tuple[float, float]]:
     return out
 
 
-def _assign(points: DataFrame, class_maps: DataFrame, url_maps: DataFrame, norms: dict) -> DataFrame:
-    """Each point's nearest centre; ties go to the lower cluster number."""
-    df = points.join(class_maps, "c", "left").join(url_maps, "u", "left")
+def _assign(points: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each point's nearest centre under the clusters of ``assigned``; ties go to the lower cluster number.
+
+    The table of classes is cached first, so Spark knows its size and broadcasts it
+    below ``spark.sql.autoBroadcastJoinThreshold``: points are not shuffled by class.
+    """
+    class_maps, norms = _class_maps(assigned).persist(), _norms(assigned)
+    class_maps.count()
+    df = points.join(class_maps, "c", "left").join(_url_maps(assigned), "u", "left")
     options = []
     for j, (n, norm) in sorted(norms.items()):
         a = F.coalesce(F.element_at(F.col("amap"), F.lit(j)), F.lit(0)).cast("double")
@@ -68,7 +74,9 @@ def _assign(points: DataFrame, class_maps: DataFrame, url_maps: DataFrame, norms
         dot = (F.when(F.col("ch"), a).otherwise(0.0) + F.when(F.col("uh"), b).otherwise(0.0)) / F.lit(n)
         options.append(F.struct((F.lit(norm) - 2 * dot).alias("d"), F.lit(j).alias("j")))
     best = options[0] if len(options) == 1 else F.least(*options)
-    return df.select("u", "c", "w", "uh", "ch", best.getField("j").cast("int").alias("cluster"))
+    moved = materialize(df.select("u", "c", "w", "uh", "ch", best.getField("j").cast("int").alias("cluster")))
+    class_maps.unpersist()
+    return moved
 
 
 def fit_sparse_one_hot(
@@ -98,9 +106,9 @@ def fit_sparse_one_hot(
     )
     if not seeds:
         return indexed.select("urlIndex", "classificationIndex", F.lit(None).cast("int").alias("cluster"))
-    assigned = materialize(_assign(points, _class_maps(init), _url_maps(init), _norms(init)))
+    assigned = _assign(points, init)
     for _ in range(max_iter - 1):
-        moved = materialize(_assign(points, _class_maps(assigned), _url_maps(assigned), _norms(assigned)))
+        moved = _assign(points, assigned)
         changed = moved.alias("n").join(assigned.alias("o"), ["u", "c"]).where(
             F.col("n.cluster") != F.col("o.cluster")
         ).limit(1).count()

@@ -33,12 +33,14 @@ from threatlens.functions.urls import tidy_url
 from threatlens.operators import clustering as C
 from threatlens.operators import features as FE
 from threatlens.operators import ingest as I
+from threatlens.operators import reports as R
 from threatlens.operators.common import keep_rows, materialize
 from threatlens.operators.domains import SuffixRules
 from threatlens.operators.store import ThreatStore
 from threatlens.plans import jobs as J
 from threatlens.sources.tables import JOINED_TOPIC, MONITORED_TOPICS, URL_TOPIC, WIRE_SCHEMA
 from threatlens.sources.topic_log import register_topic_log
+from threatlens.streaming import state
 
 log = logging.getLogger(__name__)
 
@@ -191,6 +193,89 @@ def append_topic_events(stream: DataFrame, run: StreamRun) -> StreamingQuery:
     return _finish(_start(decoded_stream, process, run, "append_topic_events"), run)
 
 
+# ---------------------------------------------------------------- decoded tables for stateful jobs
+
+_STAGED_KEY = "topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def _stage(decoded: DataFrame, run: StreamRun, table: str) -> StreamingQuery:
+    """Append decoded records to ``table``, split by status, exactly once through the file sink log.
+
+    Jobs with state read this table as a stream: their plans start from plain columns,
+    and several of them share one decode.
+    """
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    writer = decoded.withColumn("status", status).writeStream.format("parquet").partitionBy("status")
+    writer = writer.option("path", run.table(table)).option("checkpointLocation", f"{run.checkpoint_path}-{table}")
+    writer = writer.trigger(availableNow=True) if run.available_now else writer.trigger(processingTime=run.interval)
+    return _finish(writer.start(), run)
+
+
+def stage_urls(stream: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Append the URL topic's url, classification or reject reason to the table ``decoded_urls``."""
+    return _stage(_url_stream(stream), run, "decoded_urls")
+
+
+def staged_urls(reader, run: StreamRun) -> DataFrame:
+    """Accepted rows of ``decoded_urls``; ``reader`` is ``spark.read`` or ``spark.readStream``."""
+    schema = f"{_STAGED_KEY}, reason string, url string, classification string, raw string, status string"
+    return reader.schema(schema).parquet(run.table("decoded_urls")).where("status = 'accepted'").drop("reason", "raw", "status")
+
+
+def stage_message_links(stream: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Append the URLs that mail messages carry to the table ``message_links``, exactly once."""
+    writer = I.message_urls(stream, keep_time=True).drop("recipients").writeStream.format("parquet")
+    writer = writer.option("path", run.table("message_links")).option("checkpointLocation", f"{run.checkpoint_path}-links")
+    writer = writer.trigger(availableNow=True) if run.available_now else writer.trigger(processingTime=run.interval)
+    return _finish(writer.start(), run)
+
+
+def correlate_staged(spark: SparkSession, run: StreamRun, window: int = R.HOUR) -> DataFrame:
+    """Match the staged message links with the staged URL reports; see ``reports.match_links``."""
+    links = spark.read.schema(f"{_STAGED_KEY}, url string, messageId string").parquet(run.table("message_links"))
+    return R.match_links(links.fillna("", ["messageId"]), staged_urls(spark.read, run), window)
+
+
+def count_event_hours(stream: DataFrame, run: StreamRun, lateness: int = state.DAY, topics: tuple[str, ...] = MONITORED_TOPICS) -> StreamingQuery:
+    """Per batch: count the events of ``topics`` by the hour they happened (``event_hours``).
+
+    An event that happened more than ``lateness`` microseconds before its record arrived
+    counts as late.  Each batch adds its own counts, so no state is kept and no event is
+    ever too late to be reported; ``event_hours`` adds the batches up.
+    """
+    decoded = _slim(I.decoded_records(stream.where(F.col("topic").isin(*topics))), {"event_time": F.col("ev.event_time")})
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        happened = F.coalesce("event_time", "timestamp")
+        hour = F.timestamp_micros((F.floor(F.unix_micros(happened) / R.HOUR) * R.HOUR).cast("long"))
+        late = F.unix_micros(happened) < F.unix_micros("timestamp") - lateness
+        hours = keep_rows(batch, F.col("reason").isNull()).select("topic", hour.alias("hour"), late.alias("late"))
+        _write_batch(hours.groupBy("topic", "hour", "late").agg(F.count(F.lit(1)).alias("events")), run, "event_hours", batch_id)
+        _counted(run, batch_id, None)
+
+    return _finish(_start(decoded, process, run, "count_event_hours"), run)
+
+
+def event_hours(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Events by topic, hour and whether they were late, over all batches so far."""
+    counts = read_batches(spark, run, "event_hours", "topic string, hour timestamp, late boolean, events bigint")
+    return counts.groupBy("topic", "hour", "late").agg(F.sum("events").alias("events"))
+
+
+def alert_on_new_domains(spark: SparkSession, rules: SuffixRules, run: StreamRun, silence: int = state.DAY) -> StreamingQuery:
+    """Report staged URL rows whose registrable domain is new or returns after ``silence`` microseconds (``alerts``)."""
+    # Python processors need this store.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", state.STORE)
+    rows = FE.split_urls(staged_urls(spark.readStream, run), rules)
+
+    def process(alerts: DataFrame, batch_id: int) -> None:
+        _write_batch(alerts, run, "alerts", batch_id)
+        _counted(run, batch_id, None)
+
+    own = replace(run, checkpoint=f"{run.checkpoint_path}-alerts")
+    return _finish(_start(state.alert_on_new_domains(rows, silence), process, own, "alert_on_new_domains"), run)
+
+
 # ---------------------------------------------------------------- clustering streams
 
 
