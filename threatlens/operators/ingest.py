@@ -161,10 +161,14 @@ def unwrap_envelopes(wire: DataFrame) -> DataFrame:
     )
 
 
+def _payload_documents(wire: DataFrame) -> DataFrame:
+    """Records with ``__doc``, the VARIANT of their payload; null when envelope or payload are bad."""
+    return unwrapped_records(wire).withColumn("__doc", E.parse_strictly(F.col("event")))
+
+
 def parse_payloads(wire: DataFrame) -> DataFrame:
     """Schema-free JSON documents of the monitored topics (a string payload stays a string)."""
-    df = unwrapped_records(wire.where(F.col("topic").isin(*MONITORED_TOPICS)))
-    df = df.withColumn("__doc", E.parse_strictly(F.col("event")))
+    df = _payload_documents(wire.where(F.col("topic").isin(*MONITORED_TOPICS)))
     ok = F.col("__doc").isNotNull()
     doc_type = F.when(
         F.schema_of_variant(F.try_variant_get(F.col("__doc"), "$.type", "variant")) == "STRING",
@@ -178,6 +182,11 @@ def parse_payloads(wire: DataFrame) -> DataFrame:
     )
 
 
+def payload_texts(wire: DataFrame) -> DataFrame:
+    """Topic, arrival time and text of every payload that is one JSON value."""
+    return keep_rows(_payload_documents(wire), F.col("__doc").isNotNull()).select("topic", "timestamp", "event")
+
+
 def decoded_records(wire: DataFrame) -> DataFrame:
     """Records with the decoded event struct ``ev`` (null when the envelope is bad) and ``reason``."""
     df = _decode_text(unwrapped_records(wire), "event", "ev")

@@ -18,6 +18,7 @@ from threatlens.operators import ingest as I
 from threatlens.operators import reports as R
 from threatlens.operators.common import materialize
 from threatlens.operators.domains import SuffixRules, resolve_domains
+from threatlens.operators.payload_fields import profile_fields
 from threatlens.operators.store import stamp
 from threatlens.plans import jobs as J
 from threatlens.session import new_work_dir
@@ -308,6 +309,17 @@ def approx_distinct_urls(spark: SparkSession, base: str) -> DataFrame:
     return R.approx_distinct_urls(_topic_rows(spark, base))
 
 
+def distinct_urls_by_span(spark: SparkSession, base: str) -> DataFrame:
+    """Store one summary per hour of the URL topic, then answer from the stored summaries alone."""
+    path = f"{new_work_dir(spark, 'url-sketches')}/hours"
+    R.hourly_sketches(I.url_topic_rows(_wire(spark, base))).write.parquet(path)
+    return R.distinct_urls_by_span(spark.read.parquet(path))
+
+
+def profile_payload_fields(spark: SparkSession, base: str) -> DataFrame:
+    return profile_fields(I.payload_texts(_wire(spark, base)))
+
+
 def approx_top_domains(spark: SparkSession, base: str) -> DataFrame:
     rows = FE.split_urls(_topic_rows(spark, base), _rules(spark, base))
     return R.approx_top_domains(rows)

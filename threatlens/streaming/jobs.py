@@ -24,7 +24,7 @@ from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -165,11 +165,11 @@ def monitor_topics(stream: DataFrame, run: StreamRun, topics: tuple[str, ...] =
     docs_stream = I.parse_payloads(stream.where(F.col("topic").isin(*topics)))
 
     def process(docs: DataFrame, batch_id: int) -> None:
-        docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = docs.count()
-        _write_batch(docs, run, "docs", batch_id)
+        # The write counts the records as they pass, so the batch is read once.
+        seen = Observation()
+        _write_batch(docs.observe(seen, F.count(F.lit(1)).alias("records")), run, "docs", batch_id)
+        rows = seen.get["records"]
         _write_batch(spark.createDataFrame([(rows,)], "records bigint"), run, "batch_counts", batch_id)
-        docs.unpersist()
         _counted(run, batch_id, rows)
 
     return _finish(_start(docs_stream, process, run, "monitor_topics"), run)
