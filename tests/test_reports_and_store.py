@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+import shutil
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests import reference_rules as ref
 from threatlens.operators import ingest as I
 from threatlens.operators.reports import correlate_threats
+from threatlens.operators.store import ThreatStore
 from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB
 
@@ -149,36 +154,53 @@ def test_find_id_collisions(spark, tables):
     assert got == want
 
 
-def test_store_generations_and_snapshots(spark, tmp_path):
-    from threatlens.operators.store import ThreatStore
+# Made-up store documents, with the order in which they came.
+STORED = "id long, url string, classification string, cluster int, messageId string, createdAt string, seq long"
+
 
-    # Made-up store documents for the test.
-    schema = "id long, url string, classification string, cluster int, messageId string, createdAt string, seq long"
+def _stored(store) -> list[tuple]:
+    return sorted(tuple(r) for r in store.read().collect())
 
-    def docs(rows):
-        return spark.createDataFrame(rows, schema)
 
+def test_upserts_replace_documents_with_the_same_id(spark, tmp_path):
+    store = ThreatStore(spark, str(tmp_path / "store"))
+    assert not store.exists()
+    first = [(1, "a", "phish", 0, None, "2016-09-01T00:00:00", 0), (2, "b", "spam", 1, "", "2016-09-01T00:00:00", 0)]
+    store.initialize(spark.createDataFrame(first, STORED))
+    assert store.exists()
+    new = [(2, "b2", "spam", 3, "m", "t1", 1), (2, "b3", "spam", 4, "m", "t1", 2), (3, "c", "x", 5, "", "t1", 1)]
+    want = [(1, "a", "phish", 0, None, "2016-09-01T00:00:00"), (2, "b3", "spam", 4, "m", "t1"), (3, "c", "x", 5, "", "t1")]
+    for _ in range(2):
+        store.upsert(spark.createDataFrame(new, STORED), ["seq"])
+        assert _stored(store) == want
+    store.upsert(spark.createDataFrame([], STORED), ["seq"])
+    assert _stored(ThreatStore(spark, str(tmp_path / "store"))) == want
+    # Documents can be replaced by ones that are computed from the store itself.
+    store.upsert(store.read().withColumn("cluster", F.lit(9)), ["createdAt"])
+    assert [row[:3] + (9,) + row[4:] for row in want] == _stored(store)
+
+
+def test_an_upsert_that_stops_is_finished_by_the_next_use(spark, tmp_path, monkeypatch):
+    rows = [(n, f"u{n}", "x", 0, "", "t0", 0) for n in range(100)]
+    newer = [(n, f"new{n}", "y", 1, "", "t1", 1) for n in range(90, 110)]
+    want = sorted([row[:-1] for row in rows[:90]] + [row[:-1] for row in newer])
     store = ThreatStore(spark, str(tmp_path / "store"))
-    store.initialize(docs([(1, "a", "phish", 0, None, "2016-09-01T00:00:00", 0), (2, "b", "spam", 1, "", "2016-09-01T00:00:00", 0)]))
-    store.upsert(docs([(2, "b2", "spam", 3, "m", "t1", 1), (2, "b3", "spam", 4, "m", "t1", 2), (3, "c", "x", 5, "", "t1", 1)]), 1, ["seq"])
-    first = sorted(tuple(r) for r in store.read().collect())
-    assert first == [(1, "a", "phish", 0, None, "2016-09-01T00:00:00"), (2, "b3", "spam", 4, "m", "t1"), (3, "c", "x", 5, "", "t1")]
-    store.upsert(docs([(2, "b2", "spam", 3, "m", "t1", 1), (2, "b3", "spam", 4, "m", "t1", 2), (3, "c", "x", 5, "", "t1", 1)]), 1, ["seq"])
-    assert sorted(tuple(r) for r in store.read().collect()) == first
-    store.compact(1, fanout=2)
-    assert store.parts() == [(1, 1), (0, 0)]
-    store.upsert(docs([(1, "a2", "malware", 7, "", "t2", 1)]), 2, ["seq"])
-    store.compact(2, fanout=2)
-    assert store.parts() == [(1, 2), (0, 0)]
-    after = [(1, "a2", "malware", 7, "", "t2")] + first[1:]
-    assert sorted(tuple(r) for r in store.read().collect()) == after
-    # A batch replayed after its generation was merged replaces its documents there too.
-    store.upsert(docs([(1, "a3", "malware", 7, "", "t3", 1)]), 2, ["seq"])
-    assert sorted(tuple(r) for r in store.read().collect()) == [(1, "a3", "malware", 7, "", "t3")] + first[1:]
-    for generation in (3, 4):
-        store.upsert(docs([(generation, "new", "spam", 1, "", "t4", 1)]), generation, ["seq"])
-        store.compact(generation, fanout=2)
-    assert store.parts() == [(1, 4), (0, 0)] and store.read().count() == 4
+    store.initialize(spark.createDataFrame(rows, STORED))
+
+    def stop(self):
+        # Spark deletes a partition before it puts the new one in its place.
+        shutil.rmtree(next((tmp_path / "store/documents").glob("part=*")))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ThreatStore, "_replace_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.upsert(spark.createDataFrame(newer + [(n, f"u{n}", "x", 0, "", "t0", 0) for n in range(90)], STORED), ["seq"])
+    assert _stored(ThreatStore(spark, str(tmp_path / "store"))) == want
+    # A stop before everything is staged leaves the store as it was.
+    (tmp_path / "store/staged/_SUCCESS").unlink()
+    (tmp_path / "store/staged/_DONE").unlink()
+    assert _stored(ThreatStore(spark, str(tmp_path / "store"))) == want
 
 
 def test_recluster_store_changes_only_clusters(spark, data_root):

@@ -1,20 +1,10 @@
 """The keyed threat store: documents upserted by id.
 
-The store is a Parquet table laid out as generations, ``batch_id=<n>``: the
-initial documents are generation 0 and every upsert writes one more.  Within a
-generation each id appears once (the latest record wins).  Reading resolves
-each id to its document from the highest generation, one shuffle on ``id``.
-
-Writes are idempotent: an upsert replaces its own generation folder, so a batch
-replayed after a failure rewrites the same documents instead of adding copies.
-
-``compact`` merges recent generations with each other, not with the whole store:
-after every tenth generation the last ten become one table, after every hundredth
-the last hundred, and so on.  A document is so rewritten once per power of ten,
-and reads open few tables.  Merged tables lie beside the store
-(``<path>.merged/range=<first>to<last>``); the starting documents are never
-rewritten.  Only complete tables count (those with Spark's success marker), and
-nothing is deleted.
+The store is a Parquet table partitioned by a hash of ``id``.  An upsert joins the new
+documents with the partitions that they fall into, writes the result beside the table
+and then replaces those partitions.  If it stops in between, the next use of the store
+finishes it, so nothing is lost; an upsert that is repeated changes nothing.  One writer
+at a time may use a store.
 
 In production the same documents can go to a search index with the id as
 document key (see ``write_to_index``); this table is the offline equivalent.
@@ -25,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatlens.operators.common import materialize
 from threatlens.sources.tables import STORE_COLUMNS
 
-GENERATION = "batch_id"
+#: Partitions of the table.  An upsert rewrites those that it touches.
+PARTITIONS = 32
+_DOCUMENT = "id bigint, url string, classification string, cluster int, messageId string, createdAt string"
 
 
 def created_at(ts=None) -> F.Column:
@@ -42,6 +35,10 @@ def stamp(ts: F.Column, day: bool = False) -> F.Column:
     return F.date_format(utc, "yyyy-MM-dd") if day else F.replace(utc.cast("string"), F.lit(" "), F.lit("T"))
 
 
+def _part() -> F.Column:
+    return F.pmod(F.xxhash64("id"), F.lit(PARTITIONS)).cast("int").alias("part")
+
+
 def latest_per_id(docs: DataFrame, order_cols: list[str]) -> DataFrame:
     """One document per id: the one with the greatest ``order_cols``."""
     doc = F.struct(*STORE_COLUMNS)
@@ -55,103 +52,54 @@ class ThreatStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _generation_path(self, generation: int) -> str:
-        return f"{self.path}/{GENERATION}={generation}"
+        self.table, self.staged = f"{self.path}/documents", f"{self.path}/staged"
 
     def exists(self) -> bool:
         """True once the starting documents are complete; a half-written start does not count."""
-        marker, fs = self._fs_path(f"{self._generation_path(0)}/_SUCCESS")
-        return fs.exists(marker)
+        return self._has(f"{self.table}/_SUCCESS")
 
     def initialize(self, docs: DataFrame) -> None:
-        """Write the starting documents as generation 0 (ids are unique there)."""
-        self._write(docs.select(*STORE_COLUMNS), 0)
-
-    def upsert(self, docs: DataFrame, generation: int, order_cols: list[str]) -> None:
-        """Upsert ``docs`` as ``generation``; among equal ids the greatest ``order_cols`` wins."""
-        if generation < 1:
-            raise ValueError("upsert generations start at 1; 0 holds the initial documents")
-        self._write(latest_per_id(docs, order_cols), generation)
-        # A replayed batch also replaces what it wrote into merged tables, the narrowest first.
-        for first, last in self._merged():
-            if first <= generation <= last:
-                self._merge(first, last)
-
-    def _write(self, docs: DataFrame, generation: int) -> None:
-        docs.select(*STORE_COLUMNS).write.mode("overwrite").parquet(self._generation_path(generation))
-
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """Write the starting documents (ids are unique there)."""
+        self._write(docs.select(*STORE_COLUMNS, _part()), self.table)
+
+    def read(self) -> DataFrame:
+        """All documents, as they are until the next upsert."""
+        return self._documents().select(*STORE_COLUMNS)
+
+    def upsert(self, docs: DataFrame, order_cols: list[str]) -> None:
+        """Put ``docs`` in the place of those with the same id; among equal new ids the greatest ``order_cols`` wins."""
+        new = materialize(latest_per_id(docs, order_cols).select(*STORE_COLUMNS, _part()))
+        touched = [row.part for row in new.select("part").distinct().collect()]
+        kept = self._documents().where(F.col("part").isin(touched)).join(new.select("id"), "id", "left_anti")
+        self._write(kept.unionByName(new), self.staged)
+        self._replace_partitions()
+
+    def _documents(self) -> DataFrame:
+        if self._has(f"{self.staged}/_SUCCESS") and not self._has(self._done):
+            self._replace_partitions()
+        return self.spark.read.schema(f"{_DOCUMENT}, part int").parquet(self.table)
+
+    def _replace_partitions(self) -> None:
+        staged = self.spark.read.schema(f"{_DOCUMENT}, part int").parquet(self.staged)
+        self._write(staged, self.table, partitionOverwriteMode="dynamic")
+        path, files = self._file(self._done)
+        files.create(path).close()
+
+    def _write(self, docs: DataFrame, path: str, **options: str) -> None:
+        docs.hint("rebalance", "part").write.mode("overwrite").options(**options).partitionBy("part").parquet(path)
 
     @property
-    def merged_root(self) -> str:
-        return f"{self.path}.merged"
-
-    def _range_path(self, first: int, last: int) -> str:
-        return self._generation_path(first) if first == last else f"{self.merged_root}/range={first}to{last}"
-
-    def _complete(self, root: str, prefix: str) -> list[str]:
-        folder, fs = self._fs_path(root)
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        found = [n for n in names if n.startswith(prefix) and fs.exists(self._fs_path(f"{root}/{n}/_SUCCESS")[0])]
-        return [n.removeprefix(prefix) for n in found]
-
-    def _merged(self) -> list[tuple[int, int]]:
-        ranges = [name.split("to") for name in self._complete(self.merged_root, "range=")]
-        return sorted(((int(first), int(last)) for first, last in ranges), key=lambda r: r[1] - r[0])
-
-    def _singles(self) -> list[tuple[int, int]]:
-        return [(int(g), int(g)) for g in self._complete(self.path, f"{GENERATION}=")]
-
-    def parts(self) -> list[tuple[int, int]]:
-        """The (first, last) generations of the tables that a read opens, newest first."""
-        return _cover(self._singles() + self._merged())
-
-    def newest(self) -> int:
-        return self.parts()[0][1]
-
-    def _resolve(self, parts: list[tuple[int, int]]) -> DataFrame:
-        """The documents of ``parts``, each id from its highest generation."""
-        single = [self._range_path(*p) for p in parts if p[0] == p[1]]
-        merged = [self._range_path(*p) for p in parts if p[0] != p[1]]
-        tables = []
-        if single:
-            tables.append(self.spark.read.option("basePath", self.path).parquet(*single))
-        if merged:
-            table = self.spark.read.option("basePath", self.merged_root).parquet(*merged)
-            tables.append(table.withColumn(GENERATION, F.substring_index("range", "to", -1).cast("int")).drop("range"))
-        docs = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
-        doc = F.struct(*STORE_COLUMNS)
-        return docs.groupBy("id").agg(F.max_by(doc, F.col(GENERATION)).alias("__doc")).select("__doc.*")
+    def _done(self) -> str:
+        """Tells that the staged partitions are in the table; the next upsert replaces it with them."""
+        return f"{self.staged}/_DONE"
 
-    def read(self) -> DataFrame:
-        """The current documents: each id from its highest generation."""
-        return self._resolve(self.parts())
-
-    def _merge(self, first: int, last: int) -> None:
-        inner = [r for r in self._singles() + self._merged() if first <= r[0] and r[1] <= last and r != (first, last)]
-        if inner:
-            self._resolve(_cover(inner)).write.mode("overwrite").parquet(self._range_path(first, last))
-
-    def compact(self, generation: int, fanout: int = 10) -> None:
-        """Merge the generations that end with ``generation``, if it is a multiple of ``fanout``."""
-        span = 1
-        while generation % (span * fanout) == 0:
-            span *= fanout
-        if span > 1:
-            self._merge(generation - span + 1, generation)
-
-
-def _cover(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The widest of ``ranges`` that together hold every generation once, newest first."""
-    chosen: list[tuple[int, int]] = []
-    for first, last in sorted(ranges, key=lambda r: (-r[1], r[0])):
-        if not chosen or last < chosen[-1][0]:
-            chosen.append((first, last))
-    return chosen
+    def _has(self, path: str) -> bool:
+        path, files = self._file(path)
+        return files.exists(path)
+
+    def _file(self, path: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def write_to_index(docs: DataFrame, resource: str = "url_message/url_message", **options: str) -> None:

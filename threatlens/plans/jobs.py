@@ -135,10 +135,10 @@ def recluster_store(
 ) -> DataFrame:
     """Refit one k-means over every stored document and write the new clusters back.
 
-    The result becomes a new generation; until it is complete, reads see the old one.
+    The result replaces the stored documents once it is complete.
     """
     hashed = FE.add_hashes(store.read().drop("cluster"), rules)
-    store.upsert(C.cluster_hashed(hashed, k=k, max_iter=max_iter), store.newest() + 1, ["createdAt"])
+    store.upsert(C.cluster_hashed(hashed, k=k, max_iter=max_iter), ["createdAt"])
     return store.read()
 
 
@@ -149,14 +149,13 @@ def backfill_feed_to_store(
     out_dir: str,
     k: int = C.DEFAULT_K,
     max_iter: int = C.BATCH_MAX_ITER,
-    generation: int = 1,
 ) -> JobOutput:
     """Cluster the whole feed once and upsert its URLs (id = hash of url, messageId '') into the store."""
     accepted, rejects = stage_feed(feed, out_dir)
     hashed = FE.hash_url_features(accepted, rules, tuple(FEED_KEY)).withColumn("id", string_hash("`url`"))
     labelled = C.cluster_hashed(hashed, k=k, max_iter=max_iter)
     store = open_store(feed.sparkSession, f"{out_dir}/store", initial_store)
-    store.upsert(store_documents(labelled, message_col=None), generation, FEED_KEY)
+    store.upsert(store_documents(labelled, message_col=None), FEED_KEY)
     return JobOutput(store.read(), rejects, store.path)
 
 
@@ -191,13 +190,12 @@ def replay_joined_topic_batch(
     out_dir: str,
     k: int = C.DEFAULT_K,
     max_iter: int = C.STREAM_MAX_ITER,
-    generation: int = 1,
 ) -> JobOutput:
     """Reprocess a whole captured joined topic as one batch: one fit, then upsert into the store."""
     records, rejects = stage_joined(wire, rules, out_dir)
     labelled = C.cluster_hashed(records, k=k, max_iter=max_iter)
     store = open_store(wire.sparkSession, f"{out_dir}/store", initial_store)
-    store.upsert(store_documents(labelled), generation, RECORD_ORDER)
+    store.upsert(store_documents(labelled), RECORD_ORDER)
     return JobOutput(store.read(), rejects, store.path)
 
 

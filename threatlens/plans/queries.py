@@ -370,7 +370,7 @@ def _stored_threats(spark: SparkSession, base: str) -> DataFrame:
 def upsert_threats(spark: SparkSession, base: str) -> DataFrame:
     docs = _stored_threats(spark, base)
     store = J.open_store(spark, f"{new_work_dir(spark, 'upsert')}/store", TB.read_threat_store(spark, base))
-    store.upsert(docs, 1, list(RECORD_ORDER))
+    store.upsert(docs, list(RECORD_ORDER))
     return store.read()
 
 

@@ -479,13 +479,10 @@ def cluster_joined_stream(
     run: StreamRun,
     k: int = C.DEFAULT_K,
     max_iter: int = C.STREAM_MAX_ITER,
-    compact_every: int = 10,
 ) -> StreamingQuery:
     """Per batch: cluster new URL-and-message records on their own and upsert them into ``store``.
 
-    The store generation of a batch is its batch id + 1, so a replayed batch
-    overwrites the documents it wrote before.  Every ``compact_every`` batches
-    their generations are merged, which keeps the number of tables small.
+    A batch that is replayed after a failure puts the same documents in the same places.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -495,11 +492,9 @@ def cluster_joined_stream(
         rows = records.count()
         if rows > 0:
             labelled = C.cluster_hashed(records, k=k, max_iter=max_iter)
-            store.upsert(J.store_documents(labelled), batch_id + 1, list(J.RECORD_ORDER))
+            store.upsert(J.store_documents(labelled), list(J.RECORD_ORDER))
         else:
             print(f"batch {batch_id}: no URL-and-message rows, nothing to cluster or store")
-        if compact_every:
-            store.compact(batch_id + 1, compact_every)
         spark = batch.sparkSession
         _write_batch(spark.createDataFrame([(rows, rows > 0)], "rows bigint, fitted boolean"), run, "batches", batch_id)
         records.unpersist()
