@@ -272,3 +272,56 @@ def test_pseudo_likelihood_prefers_the_corpus(spark, docs, nothing):
 def test_windows_stay_inside_documents():
     text = next(pseudo_likelihood.text_slices(pa.array(["ab", "c"])))
     assert [w.to_bytes(7, "big") for w in pseudo_likelihood.text_windows(text).tolist()] == [b"\0\0\0ab\0\0", b"\0\0ab\0\0\0", b"\0\0\0c\0\0\0"]
+
+
+def test_byte_probabilities_sum_to_one_and_scores_add_up(spark):
+    """Scores of documents against a loop over their bytes, with the network that a short training gave."""
+    texts = ["the cat sat on the mat", "é\0x", "a", "", None, "zz" * 40]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    network = pseudo_likelihood.fit_network(table)
+
+    def window(content: bytes, at: int) -> int:
+        around = b"\0\0\0" + content + b"\0\0\0"
+        return int.from_bytes(around[at : at + 7], "big")
+
+    start = window(b"the cat", 3) & ~(255 << 24)
+    every = np.exp(pseudo_likelihood.log_probabilities(network, np.array([start | byte << 24 for byte in range(256)])))
+    assert abs(every.sum() - 1) < 1e-4
+    for row in pseudo_likelihood.score_documents(table, network).collect():
+        content = (row.text or "").encode()
+        each = [float(pseudo_likelihood.log_probabilities(network, np.array([window(content, at)]))[0]) for at in range(len(content))]
+        assert row.n_scored == len(content)
+        assert abs(row.log_likelihood - sum(each)) < 1e-3 * max(len(each), 1)
+
+
+def test_contamination_equals_aligning_every_pair(spark):
+    """Made-up items and edited copies, in a script without spaces too: the seeds lose nothing that alignment admits."""
+    choose = random.Random(60)
+    vocabulary = words(61, 80).split()
+    chinese = "".join(chr(choose.randrange(0x4E00, 0x4F00)) for _ in range(40))
+    items = [" ".join(choose.choices(vocabulary, k=n)) for n in (3, 5, 8, 13, 30, 45)] + [chinese, "two words"]
+
+    def edited(text: str) -> str:
+        parts = list(text) if text == chinese else text.split()
+        for at in range(0, len(parts), choose.choice([3, 4, 7])):
+            parts[at] = choose.choice(["", "新" if text == chinese else "changed", parts[at] + ("一二" if text == chinese else " added words")])
+        return ("" if text == chinese else " ").join(parts)
+
+    texts = [" ".join([*choose.choices(vocabulary, k=50), copy, *choose.choices(vocabulary, k=30)]) for item in items for copy in (item, *(edited(item) for _ in range(12)))]
+    third = [w if n % 3 else "changed" for n, w in enumerate(items[5].split())]
+    texts += [words(62, 100) + " " + " ".join(third), "前文" + chinese + "後文", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    want = {}
+    for i, item in enumerate(items):
+        _, own = decontamination._word_hashes(next(decontamination.text_slices(pa.array([item]))))
+        for d, text in enumerate(texts):
+            if text and len(own) >= 3:
+                _, found = decontamination._word_hashes(next(decontamination.text_slices(pa.array([text]))))
+                score, _, _, same = decontamination.align(own, found)
+                if score / len(own) >= 0.5 and same >= min(6, len(own)):
+                    want[d, i] = score / len(own)
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.find_contamination(docs, benchmark).collect()}
+    assert got == pytest.approx(want)
+    assert (len(texts) - 4, 5) in got
+    assert (len(texts) - 3, 6) in got

@@ -3,7 +3,8 @@
 A small network predicts every character (a UTF-8 byte) from its neighbours on
 both sides, with the character itself masked.  The sum of the log-probabilities
 it gives to the characters that are there is the document's pseudo-likelihood;
-text unlike the corpus scores low.
+text unlike the corpus scores low.  A byte is predicted in two steps, its upper half
+and then its lower half given the upper one, which takes 32 outputs instead of 256.
 
 The network sees a window of bytes, so all that the corpus can teach it is how
 often each window occurs.  Spark counts the windows of all documents; the network
@@ -34,8 +35,8 @@ ROUNDS, RATE, BATCH = 4, 0.05, 4096
 COUNTED_BYTES = 2 << 20
 #: Distinct windows that a task holds at once.
 HELD_WINDOWS = 1 << 21
-#: Parts that the windows are trained in side by side.
-PARTS = 24
+#: Parts that the windows are trained in side by side, at least, and the most windows in one.
+PARTS, PART_WINDOWS = 24, 2_000_000
 
 _WINDOWS = pa.schema([("window", pa.int64()), ("number", pa.int64())])
 _WIDTH = 2 * REACH + 1
@@ -45,22 +46,22 @@ Network = dict[str, np.ndarray]
 
 def new_network(seed: int = 7) -> Network:
     random = np.random.default_rng(seed)
-    shapes = {"embed": (256, EMBEDDING), "inner": (2 * REACH * EMBEDDING, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, 256), "outer_bias": (256,)}
+    shapes = {"embed": (256, EMBEDDING), "inner": (2 * REACH * EMBEDDING, HIDDEN), "inner_bias": (HIDDEN,), "given": (16, HIDDEN)}
+    shapes |= {"upper": (HIDDEN, 16), "upper_bias": (16,), "lower": (HIDDEN, 16), "lower_bias": (16,)}
     return {k: (random.normal(0, 1 / np.sqrt(s[0]) if k != "embed" else 0.3, s) * (len(s) > 1)).astype(np.float32) for k, s in shapes.items()}
 
 
 def text_windows(text: TextSlice) -> np.ndarray:
     """The window around every byte, packed into a long; beyond the ends of a document there are zero bytes."""
-    size = len(text.data)
     docs = np.repeat(np.arange(len(text)), np.diff(text.offsets))
-    at = np.arange(size)
-    low, high = text.offsets[:-1][docs], text.offsets[1:][docs]
-    packed = np.zeros(size, dtype=np.int64)
-    for shift in range(-REACH, REACH + 1):
-        place = at + shift
-        byte = np.where((place >= low) & (place < high), text.data[np.clip(place, 0, size - 1)], 0)
-        packed = packed << 8 | byte
-    return packed
+    # Zero bytes before, between and after the documents keep windows apart.
+    places = np.arange(len(text.data)) + REACH * (docs + 1)
+    spaced = np.zeros(len(text.data) + REACH * (len(text) + 1), dtype=np.int64)
+    spaced[places] = text.data
+    packed = np.zeros(len(spaced) - 2 * REACH, dtype=np.int64)
+    for shift in range(_WIDTH):
+        packed = packed << 8 | spaced[shift : shift + len(packed)]
+    return packed[places - REACH]
 
 
 def _split(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +70,18 @@ def _split(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(bytes_, REACH, axis=1), bytes_[:, REACH]
 
 
-def _forward(network: Network, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    seen = network["embed"][neighbours].reshape(len(neighbours), -1)
-    hidden = np.tanh(seen @ network["inner"] + network["inner_bias"])
-    scores = hidden @ network["outer"] + network["outer_bias"]
+def _log_shares(scores: np.ndarray) -> np.ndarray:
     scores -= scores.max(axis=1, keepdims=True)
-    return seen, hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+
+def _forward(network: Network, neighbours: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The inputs, and for each half of the byte the hidden layer and the log-probabilities of its 16 values."""
+    seen = network["embed"][neighbours].reshape(len(neighbours), -1)
+    inner = seen @ network["inner"] + network["inner_bias"]
+    first, second = np.tanh(inner), np.tanh(inner + network["given"][upper])
+    halves = first @ network["upper"] + network["upper_bias"], second @ network["lower"] + network["lower_bias"]
+    return seen, first, _log_shares(halves[0]), second, _log_shares(halves[1])
 
 
 def log_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
@@ -82,10 +89,19 @@ def log_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
     out = np.empty(len(windows), dtype=np.float32)
     for begin in range(0, len(windows), BATCH):
         neighbours, middle = _split(windows[begin : begin + BATCH])
-        out[begin : begin + BATCH] = _forward(network, neighbours)[2][np.arange(len(middle)), middle]
+        _, _, upper, _, lower = _forward(network, neighbours, middle >> 4)
+        rows = np.arange(len(middle))
+        out[begin : begin + BATCH] = upper[rows, middle >> 4] + lower[rows, middle & 15]
     return out
 
 
+def _sum_by(groups: np.ndarray, rows: np.ndarray, number: int) -> np.ndarray:
+    """The sum of the rows of each group."""
+    width = rows.shape[1]
+    cells = groups[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), number * width).reshape(number, width).astype(np.float32)
+
+
 def train(network: Network, windows: np.ndarray, numbers: np.ndarray, seed: int) -> Network:
     """One pass over weighted windows with Adagrad; returns new weights."""
     network = {k: v.copy() for k, v in network.items()}
@@ -97,14 +113,18 @@ def train(network: Network, windows: np.ndarray, numbers: np.ndarray, seed: int)
         # A square root keeps a few very common windows from drowning the others.
         weight = np.sqrt(numbers[rows]).astype(np.float32)
         weight /= weight.sum()
-        seen, hidden, scores = _forward(network, neighbours)
-        wrong = np.exp(scores)
-        wrong[np.arange(len(rows)), middle] -= 1
-        wrong *= weight[:, None]
-        back = wrong @ network["outer"].T * (1 - hidden**2)
-        embed = np.zeros_like(network["embed"])
-        np.add.at(embed, neighbours, (back @ network["inner"].T).reshape(*neighbours.shape, EMBEDDING))
-        slopes = {"embed": embed, "inner": seen.T @ back, "inner_bias": back.sum(0), "outer": hidden.T @ wrong, "outer_bias": wrong.sum(0)}
+        seen, first, upper, second, lower = _forward(network, neighbours, middle >> 4)
+        wrong_upper, wrong_lower = np.exp(upper), np.exp(lower)
+        wrong_upper[np.arange(len(rows)), middle >> 4] -= 1
+        wrong_lower[np.arange(len(rows)), middle & 15] -= 1
+        wrong_upper *= weight[:, None]
+        wrong_lower *= weight[:, None]
+        second_back = wrong_lower @ network["lower"].T * (1 - second**2)
+        back = wrong_upper @ network["upper"].T * (1 - first**2) + second_back
+        embed = _sum_by(neighbours.ravel(), (back @ network["inner"].T).reshape(-1, EMBEDDING), 256)
+        given = _sum_by(middle >> 4, second_back, 16)
+        slopes = {"embed": embed, "inner": seen.T @ back, "inner_bias": back.sum(0), "given": given}
+        slopes |= {"upper": first.T @ wrong_upper, "upper_bias": wrong_upper.sum(0), "lower": second.T @ wrong_lower, "lower_bias": wrong_lower.sum(0)}
         for name, slope in slopes.items():
             squares[name] += slope**2
             network[name] -= RATE * slope / np.sqrt(squares[name])
@@ -160,7 +180,9 @@ def fit_network(docs: DataFrame) -> Network:
     """Train on the windows of all texts; without any text the network stays as it began."""
     counts = docs.where("text is not null").select("text").transform(map_batches, _count_windows, "window long, number long")
     counts = counts.groupBy("window").agg(F.sum("number").alias("number"))
-    counts = materialize(counts.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(PARTS))))
+    counts = materialize(counts)
+    parts = max(PARTS, -(-counts.count() // PART_WINDOWS))
+    counts = counts.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(parts)))
     network = new_network()
     for number in range(ROUNDS):
         copies = counts.groupBy("part").applyInArrow(_trainer(network, number), "weights binary, number long").collect()
