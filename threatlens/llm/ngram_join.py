@@ -98,7 +98,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, threshold: int = 8
     """Keep one row of each near-duplicate group, one with the smallest id; columns stay as they are.
 
     Rows that share an id are told apart by their shingles.  Of repeated rows one
-    stays.  Null, empty and blank texts all stay.
+    stays.  Null, empty and blank texts all stay, and so do rows without an id.
     """
     sets = materialize(_grouped_sets(docs, shingle, threshold))
     shared = materialize(sets.where("doc_id is not null").groupBy(F.col("doc_id").alias("__id")).count().where("count > 1").select("__id"))

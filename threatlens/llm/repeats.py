@@ -111,10 +111,11 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Of a character that was cut in two, both parts go.  Documents of which nothing
     is left are dropped; texts that were null or empty before stay.
     """
-    cut = cut_repeats(docs, length)
+    own = {name: f"__own_{name}" for name in ("removed", "kept") if name in docs.columns}
+    cut = cut_repeats(docs.withColumnsRenamed(own), length)
     text = F.when(F.size("removed") > 0, _whole_characters("kept")).otherwise(F.col("text"))
     left = cut.withColumn("text", text).where("size(removed) = 0 or text <> ''")
-    return left.select(*docs.columns)
+    return left.select(*(F.col(own.get(name, name)).alias(name) for name in docs.columns))
 
 
 @F.pandas_udf(T.StringType())

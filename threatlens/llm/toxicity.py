@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +30,8 @@ from threatlens.sources.tables import table_path
 TRAINING_DOCUMENTS = 20_000
 #: Word beginnings (in bytes) that lend their odds to rarer words; 0 is the whole word.
 BEGINNINGS = (4, 6, 0)
-#: A word or beginning counts from this many training documents on, and the most frequent are kept.
+#: A word or beginning counts from this many training documents on.
 LEAST_DOCUMENTS = 4
-KEPT_FEATURES = 400_000
 #: Weight of the prior, in documents.
 PRIOR = 4.0
 #: Taken off every word's score, so that passages end soon after their last toxic word.
@@ -133,10 +133,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("__id"), "toxic")
     chosen = labels.orderBy(F.xxhash64("__id"), "__id").limit(TRAINING_DOCUMENTS)
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).where("text is not null").select("text", "toxic")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).where("text is not null").select("text", "toxic")
     counts = rows.transform(map_batches, _count_features, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    counts = counts.where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS).orderBy(F.desc(F.col("toxic") + F.col("other")), "feature").limit(KEPT_FEATURES)
-    table = counts.toPandas()
+    table = counts.where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS).toPandas()
     toxic, number = rows.agg(F.sum("toxic"), F.count("*")).first()
     if not number or not toxic or toxic == number:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.5, slope=0.0, bias=0.0 if not number else 4.0 * (1 if toxic else -1))
@@ -217,8 +216,15 @@ def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel, plac
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Keep the documents that score below ``threshold``; columns stay as they are."""
-    scored = score_toxicity(docs.withColumn("__text", F.col("text")), fit_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < threshold).select(*docs.columns)
+    clean = partial(_clean_rows, model=fit_toxicity(docs, labels), place=docs.columns.index("text"), threshold=threshold)
+    return docs.transform(map_batches, clean, docs.schema)
+
+
+def _clean_rows(batches: Iterator[pa.RecordBatch], model: ToxicityModel, place: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    for scored in _score_batches(batches, model, place):
+        *columns, toxicity, _ = scored.columns
+        rows = pa.RecordBatch.from_arrays(columns, names=scored.schema.names[:-2])
+        yield rows.filter(pc.less(toxicity, threshold))
 
 
 def in_fold(folds: int, fold: int) -> Column:
