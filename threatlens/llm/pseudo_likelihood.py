@@ -35,11 +35,14 @@ ROUNDS, RATE, BATCH = 4, 0.05, 4096
 COUNTED_BYTES = 2 << 20
 #: Distinct windows that a task holds at once.
 HELD_WINDOWS = 1 << 21
+#: The scores of up to 2 to the power of this many windows are remembered in a task.
+HELD_BITS = 22
 #: Parts that the windows are trained in side by side, at least, and the most windows in one.
 PARTS, PART_WINDOWS = 24, 2_000_000
 
 _WINDOWS = pa.schema([("window", pa.int64()), ("number", pa.int64())])
 _WIDTH = 2 * REACH + 1
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 Network = dict[str, np.ndarray]
 
@@ -205,22 +208,19 @@ def score_documents(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def _score(batches: Iterator[pa.RecordBatch], network: Network, place: int) -> Iterator[pa.RecordBatch]:
-    known, values = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32)
+    # A table with one place for each hash; a new window takes the place of the one before it.
+    known, values = np.full(1 << HELD_BITS, -1, dtype=np.int64), np.zeros(1 << HELD_BITS, dtype=np.float32)
     for batch in batches:
         for text in text_slices(batch.column(place), COUNTED_BYTES):
-            windows, codes = np.unique(text_windows(text), return_inverse=True)
-            at = np.minimum(np.searchsorted(known, windows), max(len(known) - 1, 0))
-            old = known[at] == windows if len(known) else np.zeros(len(windows), dtype=bool)
-            found = np.empty(len(windows), dtype=np.float32)
-            found[old] = values[at[old]]
-            found[~old] = log_probabilities(network, windows[~old])
-            if len(known) > HELD_WINDOWS:
-                known, values = windows, found
-            else:
-                known, values = np.concatenate([known, windows[~old]]), np.concatenate([values, found[~old]])
-                order = np.argsort(known, kind="stable")
-                known, values = known[order], values[order]
-            sums = np.concatenate([[0.0], np.cumsum(found[codes], dtype=np.float64)])
+            windows = text_windows(text)
+            slots = ((windows.view(np.uint64) * _SPREAD) >> np.uint64(64 - HELD_BITS)).astype(np.int64)
+            found = values[slots]
+            missed = np.flatnonzero(known[slots] != windows)
+            new, codes = np.unique(windows[missed], return_inverse=True)
+            scores = log_probabilities(network, new)
+            found[missed] = scores[codes]
+            known[slots[missed]], values[slots[missed]] = windows[missed], found[missed]
+            sums = np.concatenate([[0.0], np.cumsum(found, dtype=np.float64)])
             totals, sizes = np.diff(sums[text.offsets]), np.diff(text.offsets)
             means = pa.array(totals / np.maximum(sizes, 1), mask=sizes == 0)
             rows = batch.slice(text.first, len(text))
