@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import reference_rules as ref
 from threatlens.operators import ingest as I
-from threatlens.operators.reports import correlate_threats
+from threatlens.operators.reports import correlate_threats, merge_reports
 from threatlens.operators.store import ThreatStore
 from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB
@@ -223,3 +223,40 @@ def test_correlate_threats_follows_long_chains(spark):
     assert sorted(tuple(r) for r in got.collect()) == [
         *((u, "u1", 4, 3) for u in ("u1", "u2", "u3", "u4")), ("x", "x", 1, 0), ("y", "y", 1, 0), ("z", "z", 1, 1)
     ]
+
+
+def _merged(reports: dict[str, list[tuple[str, str]]]) -> dict[str, tuple]:
+    threats = defaultdict(list)
+    for source, rows in reports.items():
+        for url, label in rows:
+            if ref.tidy(url):
+                threats[ref.tidy(url)].append((url, label, source))
+    merged = {}
+    for tidy, found in threats.items():
+        labels, sources, urls = Counter(r[1] for r in found), Counter(r[2] for r in found), {r[0] for r in found}
+        merged[tidy] = (min(urls), min(labels, key=lambda label: (-labels[label], label)), len(urls), *(sources[name] for name in reports))
+    return merged
+
+
+def test_threat_list(spark, tables):
+    sources = {
+        "feed": Q.extract_url_threats(spark, tables),
+        "topic": I.url_topic_rows(TB.read_wire_records(spark, tables)),
+        "joined": Q.extract_url_messages(spark, tables),
+        "stored": TB.read_threat_store(spark, tables),
+    }
+    want = _merged({name: [(r.url, r.classification) for r in df.select("url", "classification").collect()] for name, df in sources.items()})
+    assert {r.tidy: tuple(r)[1:] for r in Q.build_threat_list(spark, tables).collect()} == want
+
+
+def test_merged_reports_choose_urls_and_labels(spark):
+    """Made-up reports with equally frequent labels, an empty label, and URLs that differ in scheme, user or slash."""
+    reports = {
+        "a": [("http://x.test/p/", "spam"), ("x.test/p", "Spam"), ("", "spam"), ("https://u@X.test/p", ""), ("y.test", "b")],
+        "b": [("x.test/p", ""), ("x.test/p", "spam"), ("y.test", "a"), ("http://", "spam")],
+        "c": [],
+    }
+    frames = {name: spark.createDataFrame(rows, "url string, classification string") for name, rows in reports.items()}
+    got = {r.tidy: tuple(r)[1:] for r in merge_reports(frames).collect()}
+    assert got == _merged(reports)
+    assert got["x.test/p"] == ("http://x.test/p/", "", 3, 3, 2, 0)

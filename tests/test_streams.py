@@ -262,3 +262,44 @@ def test_events_count_in_the_hour_they_happened(spark, capture):
         want[r.topic, happened.replace(minute=0, second=0, microsecond=0), late] += 1
     assert {(r.topic, r.hour, r.late): r.events for r in S.event_hours(spark, run).collect()} == want
     assert {late for _, _, late in want} == {True, False}
+
+
+def test_repeated_events_pass_once(spark, capture, tmp_path):
+    """The files arrive in two runs; each record is sent a second and a third time, near and far from the first."""
+    base, files = capture
+    run, arrived, records = _run("repeats"), tmp_path / "arrived", []
+    arrived.mkdir()
+    for number in range(4):
+        # Made-up repeats: the last file brings part of the first one again.
+        batch = spark.read.parquet(f"{files}/capture-{number}.parquet")
+        if number == 3:
+            last = batch.agg(F.max("timestamp")).first()[0]
+            again = spark.read.parquet(f"{files}/capture-0.parquet").withColumn("offset", F.col("offset") + 1_000_000)
+            for hours in (1, 20, 60):
+                moved = again.withColumns({"timestamp": F.lit(last + timedelta(hours=hours)), "offset": F.col("offset") + hours})
+                batch = batch.union(moved)
+        records += batch.collect()
+        batch.coalesce(1).write.parquet(str(tmp_path / f"part-{number}"))
+        part = next((tmp_path / f"part-{number}").glob("*.parquet"))
+        shutil.copy(part, arrived / f"{number}.parquet")
+        os.utime(arrived / f"{number}.parquet", (1_000_000 + number, 1_000_000 + number))
+        if number in (1, 3):
+            S.stage_events(S.capture_stream(spark, str(arrived)), run)
+            S.drop_repeated_events(spark, run, limit=36 * 3_600_000_000)
+    schema = "topic string, partition int, offset bigint, type string, uuid string, host string, event_time timestamp, data string"
+    got = S.read_batches(spark, run, "events", schema).collect()
+
+    want, last, dropped = Counter(), {}, 0
+    for r in sorted(records, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        try:
+            event = ref.decode(ref.unwrap(r.value))
+        except ref.Reject:
+            continue
+        key = (r.topic, event["uuid"])
+        if event["uuid"] is None or key not in last or r.timestamp - last[key] > timedelta(hours=36):
+            want[r.topic, r.partition, r.offset, event["uuid"], event["event_time"]] += 1
+        else:
+            dropped += 1
+        last[key] = r.timestamp
+    assert Counter((r.topic, r.partition, r.offset, r.uuid, r.event_time) for r in got) == want
+    assert dropped

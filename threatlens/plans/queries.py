@@ -16,6 +16,7 @@ from threatlens.operators import clustering as C
 from threatlens.operators import features as FE
 from threatlens.operators import ingest as I
 from threatlens.operators import reports as R
+from threatlens.operators.alike import group_alike_urls as find_alike_urls
 from threatlens.operators.common import materialize
 from threatlens.operators.domains import SuffixRules, resolve_domains
 from threatlens.operators.payload_fields import profile_fields
@@ -309,6 +310,23 @@ def approx_distinct_urls(spark: SparkSession, base: str) -> DataFrame:
     return R.approx_distinct_urls(_topic_rows(spark, base))
 
 
+def group_alike_urls(spark: SparkSession, base: str) -> DataFrame:
+    return find_alike_urls(_url_rows(spark, base))
+
+
+def build_threat_list(spark: SparkSession, base: str) -> DataFrame:
+    """Write the merged list of threat URLs, then return it."""
+    reports = {
+        "feed": _url_rows(spark, base),
+        "topic": _topic_rows(spark, base),
+        "joined": _message_rows(spark, base),
+        "stored": TB.read_threat_store(spark, base),
+    }
+    path = f"{new_work_dir(spark, 'threat-list')}/threats"
+    R.merge_reports(reports).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def distinct_urls_by_span(spark: SparkSession, base: str) -> DataFrame:
     """Store one summary per hour of the URL topic, then answer from the stored summaries alone."""
     path = f"{new_work_dir(spark, 'url-sketches')}/hours"

@@ -276,6 +276,29 @@ def alert_on_new_domains(spark: SparkSession, rules: SuffixRules, run: StreamRun
     return _finish(_start(state.alert_on_new_domains(rows, silence), process, own, "alert_on_new_domains"), run)
 
 
+_EVENT_SCHEMA = "type string, uuid string, host string, event_time timestamp, data string"
+
+
+def stage_events(stream: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Append the events of all topics, or why they were rejected, to the table ``decoded_events``."""
+    return _stage(_slim(I.decoded_records(stream), I.event_fields()), run, "decoded_events")
+
+
+def drop_repeated_events(spark: SparkSession, run: StreamRun, limit: int = state.DAY) -> StreamingQuery:
+    """Pass staged events on (``events``) unless the same event came at most ``limit`` microseconds before."""
+    # Python processors need this store.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", state.STORE)
+    schema = f"{_STAGED_KEY}, reason string, {_EVENT_SCHEMA}, raw string, status string"
+    staged = spark.readStream.schema(schema).parquet(run.table("decoded_events")).where("status = 'accepted'")
+
+    def process(events: DataFrame, batch_id: int) -> None:
+        _write_batch(events, run, "events", batch_id)
+        _counted(run, batch_id, None)
+
+    own = replace(run, checkpoint=f"{run.checkpoint_path}-repeats")
+    return _finish(_start(state.drop_repeated_events(staged, limit), process, own, "drop_repeated_events"), run)
+
+
 # ---------------------------------------------------------------- clustering streams
 
 
