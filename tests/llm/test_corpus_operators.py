@@ -325,3 +325,12 @@ def test_contamination_equals_aligning_every_pair(spark):
     assert got == pytest.approx(want)
     assert (len(texts) - 4, 5) in got
     assert (len(texts) - 3, 6) in got
+
+
+def test_seeds_are_the_words_that_all_documents_use_least(spark):
+    words = [f"word{n}" for n in range(20)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(" ".join(words[:6]),)], "text string")
+    found = decontamination.read_items(items, docs)
+    # 14 of the 20 words are seeds; the six that the documents use are not among them.
+    assert set(found.seeds) == set(found.words[0][6:])

@@ -25,8 +25,6 @@ from threatlens.sources.tables import table_path
 
 #: So many seeds of an item lie within each of its copies, or all that a shorter item needs.
 SEEDS_IN_COPY = 4
-#: Share of the documents that tells which words are rare; it decides how fast copies are found, not which.
-SAMPLE = 0.02
 #: Items of fewer words cannot be told from chance.
 SHORTEST_ITEM = 3
 #: Alignment scores for an equal word, and costs of another or a missing one.
@@ -101,7 +99,7 @@ def read_items(items: DataFrame, docs: DataFrame) -> BenchmarkItems:
             words.append(hashes)
     nothing = np.zeros(0, dtype=np.uint64)
     vocabulary = np.unique(np.concatenate([nothing, *words]))
-    counted = docs.select("text").sample(fraction=SAMPLE, seed=1).transform(map_batches, partial(_count_words, vocabulary=vocabulary), "word int, uses long")
+    counted = docs.select("text").transform(map_batches, partial(_count_words, vocabulary=vocabulary), "word int, uses long")
     uses = np.zeros(len(vocabulary), dtype=np.int64)
     for row in counted.groupBy("word").agg(F.sum("uses").alias("uses")).collect():  # at most the words of the items
         uses[row.word] = row.uses
@@ -119,9 +117,13 @@ def read_items(items: DataFrame, docs: DataFrame) -> BenchmarkItems:
 
 def _count_words(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(len(vocabulary), dtype=np.int64)
+    # A table of 16 bits of the hash rules most other words out before the search.
+    table = np.zeros(1 << 16, dtype=bool)
+    table[vocabulary >> np.uint64(48)] = True
     for batch in batches:
         for text in text_slices(batch.column(0)):
             _, hashes = _word_hashes(text)
+            hashes = hashes[table[hashes >> np.uint64(48)]]
             if len(vocabulary):
                 at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
                 uses += np.bincount(at[vocabulary[at] == hashes], minlength=len(vocabulary))
