@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests import reference_rules as ref
 from threatlens.operators import clustering as C
@@ -221,3 +222,16 @@ def test_intervals_are_clustered_on_their_own(spark):
         assert len({(r.url, r.cluster) for r in got if r.interval == day}) == 40
         assert len({(int(r.url[1:]) % 5, r.cluster) for r in got if r.interval == day}) == 5
     assert C.cluster_intervals(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_fit_does_not_depend_on_the_number_of_shuffle_partitions(spark):
+    columns = [F.xxhash64("id", F.lit(n)).bitwiseAND(F.lit((1 << 31) - 1)).alias(c) for n, c in enumerate(VEC)]
+    hashed = spark.range(400).select(*columns)
+    before, centres = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            centres.append([c.tolist() for c in C.fit_hashed(hashed).clusterCenters()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert centres[0] == centres[1]

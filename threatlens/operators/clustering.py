@@ -26,6 +26,8 @@ DEFAULT_K = 20
 BATCH_MAX_ITER = 20
 STREAM_MAX_ITER = 25
 DEFAULT_SEED = 20161015
+#: Distinct vectors in one partition of a fit.
+PARTITION_VECTORS = 50_000
 
 
 def fit_kmeans(
@@ -52,14 +54,20 @@ def fit_hashed(
 
     The fit sees each distinct vector once, with its number of rows as weight,
     in partitions and an order that depend only on the vectors.  So equal rows
-    give equal clusters, however they were stored.
+    give equal clusters, however they were stored.  Every step of the fit runs one
+    task for each partition, so there are only as many as the vectors fill.
     """
-    partitions = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = hashed.groupBy(*FEATURE_ORDER).agg(F.sum(rows or F.lit(1)).cast("double").alias("weight"))
-    points = points.repartition(partitions, *FEATURE_ORDER).sortWithinPartitions(*FEATURE_ORDER)
-    vectors = hashed_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
-    model = None if vectors.isEmpty() else fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed, weight_col="weight")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = -(-points.count() // PARTITION_VECTORS)
+    if not partitions:
+        points.unpersist()
+        return None
+    ordered = points.repartition(partitions, *FEATURE_ORDER).sortWithinPartitions(*FEATURE_ORDER)
+    vectors = hashed_vectors(ordered).select("features", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_kmeans(vectors, k=k, max_iter=max_iter, seed=seed, weight_col="weight")
     vectors.unpersist()
+    points.unpersist()
     return model
 
 
