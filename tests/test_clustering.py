@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import reference_rules as ref
 from threatlens.operators import clustering as C
+from threatlens.operators.domains import SuffixRules
+from threatlens.plans import jobs as J
 from threatlens.plans import queries as Q
 from threatlens.sources import tables as TB
 
@@ -235,3 +237,14 @@ def test_a_fit_does_not_depend_on_the_number_of_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert centres[0] == centres[1]
+
+
+def test_labelled_feed_keeps_its_features(spark, tmp_path):
+    """Labels, preview and report read the features; none of them splits and hashes the URLs again."""
+    line = '{"type": "UrlFeed", "data": {"url": "http://a%d.test/x", "classification": ["spam"]}}'
+    feed = spark.createDataFrame([("f", i, line % i) for i in range(5)], "file_name string, line_no long, line string")
+    rules = SuffixRules(spark.createDataFrame([("test", "icann")], "rule string, section string"))
+    rows = J.cluster_feed_hashed(feed, rules, str(tmp_path), k=2, show=False).rows
+    assert rows.count() == 5
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "Join" not in plan

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests import reference_rules as ref
-from threatlens.functions.murmur import string_hash
+from threatlens.functions.murmur import hash_texts, string_hash
 from threatlens.functions.urls import tidy_url, url_hostname, url_path
 from threatlens.operators.domains import SuffixRules, resolve_domains
 from threatlens.plans import queries as Q
@@ -142,6 +142,14 @@ def test_hash_matches_scala_library(spark):
         assert got[s] == scala.stringHash(s) == ref.string_hash(s), s
 
 
+def test_hash_of_mixed_lengths_and_nulls(spark):
+    strings = [None, "x" * 5001, "", "ab", None, "é" * 40, "a😀b"]
+    df = spark.createDataFrame(list(enumerate(strings)), "i int, s string").coalesce(1)
+    got = {r.i: r.h for r in df.select("i", string_hash("`s`").alias("h")).collect()}
+    assert got == {i: None if s is None else ref.string_hash(s) for i, s in enumerate(strings)}
+    assert hash_texts(["ab", "", "abc"]).tolist() == [HASH_CASES["ab"], HASH_CASES[""], HASH_CASES["abc"]]
+
+
 def test_hash_url_features(spark, tables):
     rows = {(r.file_name, r.line_no): r for r in Q.hash_url_features(spark, tables).collect()}
     rule_list = [r.rule for r in TB.read_suffix_rules(spark, tables).collect()]

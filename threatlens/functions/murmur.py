@@ -1,4 +1,4 @@
-"""32-bit MurmurHash3 of a string over its UTF-16 code units, as a native Spark expression.
+"""32-bit MurmurHash3 of a string over its UTF-16 code units.
 
 Documents are keyed and features built with the string hash of the Scala
 standard library (``MurmurHash3.stringHash``).  That is the public
@@ -6,18 +6,17 @@ MurmurHash3 x86_32 mixing applied to pairs of UTF-16 code units packed as
 ``(first << 16) + second``, with the string seed below.  Spark's own ``hash()``
 is a different Murmur3 variant over UTF-8 bytes, so it cannot be reused.
 
-The expression is written as Spark SQL text and parsed once in the JVM, so
-building it costs one call however large it is.  32-bit words are held in a
-BIGINT masked to 32 bits; every product is split into 16-bit halves so that no
-intermediate value leaves the signed 64-bit range (ANSI mode raises on
-overflow).  Values used twice are bound to lambda variables through a
-one-element ``transform`` so the expression stays linear in size.
+The hash of a column is computed for a whole Arrow batch at once: each step mixes the
+next pair of code units of every string that still has one.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Constants of MurmurHash3 x86_32 and the seed used for strings.
 STRING_SEED = 0xF7CA7FD2
@@ -27,57 +26,46 @@ MIX_ADD = 0xE6546B64
 FMIX1 = 0x85EBCA6B
 FMIX2 = 0xC2B2AE35
 
-_MASK = 0xFFFFFFFF
 
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
 
-def _mul32(a: str, c: int) -> str:
-    """(a * c) mod 2^32 for a in [0, 2^32); ``a`` must be a variable name."""
-    return f"(((({a} & 65535) * {c}) + shiftleft(((shiftright({a}, 16) * {c}) & 65535), 16)) & {_MASK})"
 
+def hash_texts(texts: list[str]) -> np.ndarray:
+    """The signed 32-bit string hash of every text."""
+    coded = [text.encode("utf-16-be") for text in texts]
+    units = np.array([len(c) // 2 for c in coded], dtype=np.int64)
+    words = np.frombuffer(b"".join(c if len(c) % 4 == 0 else c + b"\0\0" for c in coded), dtype=">u4").astype(np.uint32)
+    # The longest come first, so those that still have pairs are a beginning of the array.
+    order = np.argsort(-units, kind="stable")
+    sizes = (units + 1) // 2
+    starts, units = (np.cumsum(sizes) - sizes)[order], units[order]
+    pairs, odd = units // 2, units % 2 == 1
+    last = starts[odd] + pairs[odd]
+    words[last] >>= np.uint32(16)
+    words = _rotl(words * np.uint32(C1), 15) * np.uint32(C2)
 
-def _rotl(x: str, r: int) -> str:
-    return f"((shiftleft({x}, {r}) & {_MASK}) | shiftright({x}, {32 - r}))"
+    state = np.full(len(texts), STRING_SEED, dtype=np.uint32)
+    for step in range(pairs.max(initial=0)):
+        active = np.searchsorted(-pairs, -step)
+        state[:active] = _rotl(state[:active] ^ words[starts[:active] + step], 13) * np.uint32(5) + np.uint32(MIX_ADD)
+    state[odd] ^= words[last]
 
+    state ^= units.astype(np.uint32)
+    state = (state ^ (state >> np.uint32(16))) * np.uint32(FMIX1)
+    state = (state ^ (state >> np.uint32(13))) * np.uint32(FMIX2)
+    hashes = np.empty(len(texts), dtype=np.int32)
+    hashes[order] = (state ^ (state >> np.uint32(16))).view(np.int32)
+    return hashes
 
-def _bind(value: str, name: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"
 
-
-def _scramble(word: str) -> str:
-    """k * C1, rotate 15, * C2 for the 32-bit value of hex ``word``."""
-    data = f"CAST(conv({word}, 16, 10) AS BIGINT)"
-    return _bind(data, "m_d", _bind(_mul32("m_d", C1), "m_a", _bind(_rotl("m_a", 15), "m_b", _mul32("m_b", C2))))
-
-
-def _merge() -> str:
-    """Lambda (acc, w): mix one word; a 4-digit word is the odd last code unit, mixed without rotate-and-add."""
-    full = _bind("acc ^ m_k", "m_x", _bind(_rotl("m_x", 13), "m_y", f"(({_mul32('m_y', 5)} + {MIX_ADD}) & {_MASK})"))
-    body = f"CASE WHEN length(w) = 8 THEN {full} ELSE acc ^ m_k END"
-    return f"(acc, w) -> {_bind(_scramble('w'), 'm_k', body)}"
-
-
-def _finish() -> str:
-    """Lambda acc: xor the length in code units, avalanche, and make the result signed."""
-    step1 = _bind("m_h0 ^ shiftright(m_h0, 16)", "m_h1", _mul32("m_h1", FMIX1))
-    step2 = _bind("m_h2 ^ shiftright(m_h2, 13)", "m_h3", _mul32("m_h3", FMIX2))
-    signed = f"CASE WHEN m_h5 >= {1 << 31} THEN m_h5 - {1 << 32} ELSE m_h5 END"
-    body = _bind(step1, "m_h2", _bind(step2, "m_h4", _bind("m_h4 ^ shiftright(m_h4, 16)", "m_h5", signed)))
-    return f"acc -> {_bind('acc ^ (length(m_hex) div 4)', 'm_h0', body)}"
-
-
-# Hash of the hex form ``m_hex`` of a string's UTF-16BE bytes: 8 hex digits per
-# pair of code units, 4 for an odd last unit.
-_HASH_OF_HEX = (
-    f"aggregate(regexp_extract_all(m_hex, '.{{8}}|.{{4}}', 0), CAST({STRING_SEED} AS BIGINT), "
-    f"{_merge()}, {_finish()})"
-)
-
-
-def string_hash_sql(sql: str) -> str:
-    """SQL text of the signed 32-bit string hash of the SQL expression ``sql``; null stays null."""
-    return _bind(f"hex(encode({sql}, 'UTF-16BE'))", "m_hex", f"CASE WHEN m_hex IS NULL THEN NULL ELSE {_HASH_OF_HEX} END")
+@F.arrow_udf(T.LongType())
+def _hash_column(values: pa.Array) -> pa.Array:
+    # Bytes that are no valid UTF-8 count as the replacement character.
+    texts = [(v or b"").decode("utf-8", "replace") for v in values.cast(pa.large_binary()).to_pylist()]
+    return pa.array(hash_texts(texts).astype(np.int64), mask=values.is_null().to_numpy(zero_copy_only=False))
 
 
 def string_hash(sql: str) -> Column:
-    """The string hash of a column or SQL expression given as text, e.g. ``"url"`` or ``"concat(url, messageId)"``."""
-    return F.expr(string_hash_sql(sql))
+    """The string hash of a column or SQL expression given as text, e.g. ``"url"`` or ``"concat(url, messageId)"``; null stays null."""
+    return _hash_column(F.expr(sql))

@@ -19,6 +19,7 @@ from threatlens.functions.murmur import string_hash
 from threatlens.operators import clustering as C
 from threatlens.operators import features as FE
 from threatlens.operators import ingest as I
+from threatlens.operators.common import materialize
 from threatlens.operators.domains import SuffixRules
 from threatlens.operators.store import ThreatStore, created_at
 from threatlens.sources.tables import JOINED_TOPIC
@@ -84,7 +85,7 @@ def cluster_feed_hashed(
 ) -> JobOutput:
     """Cluster a feed by hashed URL parts and label every accepted line."""
     accepted, rejects = stage_feed(feed, out_dir)
-    hashed = FE.hash_url_features(accepted, rules, tuple(FEED_KEY))
+    hashed = materialize(FE.hash_url_features(accepted, rules, tuple(FEED_KEY)))
     labelled = C.cluster_hashed(hashed, k=k, max_iter=max_iter)
     rows = labelled.select(
         *FEED_KEY, "url", "classification", "domainHash", "hostnameHash", "pathHash", "classificationHash", "cluster"
@@ -152,7 +153,7 @@ def backfill_feed_to_store(
 ) -> JobOutput:
     """Cluster the whole feed once and upsert its URLs (id = hash of url, messageId '') into the store."""
     accepted, rejects = stage_feed(feed, out_dir)
-    hashed = FE.hash_url_features(accepted, rules, tuple(FEED_KEY)).withColumn("id", string_hash("`url`"))
+    hashed = materialize(FE.hash_url_features(accepted, rules, tuple(FEED_KEY)).withColumn("id", string_hash("`url`")))
     labelled = C.cluster_hashed(hashed, k=k, max_iter=max_iter)
     store = open_store(feed.sparkSession, f"{out_dir}/store", initial_store)
     store.upsert(store_documents(labelled, message_col=None), FEED_KEY)
