@@ -1,0 +1,15 @@
+"""Scrambling of whole arrays of 64-bit hashes."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values so that every output bit depends on every input bit."""
+    out = values ^ (values >> np.uint64(30))
+    out *= np.uint64(0xBF58476D1CE4E5B9)
+    out ^= out >> np.uint64(27)
+    out *= np.uint64(0x94D049BB133111EB)
+    out ^= out >> np.uint64(31)
+    return out
