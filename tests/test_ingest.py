@@ -259,3 +259,9 @@ def test_read_feed_files_keeps_every_accepted_event(spark, tables):
         event = want[r.file_name, r.line_no]
         assert (r.type, r.uuid, r.host, r.event_time) == (event["type"], event["uuid"], event["host"], event["event_time"])
         assert (json.loads(r.data) if r.data is not None else None) == event["data"]
+
+
+def test_event_bodies_are_copied_once(spark):
+    columns = ["cast('{}' AS binary) AS value", "'UrlFeed' AS topic", "1 AS partition", "id AS offset", "current_timestamp() AS timestamp"]
+    rows = I.url_topic_rows(spark.range(1).selectExpr(*columns))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("$.data,") == 1
