@@ -194,7 +194,7 @@ def replay_joined_topic_batch(
 ) -> JobOutput:
     """Reprocess a whole captured joined topic as one batch: one fit, then upsert into the store."""
     records, rejects = stage_joined(wire, rules, out_dir)
-    labelled = C.cluster_hashed(records, k=k, max_iter=max_iter)
+    labelled = C.cluster_hashed(materialize(records), k=k, max_iter=max_iter)
     store = open_store(wire.sparkSession, f"{out_dir}/store", initial_store)
     store.upsert(store_documents(labelled), RECORD_ORDER)
     return JobOutput(store.read(), rejects, store.path)
