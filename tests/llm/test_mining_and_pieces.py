@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,11 @@ def test_odd_vector_tables(spark):
     assert sorted(map(tuple, labelled.select("id", "cluster", "distance").collect())) == [(1, 0, 0), (1, 0, 0), (2, 2, 0)]
     assert centroids == [[0, 0, 0], [0, 0, 0], [0, 0, 9]]
     assert vector_blocks.cluster_vectors(rows.limit(0), "id", "v", [])[0].count() == 0
+
+
+def test_few_phrases_pass_the_filter_by_chance(spark):
+    words = " ".join(f"w{i}" for i in range(60_000))
+    texts = spark.createDataFrame([("en", words)] * 2, "lang string, text string")
+    known = collocations._frequent(texts, 2, 1, collocations._no_phrases())
+    others = np.random.default_rng(1).integers(0, 1 << 63, 1_000_000, dtype=np.uint64) * np.uint64(2)
+    assert collocations._has(known, others).mean() < 0.0005
