@@ -234,6 +234,15 @@ def test_toxicity_on_held_out_rows(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, toxicity.fit_toxicity(nothing, labels)).count() == 0
 
 
+def test_toxicity_is_learnt_from_all_labels(spark):
+    # Words and labels are made up for the test: each of ten words is in four documents, which are all toxic.
+    table = spark.range(30_000).selectExpr("id as doc_id", "if(id < 40, concat('gromp', char(97 + id div 4)), 'plain') as text")
+    model = toxicity.fit_toxicity(table, table.selectExpr("doc_id", "int(doc_id < 1000) as toxic"))
+    assert model.base == 1000 / 30_000
+    # The ten words have one beginning of four letters in common; "plain" counts as a word and as two beginnings.
+    assert len(model.features) == 10 + 10 + 1 + 3
+
+
 def test_toxicity_of_equal_neighbours_is_equal(spark):
     # Words and labels are made up for the test.
     texts = [(n, words(n + 100, 60) + (" vilex gromp vilex snarb" if n % 4 == 0 else "")) for n in range(300)]

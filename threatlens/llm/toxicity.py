@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -24,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatlens.llm.arrays import RangeHasher, TextSlice, batch_of, find_words, map_batches, mix, text_slices
+from threatlens.session import new_work_dir
 from threatlens.sources.tables import table_path
 
-#: Labelled documents that the model is fitted on, at most; they are chosen by a hash of the id.
-TRAINING_DOCUMENTS = 20_000
 #: Word beginnings (in bytes) that lend their odds to rarer words; 0 is the whole word.
 BEGINNINGS = (4, 6, 0)
 #: A word or beginning counts from this many training documents on.
@@ -36,6 +34,8 @@ LEAST_DOCUMENTS = 4
 PRIOR = 4.0
 #: Taken off every word's score, so that passages end soon after their last toxic word.
 DRIFT = 0.4
+#: The logistic curve is fitted to documents grouped by evidence, in steps of one over this.
+EVIDENCE_STEPS = 1000
 
 #: Words are runs of ASCII letters and non-ASCII characters.
 _NOT_LETTERS = np.array([not (chr(b).isalpha() and b < 128 or b >= 128) for b in range(256)])
@@ -128,12 +128,14 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
-    At most ``TRAINING_DOCUMENTS`` of them are read.  Null ids, texts and labels
-    are left out.  Without any labelled text every document scores one half.
+    All of them count.  Null ids, texts and labels are left out.  Without any
+    labelled text every document scores one half.
     """
+    spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "toxicity")
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("__id"), "toxic")
-    chosen = labels.orderBy(F.xxhash64("__id"), "__id").limit(TRAINING_DOCUMENTS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).where("text is not null").select("text", "toxic")
+    rows = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("__id")).where("text is not null").select("text", "toxic")
+    rows.write.parquet(f"{work}/labelled")
+    rows = spark.read.schema(rows.schema).parquet(f"{work}/labelled")
     counts = rows.transform(map_batches, _count_features, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     table = counts.where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS).toPandas()
     toxic, number = rows.agg(F.sum("toxic"), F.count("*")).first()
@@ -143,12 +145,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     table = table.sort_values("feature")
     shares = (table["toxic"] + PRIOR * base) / (table["toxic"] + table["other"] + PRIOR)
     model = ToxicityModel(table["feature"].to_numpy(), shares.to_numpy(), base)
-    seen = rows.transform(map_batches, partial(_sample_scores, model=model), "score double, words long, toxic int").toPandas()
-    _calibrate(model, seen)
+    seen = rows.transform(map_batches, partial(_best_passages, model=model), "score double, words long, toxic int")
+    seen.write.parquet(f"{work}/scores")
+    _calibrate(model, spark.read.schema(seen.schema).parquet(f"{work}/scores"))
     return model
 
 
-def _sample_scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+def _best_passages(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("score", pa.float64()), ("words", pa.int64()), ("toxic", pa.int32())])
     for batch in batches:
         for text in text_slices(batch.column(0)):
@@ -157,20 +160,23 @@ def _sample_scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> I
             yield batch_of(schema, best, [n for _, n, _ in found], batch.column(1).slice(text.first, len(text)))
 
 
-def _calibrate(model: ToxicityModel, seen: pd.DataFrame) -> None:
+def _calibrate(model: ToxicityModel, seen: DataFrame) -> None:
     """Fit the scale to the best passages of other documents, then the logistic curve to all."""
-    score, words, toxic = seen["score"].to_numpy(), seen["words"].to_numpy(), seen["toxic"].to_numpy()
-    plain = score[toxic == 0]
+    # Rounded scores have few different values, so the quantiles need little memory.
+    quarters = F.percentile(F.round("score", 4), F.array(F.lit(0.25), F.lit(0.75)))
+    low, high = seen.where("toxic = 0").agg(quarters).first()[0]
     # In an extreme-value distribution the middle half of the values spans 1.5725 / scale.
-    middle = np.subtract(*np.quantile(plain, [0.75, 0.25])) if len(plain) else 1.0
-    model.scale = float(np.clip(1.5725 / max(middle, 1e-3), 0.25, 4.0))
-    x = np.log1p(np.maximum(model.scale * score - np.log(words + 1.0), 0.0))
+    model.scale = float(np.clip(1.5725 / max(high - low, 1e-3), 0.25, 4.0))
+    evidence = F.log1p(F.greatest(model.scale * F.col("score") - F.log(F.col("words") + 1.0), F.lit(0.0)))
+    groups = seen.select(evidence.alias("x"), "toxic").groupBy(F.floor(F.col("x") * EVIDENCE_STEPS), "toxic")
+    groups = groups.agg(F.avg("x").alias("x"), F.count("*").alias("n")).toPandas()  # evidence is a logarithm, so they are few
+    x, toxic, number = (groups[name].to_numpy() for name in ("x", "toxic", "n"))
     features = np.stack([np.ones(len(x)), x], axis=1)
     weights = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-features @ weights))
-        slope = features.T @ (toxic - p) - 0.01 * weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2)
+        slope = features.T @ (number * (toxic - p)) - 0.01 * weights
+        curve = (features * (number * p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curve, slope), -2, 2)
     model.bias, model.slope = float(weights[0]), float(max(weights[1], 0.0))
 
