@@ -243,6 +243,15 @@ def test_toxicity_is_learnt_from_all_labels(spark):
     assert len(model.features) == 10 + 10 + 1 + 3
 
 
+def test_labels_are_joined_alike_at_every_size(spark):
+    table = spark.createDataFrame([(1, "a"), (2, None), (None, "b"), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (None, 1), (3, None), (4, 0)], "doc_id long, toxic int")
+    rows = toxicity._labelled_texts(table, labels)
+    assert sorted(map(tuple, rows.collect())) == [("a", 0), ("a", 1)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_toxicity_of_equal_neighbours_is_equal(spark):
     # Words and labels are made up for the test.
     texts = [(n, words(n + 100, 60) + (" vilex gromp vilex snarb" if n % 4 == 0 else "")) for n in range(300)]

@@ -132,8 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labelled text every document scores one half.
     """
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "toxicity")
-    labels = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("__id"), "toxic")
-    rows = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("__id")).where("text is not null").select("text", "toxic")
+    rows = _labelled_texts(docs, labels)
     rows.write.parquet(f"{work}/labelled")
     rows = spark.read.schema(rows.schema).parquet(f"{work}/labelled")
     counts = rows.transform(map_batches, _count_features, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
@@ -151,6 +150,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of the labelled documents.
+
+    The labels grow with the documents, so they are never broadcast.  Each task holds its
+    share of them in memory and the texts stream past, which need not be sorted.
+    """
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("__id"), "toxic")
+    texts = docs.select("doc_id", "text").where("text is not null")
+    return texts.join(labels.hint("shuffle_hash"), F.col("doc_id") == F.col("__id")).select("text", "toxic")
+
+
 def _best_passages(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("score", pa.float64()), ("words", pa.int64()), ("toxic", pa.int32())])
     for batch in batches:
