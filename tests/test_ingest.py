@@ -262,6 +262,6 @@ def test_read_feed_files_keeps_every_accepted_event(spark, tables):
 
 
 def test_event_bodies_are_copied_once(spark):
-    columns = ["cast('{}' AS binary) AS value", "'UrlFeed' AS topic", "1 AS partition", "id AS offset", "current_timestamp() AS timestamp"]
+    columns = ["cast(string(id) AS binary) AS value", "'UrlFeed' AS topic", "1 AS partition", "id AS offset", "current_timestamp() AS timestamp"]
     rows = I.url_topic_rows(spark.range(1).selectExpr(*columns))
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("$.data,") == 1
