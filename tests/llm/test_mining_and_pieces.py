@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from threatlens.llm import collocations, sentence_pieces, vector_blocks
+from threatlens.llm.arrays import map_batches
 
 
 def test_pieces_match_the_library(spark):
@@ -82,6 +83,25 @@ def test_phrases_do_not_depend_on_the_sample(spark, sample):
     assert {(r.lang, r.phrase): (r.a, r.l, r.r, r.n, r.score) for r in got.collect()} == collocations_by_loops(rows, 25, 5)
 
 
+def test_the_text_of_a_phrase_is_read_from_few_documents(spark, monkeypatch):
+    """However many tasks hold a phrase, only those with one kind of document pass its text on."""
+    rows = [("en", f"the same few words stand here again . document {i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(40)
+    passed = []
+
+    def watched(df, function, schema):
+        out = map_batches(df, function, schema)
+        if "phrase" in out.columns:
+            passed.append(out)
+        return out
+
+    monkeypatch.setattr(collocations, "map_batches", watched)
+    counts = collocations.count_phrases(docs, 100, 5, collocations._no_phrases())
+    frequent = counts.where("length > 0").count()
+    assert frequent == 7 + 1 + 6 + 5 + 4 + 3
+    assert passed[0].where("phrase <> ''").count() < 3 * frequent
+
+
 def test_no_phrases_without_texts(spark):
     nothing = spark.createDataFrame([], "lang string, text string")
     assert collocations.mine_collocations(nothing).count() == 0
